@@ -1,0 +1,20 @@
+"""Attaching one-row results (totals, bounds) to every row of another frame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_KEY = "__one_row_key"
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a single-row frame (a global aggregate) to every row.
+
+    The one-row side is broadcast through an equi-join on a constant key; its
+    size is one row by construction, so the broadcast cannot grow with the
+    data and no row pairs are formed.
+    """
+    return (df.withColumn(_KEY, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(_KEY, F.lit(1))), _KEY, "inner")
+            .drop(_KEY))
