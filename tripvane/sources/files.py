@@ -94,3 +94,18 @@ def stream_source_path(path: str) -> tuple[str, str | None]:
     if "://" not in path and os.path.isfile(path):
         return os.path.dirname(path) or ".", os.path.basename(path)
     return path, None
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote earlier in the same run (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
