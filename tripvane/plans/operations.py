@@ -505,3 +505,14 @@ WITH a AS (SELECT upper(trim(dispatching_base_num)) AS base_num,
                   CAST(count(*) FILTER (WHERE SR_Flag = 1) AS BIGINT) AS shared_trips
            FROM fhv_trips GROUP BY 1, 2)
 SELECT *, 100.0 * shared_trips / trips AS shared_pct FROM a"""
+
+COMPANY_DAILY_REVENUE_SQL = "WITH " + VALID_TRIPS_SQL + """
+SELECT hvfhs_license_num, CAST(pickup_datetime AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS trips,
+       sum(base_passenger_fare) AS total_fare
+FROM valid GROUP BY 1, 2"""
+
+VALID_LOCATION_ACTIVITY_SQL = "WITH " + VALID_TRIPS_SQL + """,
+pu AS (SELECT PULocationID AS id, CAST(count(*) AS BIGINT) AS PUcount FROM valid GROUP BY 1),
+dn AS (SELECT DOLocationID AS id, CAST(count(*) AS BIGINT) AS DOcount FROM valid GROUP BY 1)
+SELECT coalesce(pu.id, dn.id) AS LocationID, PUcount, DOcount
+FROM pu FULL OUTER JOIN dn ON pu.id = dn.id"""
