@@ -7,6 +7,8 @@ and differences are taken without any time-zone shift.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def is_valid_trip(trip_time: str = "trip_time", fare: str = "base_passenger_fare",
                   miles: str = "trip_miles") -> Column:
     """True when time, fare and miles are all above zero.
@@ -60,8 +67,17 @@ def duration_minutes(start: str | Column = "pickup_datetime",
 
 
 def exact_seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Seconds from ``start`` to ``end`` with the fraction kept (wall clock, no zone)."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(1_000_000.0)
+    """Seconds from ``start`` to ``end`` with the fraction kept, on the wall clock.
+
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval with
+    no time zone involved; its fields are summed in whole microseconds.
+    """
+    iv = _c(end) - _c(start)
+    whole = (F.extract(F.lit("DAY"), iv).cast("long") * 86400
+             + F.extract(F.lit("HOUR"), iv).cast("long") * 3600
+             + F.extract(F.lit("MINUTE"), iv).cast("long") * 60)
+    micros = whole * 1_000_000 + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("long")
+    return micros / F.lit(1_000_000.0)
 
 
 def wait_minutes(request: str = "request_datetime", pickup: str = "pickup_datetime") -> Column:
@@ -112,13 +128,20 @@ def month_start(ts: str | Column) -> Column:
 
 
 def week_start(ts: str | Column) -> Column:
-    """The Monday on or before the timestamp's date."""
-    return F.date_trunc("week", calendar_date(ts)).cast("date")
+    """The Monday on or before the timestamp's date (pure date arithmetic)."""
+    d = calendar_date(ts)
+    return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
 
 
 def hour_start(ts: str | Column) -> Column:
-    """The timestamp cut to the start of its wall-clock hour (stays ``timestamp_ntz``)."""
-    return F.date_trunc("hour", _c(ts)).cast("timestamp_ntz")
+    """The timestamp cut to the start of its wall-clock hour, built from its fields.
+
+    Field extraction on ``timestamp_ntz`` involves no time zone, so the
+    result is the same in every session time zone (``date_trunc`` would
+    round-trip through the session zone and shift hours on DST days).
+    """
+    c = _c(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def iso_weekday(ts: str | Column) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripvane.functions.trips import clock_seconds_between, month_start
+from tripvane.functions.trips import clock_seconds_between, month_start, ntz_literal
 from tripvane.operators.cleaning import distinct_rows
 from tripvane.plans.common import VALID_TRIPS_SQL, trips, valid, zones
 from tripvane.sources.schemas import column_name
@@ -41,8 +41,8 @@ def duration_mismatch(valid_trips: DataFrame, max_gap: int = MAX_CLOCK_GAP_SECON
 def out_of_span_trips(raw_trips: DataFrame, start: dt.datetime = SPAN_START,
                       end: dt.datetime = SPAN_END) -> DataFrame:
     """Per pickup month: records picked up outside [start, end), earliest and latest pickup."""
-    outside = raw_trips.where((F.col("pickup_datetime") < F.lit(start).cast("timestamp_ntz"))
-                              | (F.col("pickup_datetime") >= F.lit(end).cast("timestamp_ntz")))
+    outside = raw_trips.where((F.col("pickup_datetime") < ntz_literal(start))
+                              | (F.col("pickup_datetime") >= ntz_literal(end)))
     return outside.groupBy(month_start("pickup_datetime").alias("month")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.min("pickup_datetime").alias("earliest"),
