@@ -1,0 +1,94 @@
+"""Writes small polygon shapefiles and dBase tables for reader tests.
+
+Character fields are padded with NUL bytes and sized one byte longer than
+the longest value, so values with trailing blanks are stored exactly.
+"""
+
+from __future__ import annotations
+
+import os
+import struct
+
+
+def _bbox(points):
+    xs = [p[0] for p in points]
+    ys = [p[1] for p in points]
+    return min(xs), min(ys), max(xs), max(ys)
+
+
+def encode_polygons(shapes: list[dict | None]) -> tuple[bytes, bytes]:
+    """The .shp and .shx bytes of polygon records; ``None`` writes a null shape.
+
+    Each shape is ``{"bbox": (xmin, ymin, xmax, ymax), "parts": [...],
+    "points": [(x, y), ...]}``.
+    """
+    bodies = []
+    for shape in shapes:
+        if shape is None:
+            bodies.append(struct.pack("<i", 0))
+            continue
+        pts, parts = shape["points"], shape["parts"]
+        body = struct.pack("<i4dii", 5, *shape["bbox"], len(parts), len(pts))
+        body += struct.pack(f"<{len(parts)}i", *parts)
+        body += b"".join(struct.pack("<2d", x, y) for x, y in pts)
+        bodies.append(body)
+    all_pts = [p for s in shapes if s for p in s["points"]] or [(0.0, 0.0)]
+    box = _bbox(all_pts)
+
+    def header(total_bytes):
+        return (struct.pack(">7i", 9994, 0, 0, 0, 0, 0, total_bytes // 2)
+                + struct.pack("<2i", 1000, 5) + struct.pack("<8d", *box, 0.0, 0.0, 0.0, 0.0))
+
+    records, index, offset = b"", b"", 100
+    for i, body in enumerate(bodies, start=1):
+        records += struct.pack(">2i", i, len(body) // 2) + body
+        index += struct.pack(">2i", offset // 2, len(body) // 2)
+        offset += 8 + len(body)
+    shp = header(100 + len(records)) + records
+    shx = header(100 + len(index)) + index
+    return shp, shx
+
+
+def encode_dbf(fields: list[tuple[str, str]], rows: list[list], encoding: str = "utf-8") -> bytes:
+    """dBase III bytes for ``fields`` of type ``C`` (text) or ``N`` (integer)."""
+    specs = []
+    for j, (name, ftype) in enumerate(fields):
+        values = [r[j] for r in rows]
+        if ftype == "C":
+            width = max([len(str(v).encode(encoding)) for v in values if v is not None] + [0]) + 1
+        else:
+            width = max([len(str(v)) for v in values if v is not None] + [1])
+        specs.append((name, ftype, min(width, 254)))
+    record_len = 1 + sum(w for _n, _t, w in specs)
+    header_len = 32 + 32 * len(specs) + 1
+    out = struct.pack("<B3BIHH20x", 3, 126, 1, 1, len(rows), header_len, record_len)
+    for name, ftype, width in specs:
+        out += struct.pack("<11sc4xBB14x", name.encode("ascii"), ftype.encode("ascii"), width, 0)
+    out += b"\x0d"
+    for r in rows:
+        rec = b" "
+        for (name, ftype, width), v in zip(specs, r):
+            if ftype == "C":
+                raw = ("" if v is None else str(v)).encode(encoding)
+                rec += raw + b"\x00" * (width - len(raw))
+            else:
+                raw = ("" if v is None else str(v)).encode("ascii")
+                rec += b" " * (width - len(raw)) + raw
+        out += rec
+    return out + b"\x1a"
+
+
+def write_zone_fileset(folder: str, stem: str, rows: list[dict]) -> None:
+    """Write ``stem``.shp/.shx/.dbf/.cpg holding zone rows (LocationID, zone, borough, geometry)."""
+    os.makedirs(folder, exist_ok=True)
+    shapes = [None if r.get("points") is None else
+              {"bbox": (r["bbox"]["xmin"], r["bbox"]["ymin"], r["bbox"]["xmax"], r["bbox"]["ymax"]),
+               "parts": list(r["parts"]), "points": [(p["x"], p["y"]) for p in r["points"]]}
+              for r in rows]
+    shp, shx = encode_polygons(shapes)
+    dbf = encode_dbf([("LocationID", "N"), ("zone", "C"), ("borough", "C")],
+                     [[r["LocationID"], r["zone"], r["borough"]] for r in rows])
+    base = os.path.join(folder, stem)
+    for ext, data in ((".shp", shp), (".shx", shx), (".dbf", dbf), (".cpg", b"UTF-8")):
+        with open(base + ext, "wb") as fh:
+            fh.write(data)
