@@ -12,14 +12,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tripvane",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster the master, memory and checkpoint folder come from
     spark-submit; this helper is for local runs and tests.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -41,18 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     is created and registered; on a cluster a missing setting is an error,
     because a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder (HDFS, S3, ...)")
-    root = tempfile.mkdtemp(prefix="tripvane-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripvane-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
