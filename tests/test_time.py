@@ -23,7 +23,7 @@ def test_duration_across_spring_change_is_wall_clock(spark):
         r = df.select(duration_minutes("a", "b").alias("d"), exact_seconds_between("a", "c").alias("s"),
                       hour_start("c").alias("h"), week_start("c").alias("w"), calendar_date("c").alias("day")).first()
         assert r.d == 80.02  # 01:50:00 to 03:10:01 after cutting fractions: 4801 s
-        assert r.s == 2415.5
+        assert r.s == 2414.6  # 01:50:00.9 to 02:30:15.5 on the wall clock
         assert r.h == dt.datetime(2023, 3, 12, 2, 0)
         assert r.w == dt.date(2023, 3, 6)
         assert r.day == dt.date(2023, 3, 12)
