@@ -38,16 +38,16 @@ def test_sub_second_ends_are_cut_before_the_difference(spark):
 
 
 def test_reports_same_in_any_session_zone(spark, sf0001):
-    utc = sorted(operations.zone_hourly_demand_job(spark, sf0001).collect())
+    utc = sorted(operations.zone_hourly_demand_job(spark, sf0001).collect(), key=repr)
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        ny = sorted(operations.zone_hourly_demand_job(spark, sf0001).collect())
-        ny_wow = sorted(operations.zone_week_over_week_job(spark, sf0001).collect())
+        ny = sorted(operations.zone_hourly_demand_job(spark, sf0001).collect(), key=repr)
+        ny_wow = sorted(operations.zone_week_over_week_job(spark, sf0001).collect(), key=repr)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert utc == ny
-    assert sorted(operations.zone_week_over_week_job(spark, sf0001).collect()) == ny_wow
+    assert sorted(operations.zone_week_over_week_job(spark, sf0001).collect(), key=repr) == ny_wow
 
 
 def test_hour_start_keeps_ntz_type(spark):
