@@ -40,7 +40,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ranks = attach_one_row(nodes, n).select("id", "has_out", "n", (1.0 / F.col("n")).alias("rank"))
     ranks = ranks.checkpoint(eager=True)
     for step in range(1, max_iter + 1):
-        contrib = (probs.join(F.broadcast(ranks.select(F.col("id").alias("src"), "rank")), "src")
+        contrib = (probs.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
                              .alias("dangling"))

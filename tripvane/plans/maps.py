@@ -193,13 +193,19 @@ def zone_pickup_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_geometry_from_wkt_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings parsed from the lookup's WKT; rows that do not parse are logged."""
     rings, rejects = parse_zone_geometry(zones(spark, data_dir))
-    bad = rejects.select("OBJECTID", "LocationID").collect()
-    if bad:
-        log.warning("zone geometry text does not parse for %d rows: %s", len(bad),
-                    [(r.OBJECTID, r.LocationID) for r in bad[:20]])
+    report_unparsed(rejects)
     return rings
 
 
+def report_unparsed(rejects: DataFrame, shown: int = 20) -> int:
+    """Log how many lookup rows have geometry text that does not parse, with a few ids."""
+    bad = rejects.count()
+    if bad:
+        sample = [(r.OBJECTID, r.LocationID) for r in rejects.select("OBJECTID", "LocationID").limit(shown).collect()]
+        log.warning("zone geometry text does not parse for %d rows, e.g. %s", bad, sample)
+    return bad
+
+
 # DuckDB statements of the same tables over the raw tables.
 _CENTRES = "(bbox.xmin + bbox.xmax) / 2 AS x, (bbox.ymin + bbox.ymax) / 2 AS y"
 
