@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripvane.operators.lineage import materialize
 from tripvane.operators.scalars import attach_one_row
 from tripvane.session import checkpoint_root
 
@@ -27,7 +28,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     evenly over all nodes. Iterates until the largest change of any rank is
     below ``tol``.
     """
-    w_edges = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    w_edges = materialize(edges.groupBy("src", "dst").agg(F.sum("w").alias("w")))
     out = w_edges.groupBy("src").agg(F.sum("w").alias("out"))
     _ensure_ck(edges)
     probs = (w_edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripvane.operators.lineage import materialize
 from tripvane.operators.scalars import attach_one_row
 
 
@@ -15,19 +16,20 @@ def equal_width_histogram(values: Column, df: DataFrame, buckets: int = 20) -> D
     falls in ``min(floor((x - lo) / w), buckets - 1)`` with ``w = (hi - lo) /
     buckets``, so only the last bucket is closed. Empty buckets appear with
     frequency 0. When all values are equal there is one bucket; with no
-    values there are no rows. Two passes: one aggregate for the bounds, one
-    for the bucket counts, each with map-side partial aggregation.
+    values there are no rows. Two passes over the values: one aggregate for
+    the bounds, kept as a one-row checkpoint, and one for the bucket counts,
+    each with map-side partial aggregation.
     """
     xs = df.select(values.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
     inf = F.lit(float("inf"))
     bounds = xs.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"))
-    bounds = bounds.where(F.col("n") > 0).select(
+    bounds = materialize(bounds.where(F.col("n") > 0).select(
         "lo", "hi",
         F.when((F.col("lo") == -inf) | (F.col("hi") == inf),
                F.raise_error(F.lit("histogram over an infinite value")))
         .otherwise((F.col("hi") - F.col("lo")) / F.lit(float(buckets))).alias("w"),
         F.when(F.col("lo") == F.col("hi"), F.lit(1)).otherwise(F.lit(buckets)).alias("nb"),
-    )
+    ))
     index = F.when(F.col("w") == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")), F.lit(buckets - 1))).cast("int")
     counts = (attach_one_row(xs, bounds).select(index.alias("index"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripvane.operators.lineage import materialize
 from tripvane.operators.scalars import attach_one_row
 
 
@@ -14,11 +15,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     Rows are range-partitioned and sorted by Spark; each partition's row
     count gives its starting offset, so no task ever holds more than its own
     range. Only the per-partition counts (one row per partition) meet in one
-    place.
+    place. The numbered rows are checkpointed once, so the counts and the
+    rows they number come from the same run.
     """
-    ordered = (df.orderBy(*order)
-               .withColumn("__part", F.spark_partition_id())
-               .withColumn("__mono", F.monotonically_increasing_id()))
+    ordered = materialize(df.orderBy(*order)
+                          .withColumn("__part", F.spark_partition_id())
+                          .withColumn("__mono", F.monotonically_increasing_id()))
     # Row position inside its partition: the id's low 33 bits.
     ordered = ordered.withColumn("__pos", F.col("__mono").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripvane.functions.trips import calendar_date, exact_seconds_between
 from tripvane.operators.enrich import with_borough
+from tripvane.operators.lineage import materialize
 from tripvane.operators.scalars import attach_one_row
 from tripvane.plans.common import valid, zones
 
@@ -63,8 +64,9 @@ def heavy_routes(valid_trips: DataFrame, share: float = HEAVY_ROUTE_SHARE) -> Da
     the number of routes is bounded by the square of the zone count however
     many trips there are. The total trip count comes from the same counts.
     """
-    counts = valid_trips.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dest")).agg(
-        F.count(F.lit(1)).alias("est_trips"))
+    counts = materialize(valid_trips.groupBy(
+        F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dest")).agg(
+        F.count(F.lit(1)).alias("est_trips")))
     total = counts.agg(F.sum("est_trips").alias("n"))
     return (attach_one_row(counts, total)
             .where(F.col("est_trips") >= F.col("n") * F.lit(share))

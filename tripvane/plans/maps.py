@@ -16,6 +16,7 @@ from tripvane.functions.geometry import (
     SQFT_PER_SQMI, bbox_centre_x, bbox_centre_y, shape_area, shape_perimeter, split_rings,
     wkt_is_multipolygon, wkt_ring_points, wkt_ring_texts,
 )
+from tripvane.operators.lineage import materialize
 from tripvane.operators.scalars import attach_one_row
 from tripvane.plans.common import MERGED_ROWS_SQL, VALID_TRIPS_SQL, merged, shapes, valid, zones
 from tripvane.plans.reports import location_activity
@@ -56,7 +57,7 @@ def _count_bounds(counts: DataFrame) -> DataFrame:
 def zone_heat(shape_rows: DataFrame, activity: DataFrame, count_col: str) -> DataFrame:
     """Per shape row: its location count and the count scaled between the smallest
     and largest present counts (absent counts scale as 0, without clipping)."""
-    counts = _present_counts(activity, count_col)
+    counts = materialize(_present_counts(activity, count_col))
     bounds = _count_bounds(counts)
     per_shape = shape_rows.select("LocationID").join(
         counts.where(F.col("LocationID").isNotNull()), "LocationID", "left")

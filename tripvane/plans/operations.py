@@ -19,6 +19,7 @@ from tripvane.functions.trips import (
     hour_of_day, hour_start, iso_weekday, month_start, safe_ratio, week_start,
 )
 from tripvane.operators.enrich import with_borough
+from tripvane.operators.lineage import materialize
 from tripvane.plans.common import VALID_TRIPS_SQL, legacy_trips, trips, valid, zones
 from tripvane.sources.schemas import column_name
 
@@ -208,8 +209,8 @@ def daily_trips_running_total(valid_trips: DataFrame) -> DataFrame:
 
 def zone_week_over_week(valid_trips: DataFrame) -> DataFrame:
     """Weekly pickups per zone (weeks start Monday) against the week before."""
-    weekly = valid_trips.groupBy("PULocationID", week_start("pickup_datetime").alias("week")).agg(
-        F.count(F.lit(1)).alias("trips"))
+    weekly = materialize(valid_trips.groupBy("PULocationID", week_start("pickup_datetime").alias("week")).agg(
+        F.count(F.lit(1)).alias("trips")))
     prev = weekly.select(F.col("PULocationID").alias("p_id"),
                          F.date_add("week", 7).alias("p_week"), F.col("trips").alias("prev_trips"))
     joined = weekly.join(prev, weekly["PULocationID"].eqNullSafe(prev["p_id"])

@@ -3,7 +3,9 @@ shared-ride uptake and pickup and drop-off activity.
 
 Each report is a function from the merged rows to a small DataFrame, and a
 ``*_job(spark, data_dir)`` that builds the merged rows from the raw tables in
-the same plan. A report triggers no action; the caller collects or writes.
+the same plan. A report collects nothing; the few that read a small
+aggregate from two branches (ranks, histogram bounds) compute it once into
+the checkpoint folder rather than scanning the trips twice.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from tripvane.functions.trips import (
 )
 from tripvane.operators.counting import side_by_side_counts
 from tripvane.operators.histogram import equal_width_histogram
+from tripvane.operators.lineage import materialize
 from tripvane.operators.ranking import top_k
 from tripvane.plans.common import MERGED_ROWS_SQL, merged
 
@@ -98,13 +101,13 @@ def hourly_activity(rows: DataFrame) -> DataFrame:
 def top_pickup_locations(rows: DataFrame, k: int | None = None) -> DataFrame:
     """Locations ranked by pickups (NULL counts last), ties by id (NULL last)."""
     order = [F.col("PUcount").desc_nulls_last(), F.col("LocationID").asc_nulls_last()]
-    return top_k(location_activity(rows), order, k)
+    return top_k(materialize(location_activity(rows)), order, k)
 
 
 def top_dropoff_locations(rows: DataFrame, k: int | None = None) -> DataFrame:
     """Locations ranked by drop-offs (NULL counts last), ties by id (NULL last)."""
     order = [F.col("DOcount").desc_nulls_last(), F.col("LocationID").asc_nulls_last()]
-    return top_k(location_activity(rows), order, k)
+    return top_k(materialize(location_activity(rows)), order, k)
 
 
 def fare_by_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
