@@ -15,10 +15,12 @@ records are paired by file stem and record number with a distributed join.
 from __future__ import annotations
 
 import struct
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,6 +188,9 @@ def read_shapefiles(spark: SparkSession, folder: str,
     """
     attributes = attributes or [("LocationID", T.IntegerType()), ("zone", T.StringType()),
                                 ("borough", T.StringType())]
+    # The decoders travel to the executors with the task, so executors need
+    # no installed copy of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     shapes = _files(spark, folder, "shp").mapInArrow(_decode_shape_files, SHAPE_RECORD_SCHEMA)
     attr_schema = T.StructType([T.StructField("stem", T.StringType()), T.StructField("rec_no", T.IntegerType())]
                                + [T.StructField(n, t) for n, t in attributes])
