@@ -73,6 +73,19 @@ CASES = [
     (streams.stream_zone_hourly_pickups_job, operations.ZONE_HOURLY_DEMAND_SQL),
     (streams.stream_company_daily_revenue_job, operations.COMPANY_DAILY_REVENUE_SQL),
     (streams.stream_location_activity_job, operations.VALID_LOCATION_ACTIVITY_SQL),
+    (etl.valid_trips_job, etl.VALID_TRIPS_SQL),
+    (etl.pickup_zone_join_job, etl.PICKUP_ZONE_JOIN_SQL),
+    (etl.dropoff_zone_join_job, etl.DROPOFF_ZONE_JOIN_SQL),
+    (reports.fare_inputs_job, reports.FARE_INPUTS_SQL),
+    (reports.shared_trips_job, reports.SHARED_TRIPS_SQL),
+    (reports.pickups_by_location_job, reports.PICKUPS_BY_LOCATION_SQL),
+    (reports.dropoffs_by_location_job, reports.DROPOFFS_BY_LOCATION_SQL),
+    (reports.pickups_by_hour_job, reports.PICKUPS_BY_HOUR_SQL),
+    (reports.dropoffs_by_hour_job, reports.DROPOFFS_BY_HOUR_SQL),
+    (reports.shared_counts_job, reports.SHARED_COUNTS_SQL),
+    (reports.shared_request_share_job, reports.SHARED_REQUEST_SHARE_SQL),
+    (reports.shared_effectiveness_job, reports.SHARED_EFFECTIVENESS_SQL),
+    (reports.shared_success_ratio_job, reports.SHARED_SUCCESS_RATIO_SQL),
 ]
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripvane.functions.trips import duration_minutes, failing_reasons
-from tripvane.operators.cleaning import clean_trips, clean_zones
-from tripvane.operators.enrich import enrich_legacy_trips, enrich_trips, merged_rows
+from tripvane.operators.cleaning import clean_trips, clean_zones, valid_trips
+from tripvane.operators.enrich import enrich_legacy_trips, enrich_trips, lookup_zone, merged_rows
 from tripvane.plans.common import MERGED_ROWS_SQL, TRIPS, ZONES, legacy_trips, trips, zones
 from tripvane.session import fresh_folder, job_folder
 from tripvane.sources.files import (
@@ -223,3 +223,34 @@ WITH r AS (SELECT *, list_filter([CASE WHEN NOT coalesce(trip_time > 0, false) T
                                   lambda x: x IS NOT NULL) AS reasons
            FROM fhvhv_trips)
 SELECT * FROM r WHERE len(reasons) > 0"""
+
+
+def valid_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips whose trip time, base fare and miles are all above zero."""
+    return valid_trips(trips(spark, data_dir))
+
+
+def pickup_zone_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips with the four pickup-zone columns only."""
+    return lookup_zone(clean_trips(trips(spark, data_dir)), clean_zones(zones(spark, data_dir)),
+                       "PULocationID", "PU")
+
+
+def dropoff_zone_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips with the four drop-off-zone columns only."""
+    return lookup_zone(clean_trips(trips(spark, data_dir)), clean_zones(zones(spark, data_dir)),
+                       "DOLocationID", "DO")
+
+
+VALID_TRIPS_SQL = """SELECT * FROM fhvhv_trips
+WHERE trip_time > 0 AND base_passenger_fare > 0 AND trip_miles > 0"""
+
+PICKUP_ZONE_JOIN_SQL = """
+SELECT t.*, """ + _DURATION_SQL.replace("pickup_datetime", "t.pickup_datetime").replace(
+    "dropoff_datetime", "t.dropoff_datetime") + """,
+       z.Shape_Leng AS PU_ShapeLength, z.Shape_Area AS PU_ShapeArea, z.zone AS PU_zone, z.borough AS PU_borough
+FROM fhvhv_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+WHERE t.trip_time > 0 AND t.base_passenger_fare > 0 AND t.trip_miles > 0"""
+
+DROPOFF_ZONE_JOIN_SQL = PICKUP_ZONE_JOIN_SQL.replace("PU_", "DO_").replace(
+    "t.PULocationID = z.LocationID", "t.DOLocationID = z.LocationID")

@@ -21,6 +21,7 @@ from tripvane.operators.histogram import equal_width_histogram
 from tripvane.operators.lineage import materialize
 from tripvane.operators.ranking import top_k
 from tripvane.plans.common import MERGED_ROWS_SQL, merged
+from tripvane.plans.etl import MERGED_TRIPS_SQL
 
 BIN_WIDTH_MILES = 10
 HISTOGRAM_BUCKETS = 20
@@ -227,3 +228,142 @@ TOP_DROPOFF_LOCATIONS_SQL = "WITH " + _LOCATION_ACTIVITY_CTE + """
 SELECT LocationID, PUcount, DOcount,
        CAST(row_number() OVER (ORDER BY DOcount DESC NULLS LAST, LocationID ASC NULLS LAST) AS INTEGER) AS rank
 FROM la ORDER BY rank"""
+
+
+# The notebook's building blocks, each usable on its own.
+
+def fare_inputs(rows: DataFrame) -> DataFrame:
+    """Miles and base fare of rows where both are above zero (input of the fare chart)."""
+    return rows.select("trip_miles", "base_passenger_fare").where(
+        (F.col("trip_miles") > 0) & (F.col("base_passenger_fare") > 0))
+
+
+def shared_trips(rows: DataFrame) -> DataFrame:
+    """Rows that requested a shared ride, with ``matched`` telling whether one was matched."""
+    return (rows.where(flag_set("shared_request_flag"))
+            .withColumn("matched", flag_set("shared_match_flag")))
+
+
+# Spark SQL over the merged rows, passed to ``spark.sql`` as a DataFrame argument.
+PICKUPS_BY_LOCATION_QUERY = """
+SELECT PULocationID AS LocationID, COUNT(*) AS PUcount FROM {rows} GROUP BY PULocationID"""
+DROPOFFS_BY_LOCATION_QUERY = """
+SELECT DOLocationID AS LocationID, COUNT(*) AS DOcount FROM {rows} GROUP BY DOLocationID"""
+PICKUPS_BY_HOUR_QUERY = """
+SELECT HOUR(pickup_datetime) AS hour, COUNT(*) AS PUcount FROM {rows} GROUP BY HOUR(pickup_datetime)"""
+DROPOFFS_BY_HOUR_QUERY = """
+SELECT HOUR(dropoff_datetime) AS hour, COUNT(*) AS DOcount FROM {rows} GROUP BY HOUR(dropoff_datetime)"""
+SHARED_COUNTS_QUERY = """
+SELECT COUNT_IF(shared_request_flag = 'Y') AS TotalSharedRequests,
+       COUNT_IF(shared_match_flag = 'Y') AS TotalSharedMatches,
+       COUNT_IF(shared_request_flag = 'Y' AND shared_match_flag = 'Y') AS SuccessfulSharedTrips
+FROM {rows}"""
+
+
+def sql_over(rows: DataFrame, query: str) -> DataFrame:
+    """Run ``query`` with ``{rows}`` bound to ``rows`` as a temporary view."""
+    return rows.sparkSession.sql(query, rows=rows)
+
+
+def shared_counts(rows: DataFrame) -> DataFrame:
+    """Requests, matches and both in one row, by Spark SQL conditional counts (0 on no rows)."""
+    counts = sql_over(rows, SHARED_COUNTS_QUERY)
+    return counts.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts.columns])
+
+
+def shared_request_share(rows: DataFrame) -> DataFrame:
+    """Percentage of rows that requested a shared ride, and its complement."""
+    return shared_ride_report(rows).select("request_pct", "not_requested_pct")
+
+
+def shared_effectiveness(rows: DataFrame) -> DataFrame:
+    """Percentage of shared-ride requests that were matched (0 with no requests)."""
+    return shared_ride_report(rows).select("effectiveness_pct")
+
+
+def shared_success_ratio(rows: DataFrame) -> DataFrame:
+    """Fraction of matches that had been requested, and its complement."""
+    return shared_ride_report(rows).select(
+        F.col("success_ratio").alias("ProportionOfSuccessfulSharedTrips"),
+        F.col("unsuccessful_ratio").alias("ProportionOfUnsuccessfulSharedTrips"))
+
+
+def fare_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fare_inputs(merged(spark, data_dir))
+
+
+def shared_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_trips(merged(spark, data_dir))
+
+
+def pickups_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_over(merged(spark, data_dir), PICKUPS_BY_LOCATION_QUERY)
+
+
+def dropoffs_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_over(merged(spark, data_dir), DROPOFFS_BY_LOCATION_QUERY)
+
+
+def pickups_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_over(merged(spark, data_dir), PICKUPS_BY_HOUR_QUERY)
+
+
+def dropoffs_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_over(merged(spark, data_dir), DROPOFFS_BY_HOUR_QUERY)
+
+
+def shared_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_counts(merged(spark, data_dir))
+
+
+def shared_request_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_request_share(merged(spark, data_dir))
+
+
+def shared_effectiveness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_effectiveness(merged(spark, data_dir))
+
+
+def shared_success_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_success_ratio(merged(spark, data_dir))
+
+
+FARE_INPUTS_SQL = "WITH " + MERGED_ROWS_SQL + """
+SELECT trip_miles, base_passenger_fare FROM merged WHERE trip_miles > 0 AND base_passenger_fare > 0"""
+
+SHARED_TRIPS_SQL = "WITH m AS (" + MERGED_TRIPS_SQL + """)
+SELECT *, coalesce(shared_match_flag = 'Y', false) AS matched FROM m WHERE shared_request_flag = 'Y'"""
+
+PICKUPS_BY_LOCATION_SQL = "WITH " + MERGED_ROWS_SQL + """
+SELECT PULocationID AS LocationID, CAST(count(*) AS BIGINT) AS PUcount FROM merged GROUP BY 1"""
+
+DROPOFFS_BY_LOCATION_SQL = "WITH " + MERGED_ROWS_SQL + """
+SELECT DOLocationID AS LocationID, CAST(count(*) AS BIGINT) AS DOcount FROM merged GROUP BY 1"""
+
+PICKUPS_BY_HOUR_SQL = "WITH " + MERGED_ROWS_SQL + """
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS PUcount FROM merged GROUP BY 1"""
+
+DROPOFFS_BY_HOUR_SQL = "WITH " + MERGED_ROWS_SQL + """
+SELECT CAST(hour(dropoff_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS DOcount FROM merged GROUP BY 1"""
+
+SHARED_COUNTS_SQL = "WITH " + MERGED_ROWS_SQL + """
+SELECT CAST(count(*) FILTER (WHERE shared_request_flag = 'Y') AS BIGINT) AS TotalSharedRequests,
+       CAST(count(*) FILTER (WHERE shared_match_flag = 'Y') AS BIGINT) AS TotalSharedMatches,
+       CAST(count(*) FILTER (WHERE shared_request_flag = 'Y' AND shared_match_flag = 'Y') AS BIGINT)
+         AS SuccessfulSharedTrips
+FROM merged"""
+
+SHARED_REQUEST_SHARE_SQL = "WITH " + MERGED_ROWS_SQL + """,
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE shared_request_flag = 'Y') AS r FROM merged)
+SELECT 100.0 * r / nullif(n, 0) AS request_pct, 100.0 - 100.0 * r / nullif(n, 0) AS not_requested_pct FROM c"""
+
+SHARED_EFFECTIVENESS_SQL = "WITH " + MERGED_ROWS_SQL + """,
+c AS (SELECT count(*) FILTER (WHERE shared_request_flag = 'Y') AS r,
+             count(*) FILTER (WHERE shared_request_flag = 'Y' AND shared_match_flag = 'Y') AS b FROM merged)
+SELECT coalesce(100.0 * b / nullif(r, 0), 0.0) AS effectiveness_pct FROM c"""
+
+SHARED_SUCCESS_RATIO_SQL = "WITH " + MERGED_ROWS_SQL + """,
+c AS (SELECT count(*) FILTER (WHERE shared_match_flag = 'Y') AS m,
+             count(*) FILTER (WHERE shared_request_flag = 'Y' AND shared_match_flag = 'Y') AS b FROM merged)
+SELECT 1.0 * b / nullif(m, 0) AS ProportionOfSuccessfulSharedTrips,
+       1.0 - 1.0 * b / nullif(m, 0) AS ProportionOfUnsuccessfulSharedTrips FROM c"""
