@@ -153,3 +153,16 @@ def test_empty_input(spark, edge_trips):
     assert s["count"] == 0 and s["mean"] is None
     r = reports.shared_ride_report(empty).first()
     assert r.total_trips == 0 and r.request_pct is None and r.effectiveness_pct == 0.0 and r.success_ratio is None
+
+
+def test_repeated_zone_ids_can_be_refused(cleaned, edge_zones):
+    from tripvane.operators.enrich import RepeatedZoneIds
+    with pytest.raises(RepeatedZoneIds, match=r"\[3\]"):
+        enrich_trips(cleaned, edge_zones, require_unique_zones=True)
+    assert enrich_trips(cleaned, edge_zones.where("zone != 'Gamma West'"), require_unique_zones=True).count() == 5
+
+
+def test_edge_labels_have_two_decimals(spark):
+    from tripvane.functions.trips import edge_label
+    df = spark.createDataFrame([(2.5,), (10.0,), (438.75347,)], "x double")
+    assert [r[0] for r in df.select(edge_label("x")).collect()] == ["2.50", "10.00", "438.75"]

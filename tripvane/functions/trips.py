@@ -154,6 +154,11 @@ def base_number(col: str | Column = "dispatching_base_num") -> Column:
     return F.upper(F.trim(_c(col)))
 
 
+def edge_label(value: str | Column) -> Column:
+    """A bucket edge written with two decimals, for chart axes."""
+    return F.format_string("%.2f", _c(value))
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double, NULL when ``den`` is zero or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))

@@ -44,8 +44,30 @@ def lookup_zone(trips: DataFrame, zones: DataFrame, key: str, prefix: str) -> Da
     return (trips.join(side, trips[actual] == side[alias], "left").drop(alias))
 
 
-def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pickup then drop-off zone lookups, four ``PU_*`` then four ``DO_*`` columns."""
+class RepeatedZoneIds(ValueError):
+    """The zone lookup holds an id on more than one row."""
+
+
+def check_unique_zone_ids(zones: DataFrame, shown: int = 10) -> None:
+    """Raise when a zone id occurs on several lookup rows (it would multiply trips).
+
+    Runs one aggregation over the lookup and brings back at most ``shown`` ids.
+    """
+    key = column_name(zones, "LocationID")
+    repeated = zones.groupBy(key).count().where(F.col("count") > 1).select(key)
+    sample = [r[0] for r in repeated.limit(shown).collect()]
+    if sample:
+        raise RepeatedZoneIds(f"zone ids on more than one lookup row, e.g. {sample}")
+
+
+def enrich_trips(trips: DataFrame, zones: DataFrame, require_unique_zones: bool = False) -> DataFrame:
+    """Pickup then drop-off zone lookups, four ``PU_*`` then four ``DO_*`` columns.
+
+    A zone id on several lookup rows gives one trip row per zone row, as a
+    join does; ``require_unique_zones`` raises instead.
+    """
+    if require_unique_zones:
+        check_unique_zone_ids(zones)
     return (trips.transform(lambda t: lookup_zone(t, zones, "PULocationID", "PU"))
             .transform(lambda t: lookup_zone(t, zones, "DOLocationID", "DO")))
 
