@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripvane.operators.lineage import materialize
-from tripvane.operators.scalars import attach_one_row
 from tripvane.session import checkpoint_root
 
 # Iterations between reliable checkpoints of the node values.
@@ -25,32 +24,34 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     """Weighted PageRank of the graph ``edges(src, dst, w)``; ranks sum to 1.
 
     Nodes are all ids on either end. A node without out-edges spreads its rank
-    evenly over all nodes. Iterates until the largest change of any rank is
-    below ``tol``.
+    evenly over all nodes. Each iteration joins the transition weights with
+    the current ranks and sums per target node; one small action per
+    iteration returns the largest change and the rank held by nodes without
+    out-edges, which the next iteration spreads as a constant. Iterates until
+    the largest change is below ``tol``.
     """
     w_edges = materialize(edges.groupBy("src", "dst").agg(F.sum("w").alias("w")))
     out = w_edges.groupBy("src").agg(F.sum("w").alias("out"))
-    _ensure_ck(edges)
-    probs = (w_edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-             .checkpoint(eager=True))
-    nodes = (w_edges.select(F.col("src").alias("id")).union(w_edges.select(F.col("dst").alias("id")))
-             .distinct())
-    nodes = nodes.join(out.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left") \
-        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True)
-    n = nodes.agg(F.count(F.lit(1)).cast("double").alias("n"))
-    ranks = attach_one_row(nodes, n).select("id", "has_out", "n", (1.0 / F.col("n")).alias("rank"))
-    ranks = ranks.checkpoint(eager=True)
+    probs = materialize(w_edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
+    ids = w_edges.select(F.col("src").alias("id")).union(w_edges.select(F.col("dst").alias("id"))).distinct()
+    nodes = materialize(ids.join(out.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
+                        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    n, n_dangling = nodes.agg(F.count(F.lit(1)), F.count(F.when(~F.col("has_out"), F.lit(1)))).first()
+    if not n:
+        return nodes.select(F.col("id").alias("node"), F.lit(None).cast("double").alias("rank"))
+    ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
+    dangling = n_dangling / n
     for step in range(1, max_iter + 1):
         contrib = (probs.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
-                             .alias("dangling"))
-        new = (attach_one_row(ranks.join(contrib, ranks["id"] == contrib["dst"], "left"), dangling)
-               .select("id", "has_out", "n", F.col("rank").alias("old"),
-                       ((1.0 - damping) / F.col("n")
-                        + damping * (F.coalesce("c", F.lit(0.0)) + F.col("dangling") / F.col("n"))).alias("rank")))
+        new = (ranks.join(contrib, ranks["id"] == contrib["dst"], "left")
+               .select("id", "has_out", F.col("rank").alias("old"),
+                       (F.lit((1.0 - damping) / n)
+                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")))
         new = new.checkpoint(eager=True) if step % CHECKPOINT_EVERY == 0 else new.cache()
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        delta, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
         ranks.unpersist()
         ranks = new.drop("old")
         if delta is None or delta < tol:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripvane.operators.lineage import materialize
-from tripvane.operators.scalars import attach_one_row
+HISTOGRAM_SCHEMA = T.StructType([
+    T.StructField("index", T.IntegerType()), T.StructField("bin", T.DoubleType()),
+    T.StructField("upper", T.DoubleType()), T.StructField("frequency", T.LongType()),
+])
 
 
 def equal_width_histogram(values: Column, df: DataFrame, buckets: int = 20) -> DataFrame:
@@ -16,31 +21,28 @@ def equal_width_histogram(values: Column, df: DataFrame, buckets: int = 20) -> D
     falls in ``min(floor((x - lo) / w), buckets - 1)`` with ``w = (hi - lo) /
     buckets``, so only the last bucket is closed. Empty buckets appear with
     frequency 0. When all values are equal there is one bucket; with no
-    values there are no rows. Two passes over the values: one aggregate for
-    the bounds, kept as a one-row checkpoint, and one for the bucket counts,
-    each with map-side partial aggregation.
+    values there are no rows.
+
+    Two passes over the values, each an aggregation with map-side partial
+    results: the first brings back the three bounds (one row), which the
+    second uses as constants to count values per bucket.
     """
+    spark = df.sparkSession
     xs = df.select(values.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    inf = F.lit(float("inf"))
-    bounds = xs.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"))
-    bounds = materialize(bounds.where(F.col("n") > 0).select(
-        "lo", "hi",
-        F.when((F.col("lo") == -inf) | (F.col("hi") == inf),
-               F.raise_error(F.lit("histogram over an infinite value")))
-        .otherwise((F.col("hi") - F.col("lo")) / F.lit(float(buckets))).alias("w"),
-        F.when(F.col("lo") == F.col("hi"), F.lit(1)).otherwise(F.lit(buckets)).alias("nb"),
-    ))
-    index = F.when(F.col("w") == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")), F.lit(buckets - 1))).cast("int")
-    counts = (attach_one_row(xs, bounds).select(index.alias("index"))
-              .groupBy("index").agg(F.count(F.lit(1)).alias("frequency")))
-    grid = bounds.select("lo", "hi", "w", "nb", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("index"))
-    edges = grid.select(
+    lo, hi, n = xs.agg(F.min("x"), F.max("x"), F.count("x")).first()
+    if not n:
+        return spark.createDataFrame([], HISTOGRAM_SCHEMA)
+    if math.isinf(lo) or math.isinf(hi):
+        raise ValueError("histogram over an infinite value")
+    w = (hi - lo) / buckets
+    nb = 1 if lo == hi else buckets
+    lo_c, w_c = F.lit(lo), F.lit(w)
+    index = (F.lit(0) if w == 0 else
+             F.least(F.floor((F.col("x") - lo_c) / w_c), F.lit(buckets - 1))).cast("int")
+    counts = xs.groupBy(index.alias("index")).agg(F.count(F.lit(1)).alias("frequency"))
+    grid = spark.range(nb).select(F.col("id").cast("int").alias("index"))
+    return (grid.join(counts, "index", "left").select(
         "index",
-        (F.col("lo") + F.col("index") * F.col("w")).alias("bin"),
-        F.when(F.col("index") == F.col("nb") - 1, F.col("hi"))
-        .otherwise(F.col("lo") + (F.col("index") + 1) * F.col("w")).alias("upper"),
-    )
-    return (edges.join(counts, "index", "left")
-            .select(F.col("index").cast("int"), "bin", "upper",
-                    F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency")))
+        (lo_c + F.col("index") * w_c).alias("bin"),
+        F.when(F.col("index") == nb - 1, F.lit(hi)).otherwise(lo_c + (F.col("index") + 1) * w_c).alias("upper"),
+        F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency")))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripvane.operators.lineage import materialize
-from tripvane.operators.scalars import attach_one_row
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
@@ -43,9 +42,3 @@ def top_k(df: DataFrame, order: list[Column], k: int | None, name: str = "rank")
         return global_rank(df, order, name)
     best = df.orderBy(*order).limit(k)
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def with_constant_total(df: DataFrame, value_col: str, total_name: str) -> DataFrame:
-    """Append the sum of ``value_col`` over all rows as ``total_name``."""
-    total = df.agg(F.sum(value_col).alias(total_name))
-    return attach_one_row(df, total)

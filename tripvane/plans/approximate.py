@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tripvane.functions.trips import calendar_date, exact_seconds_between
 from tripvane.operators.enrich import with_borough
 from tripvane.operators.lineage import materialize
-from tripvane.operators.scalars import attach_one_row
 from tripvane.plans.common import valid, zones
 
 # Rank error of the quantile sketch is 1 / QUANTILE_ACCURACY of a group's rows.
@@ -62,15 +61,14 @@ def heavy_routes(valid_trips: DataFrame, share: float = HEAVY_ROUTE_SHARE) -> Da
     Routes are counted exactly in one aggregation: each task pre-counts its
     own routes, so the shuffle moves at most one row per route and task, and
     the number of routes is bounded by the square of the zone count however
-    many trips there are. The total trip count comes from the same counts.
+    many trips there are. The total trip count is summed from the same
+    counts and applied as a constant threshold.
     """
     counts = materialize(valid_trips.groupBy(
         F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dest")).agg(
         F.count(F.lit(1)).alias("est_trips")))
-    total = counts.agg(F.sum("est_trips").alias("n"))
-    return (attach_one_row(counts, total)
-            .where(F.col("est_trips") >= F.col("n") * F.lit(share))
-            .select("src", "dest", "est_trips"))
+    n = counts.agg(F.sum("est_trips")).first()[0] or 0
+    return counts.where(F.col("est_trips") >= F.lit(n * share)).select("src", "dest", "est_trips")
 
 
 def approx_fare_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from tripvane.functions.geometry import (
     wkt_is_multipolygon, wkt_ring_points, wkt_ring_texts,
 )
 from tripvane.operators.lineage import materialize
-from tripvane.operators.scalars import attach_one_row
 from tripvane.plans.common import MERGED_ROWS_SQL, VALID_TRIPS_SQL, merged, shapes, valid, zones
 from tripvane.plans.reports import location_activity
 
@@ -56,14 +55,22 @@ def _count_bounds(counts: DataFrame) -> DataFrame:
 
 def zone_heat(shape_rows: DataFrame, activity: DataFrame, count_col: str) -> DataFrame:
     """Per shape row: its location count and the count scaled between the smallest
-    and largest present counts (absent counts scale as 0, without clipping)."""
+    and largest present counts (absent counts scale as 0, without clipping).
+
+    The counts (one row per location) are computed once; their two bounds come
+    back as constants for the scaling.
+    """
     counts = materialize(_present_counts(activity, count_col))
-    bounds = _count_bounds(counts)
+    lo, hi = _count_bounds(counts).first()
     per_shape = shape_rows.select("LocationID").join(
         counts.where(F.col("LocationID").isNotNull()), "LocationID", "left")
-    scaled = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)).otherwise(
-        (F.coalesce(F.col("count"), F.lit(0)) - F.col("lo")) / (F.col("hi") - F.col("lo")))
-    return attach_one_row(per_shape, bounds).select("LocationID", "count", scaled.alias("heat"))
+    if lo is None:
+        scaled = F.lit(None).cast("double")
+    elif hi == lo:
+        scaled = F.lit(0.0)
+    else:
+        scaled = (F.coalesce(F.col("count"), F.lit(0)) - F.lit(lo)) / (F.lit(hi) - F.lit(lo))
+    return per_shape.select("LocationID", "count", scaled.alias("heat"))
 
 
 def heat_breaks(activity: DataFrame, count_col: str = "PUcount", breaks: int = HEAT_BREAKS) -> DataFrame:
