@@ -228,6 +228,29 @@ def fare_per_mile_by_hour(valid_trips: DataFrame) -> DataFrame:
                  F.avg(F.col("base_passenger_fare") / F.col("trip_miles")).alias("avg_fare_per_mile")))
 
 
+def hourly_speed_profile(valid_trips: DataFrame, max_mph: float = 80.0) -> DataFrame:
+    """Average trip speed by pickup hour, a congestion profile of the day.
+
+    Speed is filed miles over filed trip time; trips with non-finite miles
+    or a speed above ``max_mph`` (implausible records) are left out.
+    ``avg_mph`` is total miles over total hours, so long trips weigh more;
+    ``mean_trip_mph`` is the plain mean of per-trip speeds.
+    """
+    mph = F.col("trip_miles") / (F.col("trip_time") / F.lit(3600.0))
+    rows = valid_trips.where(finite("trip_miles") & (mph <= max_mph))
+    return rows.groupBy(hour_of_day("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.sum("trip_miles") / (F.sum("trip_time") / F.lit(3600.0))).alias("avg_mph"),
+        F.avg(mph).alias("mean_trip_mph"))
+
+
+def borough_hourly_pickups(valid_trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+    """Valid pickups per pickup borough and hour of day (NULL borough for unknown zones)."""
+    rows = with_borough(valid_trips, zone_lookup, "PULocationID", "pu_borough")
+    return rows.groupBy("pu_borough", hour_of_day("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"))
+
+
 def _both_sources(hv: DataFrame, legacy: DataFrame, cols: dict[str, str]) -> DataFrame:
     """High-volume and legacy rows as one frame with a ``source`` column.
 
@@ -344,6 +367,14 @@ def fare_per_mile_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_per_mile_by_hour(valid(spark, data_dir))
 
 
+def hourly_speed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_speed_profile(valid(spark, data_dir))
+
+
+def borough_hourly_pickups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return borough_hourly_pickups(valid(spark, data_dir), zones(spark, data_dir))
+
+
 def for_hire_daily_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_hire_daily_volume(trips(spark, data_dir), legacy_trips(spark, data_dir))
 
@@ -517,3 +548,13 @@ pu AS (SELECT PULocationID AS id, CAST(count(*) AS BIGINT) AS PUcount FROM valid
 dn AS (SELECT DOLocationID AS id, CAST(count(*) AS BIGINT) AS DOcount FROM valid GROUP BY 1)
 SELECT coalesce(pu.id, dn.id) AS LocationID, PUcount, DOcount
 FROM pu FULL OUTER JOIN dn ON pu.id = dn.id"""
+
+HOURLY_SPEED_PROFILE_SQL = "WITH " + VALID_TRIPS_SQL + """,
+s AS (SELECT *, trip_miles / (trip_time / 3600.0) AS mph FROM valid WHERE isfinite(trip_miles))
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trips,
+       sum(trip_miles) / (sum(trip_time) / 3600.0) AS avg_mph, avg(mph) AS mean_trip_mph
+FROM s WHERE mph <= 80 GROUP BY 1"""
+
+BOROUGH_HOURLY_PICKUPS_SQL = "WITH " + VALID_TRIPS_SQL + ",\n" + _BOROUGH + """
+SELECT p.borough AS pu_borough, CAST(hour(pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trips
+FROM valid v LEFT JOIN zb p ON v.PULocationID = p.LocationID GROUP BY 1, 2"""
