@@ -25,6 +25,7 @@ from tripvane.functions.trips import (
     calendar_date, finite, flag_set, hour_of_day, hour_start, iso_weekday, ntz_literal,
 )
 from tripvane.operators.enrich import with_borough
+from tripvane.operators.lineage import materialize
 from tripvane.plans.common import valid, zones
 
 TRAIN_BEFORE = dt.date(2023, 3, 1)
@@ -106,26 +107,69 @@ def _probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+def _score_grouped_logistic(trips: DataFrame, zone_lookup: DataFrame, derived: dict[str, Column],
+                            categorical: list[str], label: Column, output: str,
+                            rows: Column | None = None) -> DataFrame:
+    """Fit a logistic model on label counts per feature combination, score every test row.
+
+    With only categorical features, the weighted likelihood of the
+    (combination, label) counts equals the likelihood over the rows, so the
+    model is the same as one fitted row by row, while each optimizer pass
+    reads a table bounded by the number of feature combinations instead of
+    every training trip.
+    """
+    base_cols = trips.columns
+    feats = _with_features(trips if rows is None else trips.where(rows), zone_lookup)
+    for name, expr in derived.items():
+        feats = feats.withColumn(name, expr)
+    feats = feats.withColumn("label", label)
+    train, test = _split(feats)
+    counts = train.groupBy(*categorical).agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))
+    weighted = counts.select(*categorical, F.explode(F.array(
+        F.struct(F.lit(1.0).alias("label"), F.col("pos").cast("double").alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("pos")).cast("double").alias("weight")),
+    )).alias("e")).select(*categorical, "e.label", "e.weight").where(F.col("weight") > 0)
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                               maxIter=100, regParam=0.001)
+    fitted = _pipeline([], categorical, model).fit(materialize(weighted))
+    return fitted.transform(test).select(*base_cols, _probability().alias(output))
+
+
+def _band(col: Column, edges: list[float]) -> Column:
+    """The index of the band of ``edges`` holding the value, as text (NULL and NaN: 'none')."""
+    band = F.lit(len(edges))
+    for i, edge in reversed(list(enumerate(edges))):
+        band = F.when(col < F.lit(edge), F.lit(i)).otherwise(band)
+    return F.when(col.isNull() | F.isnan(col), F.lit("none")).otherwise(band.cast("string"))
+
+
+# Band edges for the tip model's distance (miles), time (minutes) and fare (dollars).
+MILE_BANDS = [1.0, 2.0, 3.0, 5.0, 8.0, 12.0, 20.0, 30.0]
+MINUTE_BANDS = [5.0, 10.0, 15.0, 20.0, 30.0, 45.0, 60.0]
+FARE_BANDS = [8.0, 12.0, 16.0, 20.0, 30.0, 45.0, 70.0]
+
+
 def shared_match_model(valid_trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     """Chance that each March shared-ride request is matched, from time, zones and company."""
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return _score(valid_trips, zone_lookup, {}, _CLASSIFIER_CATEGORICAL,
-                  F.when(flag_set("shared_match_flag"), 1.0).otherwise(0.0), model,
-                  "match_probability", _probability(), rows=flag_set("shared_request_flag"))
+    return _score_grouped_logistic(valid_trips, zone_lookup, {}, _CLASSIFIER_CATEGORICAL,
+                                   F.when(flag_set("shared_match_flag"), 1.0).otherwise(0.0),
+                                   "match_probability", rows=flag_set("shared_request_flag"))
 
 
 def tip_model(valid_trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
-    """Chance that the rider of each March trip tips, from company, zones, time, distance and fare."""
-    miles_ok = finite("trip_miles")
-    numeric = {
-        "f_miles": F.when(miles_ok, F.least("trip_miles", F.lit(MAX_MODEL_MILES))).otherwise(0.0),
-        "f_miles_bad": F.when(miles_ok, 0.0).otherwise(1.0),
-        "f_minutes": F.least(F.col("trip_time") / 60.0, F.lit(600.0)),
-        "f_log_fare": F.log1p(F.when(finite("base_passenger_fare"), F.col("base_passenger_fare")).otherwise(0.0)),
+    """Chance that the rider of each March trip tips, from company, zones, time, distance and fare.
+
+    Distance, time and fare enter as bands, so training rows aggregate to
+    label counts per feature combination.
+    """
+    derived = {
+        "miles_band": _band(F.col("trip_miles"), MILE_BANDS),
+        "minutes_band": _band(F.col("trip_time") / 60.0, MINUTE_BANDS),
+        "fare_band": _band(F.col("base_passenger_fare"), FARE_BANDS),
     }
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return _score(valid_trips, zone_lookup, numeric, _CLASSIFIER_CATEGORICAL,
-                  F.when(F.col("tips") > 0, 1.0).otherwise(0.0), model, "tip_probability", _probability())
+    return _score_grouped_logistic(valid_trips, zone_lookup, derived,
+                                   _CLASSIFIER_CATEGORICAL + list(derived),
+                                   F.when(F.col("tips") > 0, 1.0).otherwise(0.0), "tip_probability")
 
 
 def zone_demand_forecast(valid_trips: DataFrame, start: dt.datetime = FORECAST_START,
