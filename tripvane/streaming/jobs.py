@@ -27,8 +27,12 @@ from tripvane.sources.files import read_parquet, stream_source_path, table_path
 from tripvane.sources.schemas import TRIP_SCHEMA
 
 
+# Files per micro-batch, so a backlog of landed files is taken in bounded steps.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def trip_stream(spark: SparkSession, source: str, schema: T.StructType = TRIP_SCHEMA,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Trip records streamed from the Parquet files of ``source`` with a declared schema."""
     folder, name_filter = stream_source_path(source)
     reader = spark.readStream.schema(schema).format("parquet")
