@@ -7,4 +7,6 @@ Every job is a DataFrame plan that Spark distributes; nothing is collected on
 the driver.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]

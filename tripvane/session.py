@@ -59,16 +59,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
     """A stable output folder for ``job`` under the shared work folder.
 
-    The folder depends on the job and the input folder only, so a rerun of
-    the same job on the same input replaces its own earlier output.
+    The folder depends on the job, the input folder and the library version
+    only, so a rerun of the same job on the same input replaces (or, for a
+    stream, resumes) its own earlier output, and a stream never resumes a
+    checkpoint written by another version.
     """
+    from tripvane import __version__
     tag = "default"
     if data_dir:
         tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)
                          if "://" not in data_dir else data_dir).hex[:12]
-    return f"{checkpoint_root(spark)}/tripvane/{job}/{tag}"
+    return f"{checkpoint_root(spark)}/tripvane-{__version__}/{job}/{tag}"
 
 
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared work folder for one run."""
-    return f"{checkpoint_root(spark)}/tripvane/{job}/run-{uuid.uuid4().hex[:12]}"
+    from tripvane import __version__
+    return f"{checkpoint_root(spark)}/tripvane-{__version__}/{job}/run-{uuid.uuid4().hex[:12]}"

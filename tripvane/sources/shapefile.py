@@ -171,7 +171,8 @@ def _attribute_decoder(columns: list[tuple[str, T.DataType]], encoding: str):
 
 
 def _files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("pathGlobFilter", f"*.{extension}")
+    any_case = "".join(f"[{c.lower()}{c.upper()}]" for c in extension)
+    return (spark.read.format("binaryFile").option("pathGlobFilter", f"*.{any_case}")
             .option("recursiveFileLookup", "true").load(folder)
             .select(file_stem().alias("stem"), "content"))
 
