@@ -87,3 +87,14 @@ def test_quarantine_stream(spark, odd, scratch):
                                                  f"{scratch}/q", f"{scratch}/qck")
     assert cleaned.count() == valid_trips(trips).count()
     assert cleaned.count() + quarantined.count() == trips.count()
+
+
+def test_live_counts_survive_a_restart_with_new_files(spark, odd, scratch):
+    trips = read_table(spark, odd, "fhvhv_trips")
+    half = F.pmod(F.xxhash64(*trips.columns), F.lit(2))
+    landing, sink, ck = f"{scratch}/landing", f"{scratch}/h", f"{scratch}/hck"
+    _land(spark, trips.where(half == 0), landing, 2)
+    jobs.zone_hourly_pickups(spark, jobs.trip_stream(spark, landing, max_files_per_trigger=1), sink, ck)
+    _land(spark, trips.where(half == 1), landing, 2, start=2)
+    again = jobs.zone_hourly_pickups(spark, jobs.trip_stream(spark, landing, max_files_per_trigger=1), sink, ck)
+    assert_same_rows(again.collect(), operations.zone_hourly_demand(valid_trips(trips)).collect())
