@@ -98,3 +98,11 @@ def test_live_counts_survive_a_restart_with_new_files(spark, odd, scratch):
     _land(spark, trips.where(half == 1), landing, 2, start=2)
     again = jobs.zone_hourly_pickups(spark, jobs.trip_stream(spark, landing, max_files_per_trigger=1), sink, ck)
     assert_same_rows(again.collect(), operations.zone_hourly_demand(valid_trips(trips)).collect())
+
+
+def test_streams_over_an_empty_folder_return_no_rows(spark, scratch):
+    os.makedirs(f"{scratch}/empty")
+    stream = jobs.trip_stream(spark, f"{scratch}/empty")
+    assert jobs.dedup_trips(spark, stream, f"{scratch}/d", f"{scratch}/dck").count() == 0
+    stream = jobs.trip_stream(spark, f"{scratch}/empty")
+    assert jobs.zone_hourly_pickups(spark, stream, f"{scratch}/h", f"{scratch}/hck").count() == 0

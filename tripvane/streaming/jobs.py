@@ -23,7 +23,7 @@ from tripvane.functions.trips import failing_reasons, is_valid_trip
 from tripvane.operators.enrich import merged_rows
 from tripvane.plans.common import TRIPS, zones
 from tripvane.session import job_folder
-from tripvane.sources.files import read_parquet, stream_source_path, table_path
+from tripvane.sources.files import folder_exists, stream_source_path, table_path
 from tripvane.sources.schemas import TRIP_SCHEMA
 
 
@@ -48,6 +48,13 @@ def _run_to_end(writer) -> None:
     query.awaitTermination()
 
 
+def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The rows a sink holds, read with their schema; empty when no batch has run yet."""
+    if not folder_exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)
+
+
 def append_to_parquet(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Append a stream to a Parquet folder through the exactly-once file sink."""
     _run_to_end(stream.writeStream.format("parquet").outputMode("append")
@@ -57,8 +64,9 @@ def append_to_parquet(stream: DataFrame, sink: str, checkpoint: str) -> None:
 def ingest_trips(spark: SparkSession, stream: DataFrame, zone_lookup: DataFrame,
                  sink: str, checkpoint: str) -> DataFrame:
     """Clean and enrich each landed file as the merged table does, appending to ``sink``."""
-    append_to_parquet(merged_rows(stream, zone_lookup), sink, checkpoint)
-    return read_parquet(spark, sink)
+    rows = merged_rows(stream, zone_lookup)
+    append_to_parquet(rows, sink, checkpoint)
+    return read_sink(spark, sink, rows.schema)
 
 
 def dedup_trips(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
@@ -69,7 +77,7 @@ def dedup_trips(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: s
     executor memory.
     """
     append_to_parquet(stream.dropDuplicates(), sink, checkpoint)
-    return read_parquet(spark, sink)
+    return read_sink(spark, sink, stream.schema)
 
 
 def _batch_partition_writer(sink: str, partition_by: list[str]):
@@ -95,7 +103,7 @@ def quarantine_trips(spark: SparkSession, stream: DataFrame, sink: str, checkpoi
     schema = T.StructType(list(stream.schema.fields) + [
         T.StructField("reasons", T.ArrayType(T.StringType())),
         T.StructField("outcome", T.StringType()), T.StructField("batch_id", T.LongType())])
-    stored = spark.read.schema(schema).parquet(sink)
+    stored = read_sink(spark, sink, schema)
     cleaned = stored.where(F.col("outcome") == "cleaned").select(*cols)
     quarantined = stored.where(F.col("outcome") == "quarantined").select(*cols, "reasons")
     return cleaned, quarantined
@@ -112,7 +120,7 @@ def latest_per_key(spark: SparkSession, sink: str, schema: T.StructType, keys: l
                    values: list[str]) -> DataFrame:
     """The current table of a changelog: for every key, its row from the latest batch."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(full).parquet(sink)
+    log = read_sink(spark, sink, full)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
