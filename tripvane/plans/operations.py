@@ -31,14 +31,16 @@ FARE_PARTS = ["base_passenger_fare", "tolls", "bcf", "sales_tax",
               "congestion_surcharge", "airport_fee", "tips"]
 
 
-def _flag_shares(req: Column, match: Column) -> list[Column]:
+def _request_counts(req: Column, match: Column) -> list[Column]:
+    """Requests and successful requests (both flags set) as aggregate columns."""
     return [
         count_where(req).alias("requests"),
         count_where(req & match).alias("successful"),
     ]
 
 
-def _shares(df: DataFrame, keys: list[str]) -> DataFrame:
+def _with_request_ratios(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Request share of trips and effectiveness (0.0 when nothing was requested)."""
     return df.select(
         *keys, "trips", "requests", "successful",
         safe_ratio(F.col("requests") * 100, F.col("trips")).alias("request_pct"),
@@ -157,16 +159,16 @@ def shared_ride_by_zone(valid_trips: DataFrame) -> DataFrame:
     """Shared-ride requests and matching success per pickup zone."""
     req, match = flag_set("shared_request_flag"), flag_set("shared_match_flag")
     agg = valid_trips.groupBy("PULocationID").agg(
-        F.count(F.lit(1)).alias("trips"), *_flag_shares(req, match))
-    return _shares(agg, ["PULocationID"])
+        F.count(F.lit(1)).alias("trips"), *_request_counts(req, match))
+    return _with_request_ratios(agg, ["PULocationID"])
 
 
 def shared_ride_by_hour(valid_trips: DataFrame) -> DataFrame:
     """Shared-ride requests and matching success per pickup hour of day."""
     req, match = flag_set("shared_request_flag"), flag_set("shared_match_flag")
     agg = valid_trips.groupBy(hour_of_day("pickup_datetime").alias("hour")).agg(
-        F.count(F.lit(1)).alias("trips"), *_flag_shares(req, match))
-    return _shares(agg, ["hour"])
+        F.count(F.lit(1)).alias("trips"), *_request_counts(req, match))
+    return _with_request_ratios(agg, ["hour"])
 
 
 def peak_hour_per_zone(valid_trips: DataFrame) -> DataFrame:
