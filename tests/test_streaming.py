@@ -106,3 +106,19 @@ def test_streams_over_an_empty_folder_return_no_rows(spark, scratch):
     assert jobs.dedup_trips(spark, stream, f"{scratch}/d", f"{scratch}/dck").count() == 0
     stream = jobs.trip_stream(spark, f"{scratch}/empty")
     assert jobs.zone_hourly_pickups(spark, stream, f"{scratch}/h", f"{scratch}/hck").count() == 0
+
+
+def test_continuous_run_picks_up_new_files(spark, odd, scratch):
+    trips = read_table(spark, odd, "fhvhv_trips")
+    half = F.pmod(F.xxhash64(*trips.columns), F.lit(2))
+    landing = f"{scratch}/landing"
+    _land(spark, trips.where(half == 0), landing, 1)
+    job = jobs.dedup_stream(spark, jobs.trip_stream(spark, landing), f"{scratch}/sink", f"{scratch}/ck")
+    query = jobs.run_every(job, "1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, trips.where(half == 1), landing, 1, start=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.read().count() == distinct_rows(trips).count()

@@ -15,9 +15,13 @@ of every key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripvane.functions.trips import failing_reasons, is_valid_trip
 from tripvane.operators.enrich import merged_rows
@@ -43,9 +47,27 @@ def trip_stream(spark: SparkSession, source: str, schema: T.StructType = TRIP_SC
     return reader.load(folder)
 
 
-def _run_to_end(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+@dataclass(frozen=True)
+class StreamJob:
+    """A configured streaming write and a way to read the table its sink holds."""
+
+    writer: DataStreamWriter
+    read: Callable[[], DataFrame]
+
+
+def run_available(job: StreamJob) -> DataFrame:
+    """Process every file landed so far, in bounded micro-batches, then stop.
+
+    Returns the sink's table. Rerunning resumes from the checkpoint and only
+    takes files that arrived since.
+    """
+    job.writer.trigger(availableNow=True).start().awaitTermination()
+    return job.read()
+
+
+def run_every(job: StreamJob, interval: str) -> StreamingQuery:
+    """Keep the stream running, starting a micro-batch every ``interval`` (e.g. "1 minute")."""
+    return job.writer.trigger(processingTime=interval).start()
 
 
 def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
@@ -55,29 +77,30 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(sink)
 
 
-def append_to_parquet(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet folder through the exactly-once file sink."""
-    _run_to_end(stream.writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", checkpoint).option("path", sink))
+def _file_sink(stream: DataFrame, sink: str, checkpoint: str) -> DataStreamWriter:
+    return (stream.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).option("path", sink))
 
 
-def ingest_trips(spark: SparkSession, stream: DataFrame, zone_lookup: DataFrame,
-                 sink: str, checkpoint: str) -> DataFrame:
-    """Clean and enrich each landed file as the merged table does, appending to ``sink``."""
+def ingest_stream(spark: SparkSession, stream: DataFrame, zone_lookup: DataFrame,
+               sink: str, checkpoint: str) -> StreamJob:
+    """Clean and enrich each landed file as the merged table does, appending to ``sink``.
+
+    The built-in file sink commits each micro-batch exactly once.
+    """
     rows = merged_rows(stream, zone_lookup)
-    append_to_parquet(rows, sink, checkpoint)
-    return read_sink(spark, sink, rows.schema)
+    return StreamJob(_file_sink(rows, sink, checkpoint), lambda: read_sink(spark, sink, rows.schema))
 
 
-def dedup_trips(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+def dedup_stream(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> StreamJob:
     """Drop exact repeated records however late they come; the first copy is appended.
 
     The de-duplication state holds one entry per distinct record, spread over
     the shuffle partitions; a state store on disk (RocksDB) keeps it out of
     executor memory.
     """
-    append_to_parquet(stream.dropDuplicates(), sink, checkpoint)
-    return read_sink(spark, sink, stream.schema)
+    return StreamJob(_file_sink(stream.dropDuplicates(), sink, checkpoint),
+                     lambda: read_sink(spark, sink, stream.schema))
 
 
 def _batch_partition_writer(sink: str, partition_by: list[str]):
@@ -88,32 +111,47 @@ def _batch_partition_writer(sink: str, partition_by: list[str]):
     return write
 
 
-def quarantine_trips(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_stream(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str,
+                   outcome: str = "quarantined") -> StreamJob:
     """Split each micro-batch into cleaned rows and quarantined rows with reasons.
 
     Both outcomes are written in one pass per batch, partitioned by outcome
-    and batch id. Returns (cleaned, quarantined) read back from the sink.
+    and batch id; a replayed batch replaces its own partitions. The job reads
+    back the rows of ``outcome`` ("cleaned" or "quarantined", with reasons).
     """
     ok = F.size("reasons") == 0
     tagged = (stream.withColumn("reasons", failing_reasons())
               .withColumn("outcome", F.when(ok, F.lit("cleaned")).otherwise(F.lit("quarantined"))))
-    _run_to_end(tagged.writeStream.foreachBatch(_batch_partition_writer(sink, ["outcome"]))
-                .option("checkpointLocation", checkpoint))
+    writer = (tagged.writeStream.foreachBatch(_batch_partition_writer(sink, ["outcome"]))
+              .option("checkpointLocation", checkpoint))
     cols = stream.columns
     schema = T.StructType(list(stream.schema.fields) + [
         T.StructField("reasons", T.ArrayType(T.StringType())),
         T.StructField("outcome", T.StringType()), T.StructField("batch_id", T.LongType())])
-    stored = read_sink(spark, sink, schema)
-    cleaned = stored.where(F.col("outcome") == "cleaned").select(*cols)
-    quarantined = stored.where(F.col("outcome") == "quarantined").select(*cols, "reasons")
+
+    def read() -> DataFrame:
+        stored = read_sink(spark, sink, schema).where(F.col("outcome") == outcome)
+        return stored.select(*cols) if outcome == "cleaned" else stored.select(*cols, "reasons")
+    return StreamJob(writer, read)
+
+
+def quarantine_trips(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """Run the validation stream over the landed files; return (cleaned, quarantined)."""
+    quarantined = run_available(quarantine_stream(spark, stream, sink, checkpoint))
+    cleaned = quarantine_stream(spark, stream, sink, checkpoint, outcome="cleaned").read()
     return cleaned, quarantined
 
 
-def run_changelog(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
-    """Write the rows each micro-batch changed, keyed by batch id (update mode)."""
-    _run_to_end(aggregated.writeStream.outputMode("update")
-                .foreachBatch(_batch_partition_writer(sink, []))
-                .option("checkpointLocation", checkpoint))
+def changelog_stream(spark: SparkSession, aggregated: DataFrame, sink: str, checkpoint: str,
+                  keys: list[str], values: list[str]) -> StreamJob:
+    """Write the rows each micro-batch changed, keyed by batch id (update mode).
+
+    The table read back is the latest row of every key.
+    """
+    writer = (aggregated.writeStream.outputMode("update")
+              .foreachBatch(_batch_partition_writer(sink, []))
+              .option("checkpointLocation", checkpoint))
+    return StreamJob(writer, lambda: latest_per_key(spark, sink, aggregated.schema, keys, values))
 
 
 def latest_per_key(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str],
@@ -129,25 +167,24 @@ def _valid(stream: DataFrame) -> DataFrame:
     return stream.where(is_valid_trip())
 
 
-def zone_hourly_pickups(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+def zone_hourly_pickups_stream(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> StreamJob:
     """Live valid pickups per zone and one-hour event-time window."""
     agg = (_valid(stream).groupBy("PULocationID", F.window("pickup_datetime", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("trips"))
            .select("PULocationID", F.col("w.start").alias("pickup_hour"), "trips"))
-    run_changelog(agg, sink, checkpoint)
-    return latest_per_key(spark, sink, agg.schema, ["PULocationID", "pickup_hour"], ["trips"])
+    return changelog_stream(spark, agg, sink, checkpoint, ["PULocationID", "pickup_hour"], ["trips"])
 
 
-def company_daily_revenue(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+def company_daily_revenue_stream(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> StreamJob:
     """Live valid trips and base fares per company and one-day event-time window."""
     agg = (_valid(stream).groupBy("hvfhs_license_num", F.window("pickup_datetime", "1 day").alias("w"))
            .agg(F.count(F.lit(1)).alias("trips"), F.sum("base_passenger_fare").alias("total_fare"))
            .select("hvfhs_license_num", F.to_date(F.col("w.start")).alias("pickup_date"), "trips", "total_fare"))
-    run_changelog(agg, sink, checkpoint)
-    return latest_per_key(spark, sink, agg.schema, ["hvfhs_license_num", "pickup_date"], ["trips", "total_fare"])
+    return changelog_stream(spark, agg, sink, checkpoint, ["hvfhs_license_num", "pickup_date"],
+                         ["trips", "total_fare"])
 
 
-def location_activity(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+def location_activity_stream(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> StreamJob:
     """Live valid pickups and drop-offs per location; NULL ids on each side stay apart."""
     sides = _valid(stream).select(F.explode(F.array(
         F.struct(F.col("PULocationID").alias("k"), F.lit(0).alias("side")),
@@ -157,9 +194,34 @@ def location_activity(spark: SparkSession, stream: DataFrame, sink: str, checkpo
                         F.when(F.col("k").isNull(), F.col("side")).alias("null_side")).agg(
         F.sum(F.when(F.col("side") == 0, F.lit(1))).cast("long").alias("PUcount"),
         F.sum(F.when(F.col("side") == 1, F.lit(1))).cast("long").alias("DOcount"))
-    run_changelog(agg, sink, checkpoint)
-    current = latest_per_key(spark, sink, agg.schema, ["LocationID", "null_side"], ["PUcount", "DOcount"])
-    return current.drop("null_side")
+    job = changelog_stream(spark, agg, sink, checkpoint, ["LocationID", "null_side"], ["PUcount", "DOcount"])
+    return StreamJob(job.writer, lambda: job.read().drop("null_side"))
+
+
+def ingest_trips(spark: SparkSession, stream: DataFrame, zone_lookup: DataFrame,
+                 sink: str, checkpoint: str) -> DataFrame:
+    """Ingest the landed files into the merged table; return the table."""
+    return run_available(ingest_stream(spark, stream, zone_lookup, sink, checkpoint))
+
+
+def dedup_trips(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """De-duplicate the landed files into the store; return the store."""
+    return run_available(dedup_stream(spark, stream, sink, checkpoint))
+
+
+def zone_hourly_pickups(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Update live zone-hour pickups with the landed files; return the current counts."""
+    return run_available(zone_hourly_pickups_stream(spark, stream, sink, checkpoint))
+
+
+def company_daily_revenue(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Update live company-day trips and fares with the landed files; return the current table."""
+    return run_available(company_daily_revenue_stream(spark, stream, sink, checkpoint))
+
+
+def location_activity(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Update live location activity with the landed files; return the current table."""
+    return run_available(location_activity_stream(spark, stream, sink, checkpoint))
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
