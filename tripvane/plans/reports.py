@@ -230,7 +230,7 @@ SELECT LocationID, PUcount, DOcount,
 FROM la ORDER BY rank"""
 
 
-# The notebook's building blocks, each usable on its own.
+# Building blocks of the reports above, each usable on its own.
 
 def fare_inputs(rows: DataFrame) -> DataFrame:
     """Miles and base fare of rows where both are above zero (input of the fare chart)."""
