@@ -68,6 +68,7 @@ def job_folder(spark: SparkSession, job: str, data_dir: str | None = None) -> st
     """
     tag = "default"
     if data_dir:
+        data_dir = str(data_dir)
         tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)
                          if "://" not in data_dir else data_dir).hex[:12]
     return f"{checkpoint_root(spark)}/tripvane-{__version__}/{job}/{tag}"

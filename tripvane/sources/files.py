@@ -30,7 +30,7 @@ CSV_ROUND_TRIP = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
