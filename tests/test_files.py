@@ -64,15 +64,16 @@ def test_etl_run_equals_merged_rows_and_cleans_up(spark, odd, scratch):
     expected = merged_rows(read_table(spark, odd, "fhvhv_trips"), read_table(spark, odd, "taxi_zones"))
     assert out.columns == expected.columns
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
-    assert not os.path.exists(f"{scratch}/work")
+    assert os.listdir(f"{scratch}/work") == []
 
 
 def test_etl_run_stops_at_a_failing_stage(spark, sf0001, scratch):
     with pytest.raises(Exception):
         etl.run_trip_etl(spark, table_path(sf0001, "fhvhv_trips"), f"{scratch}/no_such_zones.parquet",
                          f"{scratch}/final", f"{scratch}/work")
-    assert os.path.exists(f"{scratch}/work/converted")
-    assert not os.path.exists(f"{scratch}/work/cleaned")
+    runs = os.listdir(f"{scratch}/work")
+    assert len(runs) == 1 and os.path.exists(f"{scratch}/work/{runs[0]}/converted")
+    assert not os.path.exists(f"{scratch}/work/{runs[0]}/cleaned")
     assert not os.path.exists(f"{scratch}/final")
     out = etl.run_trip_etl(spark, table_path(sf0001, "fhvhv_trips"), table_path(sf0001, "taxi_zones"),
                            f"{scratch}/final", f"{scratch}/work2")

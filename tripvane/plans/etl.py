@@ -8,6 +8,8 @@ table. Errors propagate: a failing stage stops the run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from tripvane.functions.trips import duration_minutes, failing_reasons
 from tripvane.operators.cleaning import clean_trips, clean_zones, valid_trips
 from tripvane.operators.enrich import enrich_legacy_trips, enrich_trips, lookup_zone, merged_rows
 from tripvane.plans.common import MERGED_ROWS_SQL, TRIPS, ZONES, legacy_trips, trips, zones
-from tripvane.session import fresh_folder, job_folder
+from tripvane.session import job_folder
 from tripvane.sources.files import (
     read_csv, read_parquet, remove_folder, table_path, write_csv, write_parquet,
 )
@@ -28,8 +30,6 @@ from tripvane.sources.schemas import (
 CSV_FILES = 16
 
 
-
-
 def convert_trips_to_csv(spark: SparkSession, trips_df: DataFrame, target: str,
                          num_files: int | None = CSV_FILES) -> DataFrame:
     """Write every trip row to a CSV folder with a header; return it read back typed.
@@ -68,12 +68,14 @@ def run_trip_etl(spark: SparkSession, trips_path: str, zones_path: str, output:
                  work: str) -> DataFrame:
     """Convert, clean zones, clean trips and merge, in order; return the merged table.
 
-    Intermediate CSV folders go under ``work`` (a fresh folder per run on
-    shared storage) and are removed after the merge succeeds. A failing stage
+    Intermediate CSV folders go into a new run folder that this call creates
+    under ``work`` (shared storage), and that run folder is removed after the
+    merge succeeds; nothing else under ``work`` is touched. A failing stage
     raises and later stages do not run; the final table is replaced as a
     whole, so a rerun never leaves doubled or stale rows.
     """
-    converted, zones_csv, cleaned = f"{work}/converted", f"{work}/zones", f"{work}/cleaned"
+    run = f"{work.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    converted, zones_csv, cleaned = f"{run}/converted", f"{run}/zones", f"{run}/cleaned"
     raw = read_parquet(spark, trips_path)
     trip_schema = raw.schema
     convert_trips_to_csv(spark, raw, converted)
@@ -84,9 +86,7 @@ def run_trip_etl(spark: SparkSession, trips_path: str, zones_path: str, output:
         read_csv(spark, cleaned, schema=with_duration_schema(trip_schema)),
         read_csv(spark, zones_csv, schema=CLEAN_ZONE_SCHEMA),
         output)
-    for folder in (converted, zones_csv, cleaned):
-        remove_folder(spark, folder)
-    remove_folder(spark, work)
+    remove_folder(spark, run)
     return read_parquet(spark, output)
 
 
@@ -161,7 +161,7 @@ def merged_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_etl_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job from raw files to the merged table."""
     return run_trip_etl(spark, table_path(data_dir, TRIPS), table_path(data_dir, ZONES),
-                        job_folder(spark, "trip_etl_run", data_dir), fresh_folder(spark, "trip_etl_work"))
+                        job_folder(spark, "trip_etl_run", data_dir), job_folder(spark, "trip_etl_work"))
 
 
 def legacy_trip_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
