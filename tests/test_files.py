@@ -119,3 +119,21 @@ def test_validation_checks_required_columns(spark, sf0001, scratch, change):
     else:
         with pytest.raises(SchemaMismatch):
             etl.validate_and_split(spark, bad, f"{scratch}/bad")
+
+
+def test_zone_csv_is_sixteen_files(spark, odd, scratch):
+    etl.clean_zones_to_csv(spark, read_table(spark, odd, "taxi_zones"), f"{scratch}/z")
+    assert len(_csv_files(f"{scratch}/z")) == 16
+
+
+def test_monthly_table_has_one_partition_per_month_present(spark, odd, scratch):
+    trips, zones = read_table(spark, odd, "fhvhv_trips"), read_table(spark, odd, "taxi_zones")
+    etl.load_months(spark, trips, zones, f"{scratch}/m")
+    valid = trips.where("trip_time > 0 AND base_passenger_fare > 0 AND trip_miles > 0")
+    months = {(r[0], r[1]) for r in valid.select(F.year("pickup_datetime"), F.month("pickup_datetime"))
+              .distinct().collect()}
+    dirs = {(int(y.split("=")[1]), int(m.split("=")[1]))
+            for y in os.listdir(f"{scratch}/m") if y.startswith("pickup_year=")
+            for m in os.listdir(f"{scratch}/m/{y}") if m.startswith("pickup_month=")}
+    assert dirs == months
+    assert min(months) < (2023, 1)
