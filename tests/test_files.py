@@ -137,3 +137,11 @@ def test_monthly_table_has_one_partition_per_month_present(spark, odd, scratch):
             for m in os.listdir(f"{scratch}/m/{y}") if m.startswith("pickup_month=")}
     assert dirs == months
     assert min(months) < (2023, 1)
+
+
+def test_line_breaks_in_text_need_multi_line(spark, scratch):
+    # Made-up text with a line break and a quote inside.
+    df = spark.createDataFrame([("a\nb", 1), ('say "hi"', 2)], "t string, n int")
+    write_csv(df, f"{scratch}/ml", num_files=1)
+    back = read_csv(spark, f"{scratch}/ml", schema=df.schema, multi_line=True)
+    assert sorted(back.collect()) == sorted(df.collect())

@@ -71,13 +71,18 @@ def write_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer_schema: bool = False) -> DataFrame:
+             infer_schema: bool = False, multi_line: bool = False) -> DataFrame:
     """CSV scan of a file, folder or glob with a header line.
 
     Pass ``schema`` to bind columns to declared types without an inference
-    pass; ``infer_schema`` is only for exploring unknown files.
+    pass; ``infer_schema`` is only for exploring unknown files. Text values
+    that contain line breaks are written quoted and need ``multi_line`` to be
+    read back whole; it makes each file one task, so it is off by default and
+    files stay splittable.
     """
     reader = spark.read.options(**CSV_ROUND_TRIP)
+    if multi_line:
+        reader = reader.option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_schema:
