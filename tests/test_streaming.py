@@ -122,3 +122,17 @@ def test_continuous_run_picks_up_new_files(spark, odd, scratch):
     finally:
         query.stop()
     assert job.read().count() == distinct_rows(trips).count()
+
+
+def test_compacted_changelog_reads_the_same(spark, odd, scratch):
+    trips = read_table(spark, odd, "fhvhv_trips")
+    half = F.pmod(F.xxhash64(*trips.columns), F.lit(2))
+    landing, sink, ck = f"{scratch}/landing", f"{scratch}/h", f"{scratch}/hck"
+    _land(spark, trips.where(half == 0), landing, 2)
+    job = jobs.zone_hourly_pickups_stream(spark, jobs.trip_stream(spark, landing, max_files_per_trigger=1), sink, ck)
+    jobs.run_available(job)
+    job.compact()
+    _land(spark, trips.where(half == 1), landing, 2, start=2)
+    job = jobs.zone_hourly_pickups_stream(spark, jobs.trip_stream(spark, landing, max_files_per_trigger=1), sink, ck)
+    out = jobs.run_available(job)
+    assert_same_rows(out.collect(), operations.zone_hourly_demand(valid_trips(trips)).collect())

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripvane.functions.trips import failing_reasons, is_valid_trip
 from tripvane.operators.enrich import merged_rows
+from tripvane.operators.lineage import materialize
 from tripvane.plans.common import TRIPS, zones
 from tripvane.session import job_folder
 from tripvane.sources.files import folder_exists, stream_source_path, table_path
@@ -49,10 +50,12 @@ def trip_stream(spark: SparkSession, source: str, schema: T.StructType = TRIP_SC
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A configured streaming write and a way to read the table its sink holds."""
+    """A configured streaming write, a way to read the table its sink holds, and,
+    for changelog sinks, a way to fold the changelog into its base table."""
 
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    compact: Callable[[], None] | None = None
 
 
 def run_available(job: StreamJob) -> DataFrame:
@@ -151,16 +154,55 @@ def changelog_stream(spark: SparkSession, aggregated: DataFrame, sink: str, chec
     writer = (aggregated.writeStream.outputMode("update")
               .foreachBatch(_batch_partition_writer(sink, []))
               .option("checkpointLocation", checkpoint))
-    return StreamJob(writer, lambda: latest_per_key(spark, sink, aggregated.schema, keys, values))
+    return StreamJob(writer, lambda: latest_per_key(spark, sink, aggregated.schema, keys, values),
+                     lambda: compact_changelog(spark, sink, aggregated.schema, keys, values))
+
+
+def _base_path(sink: str) -> str:
+    return f"{sink.rstrip('/')}-base"
+
+
+def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in [*values, "batch_id"]])
+
+
+def _changes_since_base(spark: SparkSession, sink: str, full: T.StructType) -> DataFrame:
+    """The compacted base (if any) and the changelog batches written after it."""
+    log = read_sink(spark, sink, full)
+    base_path = _base_path(sink)
+    if not folder_exists(spark, base_path):
+        return log
+    base = spark.read.schema(full).parquet(base_path)
+    covered = base.agg(F.max("batch_id")).first()[0]
+    if covered is None:
+        return log
+    return base.unionByName(log.where(F.col("batch_id") > F.lit(covered)))
 
 
 def latest_per_key(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str],
                    values: list[str]) -> DataFrame:
-    """The current table of a changelog: for every key, its row from the latest batch."""
+    """The current table of a changelog: for every key, its row from the latest batch.
+
+    Reads the compacted base and only the changelog batches after it; older
+    batch partitions are pruned by their batch id.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    log = read_sink(spark, sink, full)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    return _latest(_changes_since_base(spark, sink, full), keys, values).drop("batch_id")
+
+
+def compact_changelog(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str],
+                      values: list[str]) -> None:
+    """Fold the changelog into its base table: the latest row of every key so far.
+
+    The base lives beside the sink and only this function writes it; each
+    row keeps the batch id it came from, so readers take changelog batches
+    after the newest one. Safe while the stream runs: the stream only adds
+    batch partitions to the changelog, which this leaves in place.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    current = materialize(_latest(_changes_since_base(spark, sink, full), keys, values))
+    current.select(*[f.name for f in full.fields]).write.mode("overwrite").parquet(_base_path(sink))
 
 
 def _valid(stream: DataFrame) -> DataFrame:
@@ -195,7 +237,7 @@ def location_activity_stream(spark: SparkSession, stream: DataFrame, sink: str,
         F.sum(F.when(F.col("side") == 0, F.lit(1))).cast("long").alias("PUcount"),
         F.sum(F.when(F.col("side") == 1, F.lit(1))).cast("long").alias("DOcount"))
     job = changelog_stream(spark, agg, sink, checkpoint, ["LocationID", "null_side"], ["PUcount", "DOcount"])
-    return StreamJob(job.writer, lambda: job.read().drop("null_side"))
+    return StreamJob(job.writer, lambda: job.read().drop("null_side"), job.compact)
 
 
 def ingest_trips(spark: SparkSession, stream: DataFrame, zone_lookup: DataFrame,
