@@ -54,3 +54,13 @@ def test_hour_start_keeps_ntz_type(spark):
     df = spark.createDataFrame([(dt.datetime(2023, 1, 1, 5, 59, 59),)], "t timestamp_ntz")
     assert dict(df.select(hour_start("t").alias("h")).dtypes)["h"] == "timestamp_ntz"
     assert df.select(F.hour(hour_start("t"))).first()[0] == 5
+
+
+def test_duration_in_a_zone_is_elapsed_time(spark):
+    df = spark.createDataFrame([(dt.datetime(2023, 3, 12, 1, 50), dt.datetime(2023, 3, 12, 3, 10)),
+                                (dt.datetime(2023, 11, 5, 1, 10), dt.datetime(2023, 11, 5, 1, 50))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    got = [r[0] for r in df.select(duration_minutes("a", "b", tz="America/New_York")).collect()]
+    wall = [r[0] for r in df.select(duration_minutes("a", "b")).collect()]
+    assert wall == [80.0, 40.0]
+    assert got[0] == 20.0

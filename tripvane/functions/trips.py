@@ -57,13 +57,20 @@ def clock_seconds_between(start: str | Column, end: str | Column) -> Column:
 
 
 def duration_minutes(start: str | Column = "pickup_datetime",
-                     end: str | Column = "dropoff_datetime") -> Column:
+                     end: str | Column = "dropoff_datetime", tz: str | None = None) -> Column:
     """Minutes between two wall-clock timestamps, rounded half up to 2 decimals.
 
     Each end is cut to whole seconds first; the result may be zero, negative,
-    or NULL when either end is NULL.
+    or NULL when either end is NULL. By default the plain wall-clock
+    difference is taken. With ``tz`` (e.g. ``"America/New_York"``) both ends
+    are read as local times of that zone and the elapsed time is returned, so
+    a trip across a daylight-saving change gets its true length.
     """
-    return F.round(clock_seconds_between(start, end) / F.lit(60.0), 2)
+    s, e = _c(start), _c(end)
+    if tz:
+        s = F.convert_timezone(F.lit(tz), F.lit("UTC"), s)
+        e = F.convert_timezone(F.lit(tz), F.lit("UTC"), e)
+    return F.round(clock_seconds_between(s, e) / F.lit(60.0), 2)
 
 
 def exact_seconds_between(start: str | Column, end: str | Column) -> Column:
