@@ -166,3 +166,23 @@ def test_edge_labels_have_two_decimals(spark):
     from tripvane.functions.trips import edge_label
     df = spark.createDataFrame([(2.5,), (10.0,), (438.75347,)], "x double")
     assert [r[0] for r in df.select(edge_label("x")).collect()] == ["2.50", "10.00", "438.75"]
+
+
+def test_nan_miles_fall_through_to_long(spark):
+    df = spark.createDataFrame([(float("nan"),), (30.0,), (30.000001,)], "trip_miles double")
+    got = {r.trip_type: r["count"] for r in reports.trip_class_counts(df).collect()}
+    assert got == {"Short Trip (<= 30 miles)": 1, "Long Trip (> 30 miles)": 2}
+
+
+def test_null_timestamps_keep_their_own_hour_rows(spark):
+    df = spark.createDataFrame([(T(2024, 1, 1, 0, 5), None), (None, T(2024, 1, 1, 0, 9))],
+                               "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    got = sorted((r.hour is None, r.hour, r.PUcount, r.DOcount) for r in reports.hourly_activity(df).collect())
+    assert got == [(False, 0, 1, 1), (True, None, 0, 1), (True, None, 1, 0)]
+
+
+def test_equal_heat_bounds_scale_to_zero(spark, edge_zones):
+    activity = spark.createDataFrame([(1, 4, None), (2, 4, 1), (None, None, 3)],
+                                     "LocationID int, PUcount long, DOcount long")
+    got = sorted((r.LocationID, r["count"], r.heat) for r in maps.zone_heat(edge_zones, activity, "PUcount").collect())
+    assert got == [(1, 4, 0.0), (2, 4, 0.0), (3, None, 0.0), (3, None, 0.0), (4, None, 0.0)]
