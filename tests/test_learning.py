@@ -81,4 +81,16 @@ def test_clusters_cover_every_pickup_zone(spark, sf001):
     out = learning.zone_demand_clusters(trips).toPandas()
     zones_seen = trips.where(F.col("PULocationID").isNotNull()).select("PULocationID").distinct().count()
     assert len(out) == zones_seen and out.PULocationID.is_unique
-    assert out.cluster.between(0, 5).all()
+    assert out.cluster.between(0, 7).all() and out.cluster.nunique() >= 3
+
+
+def test_clusters_explain_profile_variance(spark, sf001):
+    trips = valid(spark, sf001)
+    out = learning.zone_demand_clusters(trips).toPandas().set_index("PULocationID")
+    rows = trips.where(F.col("PULocationID").isNotNull()).select(
+        "PULocationID", F.hour("pickup_datetime").alias("h")).toPandas()
+    shares = pd.crosstab(rows.PULocationID, rows.h, normalize="index").reindex(columns=range(24), fill_value=0)
+    shares = shares.loc[out.index]
+    total = ((shares - shares.mean()) ** 2).to_numpy().sum()
+    within = sum(((g - g.mean()) ** 2).to_numpy().sum() for _, g in shares.groupby(out.cluster))
+    assert within < total

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -209,11 +210,15 @@ def zone_demand_forecast(valid_trips: DataFrame, start: dt.datetime = FORECAST_S
             .select("PULocationID", "pickup_hour", F.coalesce("v", F.lit(0.0)).alias("predicted")))
 
 
-def zone_demand_clusters(valid_trips: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+def zone_demand_clusters(valid_trips: DataFrame, k: int | None = None, seed: int = 7,
+                         k_range: tuple[int, int] = (3, 8)) -> DataFrame:
     """Cluster pickup zones by the shape of their 24-hour pickup profile (k-means).
 
     A zone's profile is its share of pickups in each hour of the day, so
     zones group by when they are busy rather than by how busy they are.
+    Without ``k`` the number of clusters in ``k_range`` with the best
+    silhouette is used. The profiles are one row per zone, so every fit runs
+    on a table bounded by the number of zones.
     """
     per_hour = (valid_trips.where(F.col("PULocationID").isNotNull())
                 .withColumn("hour", hour_of_day("pickup_datetime"))
@@ -222,7 +227,15 @@ def zone_demand_clusters(valid_trips: DataFrame, k: int = 6, seed: int = 7) -> D
     total = sum((F.col(c) for c in hour_cols[1:]), F.col(hour_cols[0]))
     shares = per_hour.select("PULocationID", total.alias("trips"),
                              *[(F.col(c) / total).alias(f"h{c}") for c in hour_cols])
-    vec = VectorAssembler(inputCols=[f"h{c}" for c in hour_cols], outputCol="features").transform(shares)
+    vec = materialize(VectorAssembler(inputCols=[f"h{c}" for c in hour_cols], outputCol="features")
+                      .transform(shares))
+    if k is None:
+        evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
+        scores = {}
+        for candidate in range(k_range[0], k_range[1] + 1):
+            model = KMeans(k=candidate, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+            scores[candidate] = evaluator.evaluate(model.transform(vec))
+        k = max(scores, key=scores.get)
     fitted = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     return fitted.transform(vec).select("PULocationID", F.col("cluster").cast("int"), F.col("trips").cast("long"))
 
