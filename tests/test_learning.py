@@ -81,7 +81,7 @@ def test_clusters_cover_every_pickup_zone(spark, sf001):
     out = learning.zone_demand_clusters(trips).toPandas()
     zones_seen = trips.where(F.col("PULocationID").isNotNull()).select("PULocationID").distinct().count()
     assert len(out) == zones_seen and out.PULocationID.is_unique
-    assert out.cluster.between(0, 7).all() and out.cluster.nunique() >= 3
+    assert out.cluster.between(0, 5).all() and out.cluster.nunique() >= 3
 
 
 def test_clusters_explain_profile_variance(spark, sf001):

@@ -211,7 +211,7 @@ def zone_demand_forecast(valid_trips: DataFrame, start: dt.datetime = FORECAST_S
 
 
 def zone_demand_clusters(valid_trips: DataFrame, k: int | None = None, seed: int = 7,
-                         k_range: tuple[int, int] = (3, 8)) -> DataFrame:
+                         k_range: tuple[int, int] = (3, 6)) -> DataFrame:
     """Cluster pickup zones by the shape of their 24-hour pickup profile (k-means).
 
     A zone's profile is its share of pickups in each hour of the day, so
