@@ -39,3 +39,14 @@ def test_merged_rows_broadcast_zones_without_shuffling_trips(spark, sf0001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("BroadcastHashJoin LeftOuter") == 2
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_no_job_plans_a_cross_join_or_python_rows(spark, sf0001):
+    from tripvane.__main__ import find_jobs
+    skip_modules = ("tripvane.plans.learning", "tripvane.streaming.jobs")
+    jobs = {name: job for name, job in find_jobs().items() if job.__module__ not in skip_modules}
+    assert len(jobs) > 60
+    for name, job in sorted(jobs.items()):
+        plan = _plan(job(spark, sf0001))
+        for node in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+            assert node not in plan, f"{name} plans {node}"
