@@ -10,6 +10,8 @@ the checkpoint folder rather than scanning the trips twice.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +37,18 @@ def fare_by_distance(rows: DataFrame, width: int = BIN_WIDTH_MILES) -> DataFrame
 
 
 def distance_bin_axis(rows: DataFrame, width: int = BIN_WIDTH_MILES) -> DataFrame:
-    """Bin starts 0, w, 2w, ... below ``floor(max finite miles) + w``."""
-    top = rows.agg(F.max(F.when(finite("trip_miles"), F.col("trip_miles"))).alias("m"))
-    return (top.where(F.col("m").isNotNull())
-            .select(F.explode(F.sequence(
-                F.lit(0), F.greatest(F.floor("m").cast("int") + F.lit(width - 1), F.lit(0)),
-                F.lit(width))).alias("bin_start")))
+    """Bin starts 0, w, 2w, ... below ``floor(max finite miles) + w``.
+
+    The largest finite distance comes back as one number; the bin starts are
+    then a distributed range, so even an absurd maximum never builds one
+    huge array inside a single row.
+    """
+    spark = rows.sparkSession
+    m = rows.agg(F.max(F.when(finite("trip_miles"), F.col("trip_miles")))).first()[0]
+    if m is None:
+        return spark.createDataFrame([], "bin_start int")
+    bins = max(math.floor(m) + width - 1, 0) // width + 1
+    return spark.range(bins).select((F.col("id") * width).cast("int").alias("bin_start"))
 
 
 def trip_class_counts(rows: DataFrame) -> DataFrame:
