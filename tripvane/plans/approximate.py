@@ -72,16 +72,26 @@ def heavy_routes(valid_trips: DataFrame, share: float = HEAVY_ROUTE_SHARE) -> Da
 
 
 def approx_fare_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact trip count and approximate p50, p90, p99 base fare per pickup borough;
+    reads the tables of ``data_dir``.
+    """
     return approx_fare_quantiles(valid(spark, data_dir), zones(spark, data_dir))
 
 
 def approx_distinct_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct (pickup, drop-off) routes per pickup date; reads the tables of ``data_dir``."""
     return approx_distinct_routes(valid(spark, data_dir))
 
 
 def approx_wait_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact trip count and approximate p50, p90 request-to-pickup wait per company;
+    reads the tables of ``data_dir``.
+    """
     return approx_wait_percentiles(valid(spark, data_dir))
 
 
 def heavy_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes carrying at least ``share`` of all valid trips, with their trip counts;
+    reads the tables of ``data_dir``.
+    """
     return heavy_routes(valid(spark, data_dir))

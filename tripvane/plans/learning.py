@@ -241,24 +241,40 @@ def zone_demand_clusters(valid_trips: DataFrame, k: int | None = None, seed: int
 
 
 def fare_estimate_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted base fare of each March trip from distance, time, zones, hour and company;
+    reads the tables of ``data_dir``.
+    """
     return fare_estimate_model(valid(spark, data_dir), zones(spark, data_dir))
 
 
 def trip_time_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted trip time in seconds of each March trip from distance, zones, pickup time and company;
+    reads the tables of ``data_dir``.
+    """
     return trip_time_model(valid(spark, data_dir), zones(spark, data_dir))
 
 
 def shared_match_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each March shared-ride request is matched, from time, zones and company;
+    reads the tables of ``data_dir``.
+    """
     return shared_match_model(valid(spark, data_dir), zones(spark, data_dir))
 
 
 def tip_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that the rider of each March trip tips, from company, zones, time, distance and fare;
+    reads the tables of ``data_dir``.
+    """
     return tip_model(valid(spark, data_dir), zones(spark, data_dir))
 
 
 def zone_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups per zone for the last week of March, from the same hour in earlier weeks."""
     return zone_demand_forecast(valid(spark, data_dir))
 
 
 def zone_demand_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster pickup zones by the shape of their 24-hour pickup profile (k-means);
+    reads the tables of ``data_dir``.
+    """
     return zone_demand_clusters(valid(spark, data_dir))

@@ -155,46 +155,69 @@ def parse_zone_geometry(zone_lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def zone_centres_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounding-box centre of each shape row (repeated ids kept); reads the tables of ``data_dir``."""
     return zone_centres(shapes(spark, data_dir))
 
 
 def zone_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone attributes with centres joined on id (repeated ids multiply, as a join does);
+    reads the tables of ``data_dir``.
+    """
     return zone_catalogue(shapes(spark, data_dir))
 
 
 def zone_extent_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounding box of all shapes padded by ``margin`` in the coordinates' units;
+    reads the tables of ``data_dir``.
+    """
     return zone_extent(shapes(spark, data_dir))
 
 
 def pickup_heat_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shape row: its pickup count scaled between the smallest and largest location counts."""
     return zone_heat(shapes(spark, data_dir), location_activity(merged(spark, data_dir)), "PUcount")
 
 
 def dropoff_heat_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shape row: its drop-off count scaled between the smallest and largest location counts."""
     return zone_heat(shapes(spark, data_dir), location_activity(merged(spark, data_dir)), "DOcount")
 
 
 def heat_breaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evenly spaced legend breaks from the smallest to the largest present count;
+    reads the tables of ``data_dir``.
+    """
     return heat_breaks(location_activity(merged(spark, data_dir)), "PUcount")
 
 
 def zone_rings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ring of each shape, in ring order; reads the tables of ``data_dir``."""
     return zone_rings(shapes(spark, data_dir))
 
 
 def zone_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels at shape centres: the bare id, or ``[id] zone`` for the chosen ids only;
+    reads the tables of ``data_dir``.
+    """
     return zone_labels(shapes(spark, data_dir))
 
 
 def zone_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per (pickup, drop-off) pair with the combined-box centres of both ends;
+    reads the tables of ``data_dir``.
+    """
     return zone_flows(merged(spark, data_dir), shapes(spark, data_dir))
 
 
 def zone_area_sqft_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area (holes subtracted) and perimeter of each shape row, in the source's feet;
+    reads the tables of ``data_dir``.
+    """
     return zone_area_sqft(shapes(spark, data_dir))
 
 
 def zone_pickup_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid pickups per square mile of each zone id that has shapes; reads the tables of ``data_dir``."""
     return zone_pickup_density(valid(spark, data_dir), shapes(spark, data_dir))
 
 

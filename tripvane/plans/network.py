@@ -67,12 +67,21 @@ def zone_hops_from_hub(valid_trips: DataFrame, min_trips: int = EDGE_MIN_TRIPS)
 
 
 def zone_flow_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of zones in the trip-flow graph (self-loops count);
+    reads the tables of ``data_dir``.
+    """
     return zone_flow_pagerank(valid(spark, data_dir))
 
 
 def zone_flow_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of zones linked when trips both ways between them reach ``min_trips``;
+    reads the tables of ``data_dir``.
+    """
     return zone_flow_components(valid(spark, data_dir))
 
 
 def zone_hops_from_hub_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest heavy directed hops from the busiest pickup zone to every zone;
+    reads the tables of ``data_dir``.
+    """
     return zone_hops_from_hub(valid(spark, data_dir))

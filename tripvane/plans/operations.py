@@ -302,94 +302,145 @@ def legacy_shared_share(legacy: DataFrame) -> DataFrame:
 
 
 def borough_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, total fare and mean miles between pickup and drop-off boroughs;
+    reads the tables of ``data_dir``.
+    """
     return borough_flows(valid(spark, data_dir), zones(spark, data_dir))
 
 
 def zone_hourly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup zone and wall-clock hour; hours without trips give no row;
+    reads the tables of ``data_dir``.
+    """
     return zone_hourly_demand(valid(spark, data_dir))
 
 
 def weekday_hour_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average pickups per ISO weekday and hour over the days of the period;
+    reads the tables of ``data_dir``.
+    """
     return weekday_hour_profile(valid(spark, data_dir))
 
 
 def company_monthly_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips, miles, fares, tips and driver pay per licensed company;
+    reads the tables of ``data_dir``.
+    """
     return company_monthly_summary(valid(spark, data_dir))
 
 
 def driver_pay_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of everything riders paid (NULL parts as 0) that went to drivers;
+    reads the tables of ``data_dir``.
+    """
     return driver_pay_share(valid(spark, data_dir))
 
 
 def fare_components_by_borough_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and the sum of each fare component per pickup borough; reads the tables of ``data_dir``."""
     return fare_components_by_borough(valid(spark, data_dir), zones(spark, data_dir))
 
 
 def tip_rate_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often riders tip and the mean tip percentage of tipped trips, per pickup zone;
+    reads the tables of ``data_dir``.
+    """
     return tip_rate_by_zone(valid(spark, data_dir))
 
 
 def airport_daily_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date: trips that paid an airport fee and the fees collected;
+    reads the tables of ``data_dir``.
+    """
     return airport_daily_trips(valid(spark, data_dir))
 
 
 def request_wait_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean request-to-pickup wait in minutes per pickup zone; reads the tables of ``data_dir``."""
     return request_wait_by_zone(valid(spark, data_dir))
 
 
 def accessible_ride_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wheelchair-accessible requests, provisions and effectiveness per company;
+    reads the tables of ``data_dir``.
+    """
     return accessible_ride_report(valid(spark, data_dir))
 
 
 def shared_ride_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-ride requests and matching success per pickup zone; reads the tables of ``data_dir``."""
     return shared_ride_by_zone(valid(spark, data_dir))
 
 
 def shared_ride_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-ride requests and matching success per pickup hour of day; reads the tables of ``data_dir``."""
     return shared_ride_by_hour(valid(spark, data_dir))
 
 
 def peak_hour_per_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest pickup hour (lowest on ties), its trips, and all trips per zone;
+    reads the tables of ``data_dir``.
+    """
     return peak_hour_per_zone(valid(spark, data_dir))
 
 
 def top_zones_per_borough_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` busiest pickup zones of each borough, ties by lower id; reads the tables of ``data_dir``."""
     return top_zones_per_borough(valid(spark, data_dir), zones(spark, data_dir))
 
 
 def daily_trips_running_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips per company and the running total from its first day; reads the tables of ``data_dir``."""
     return daily_trips_running_total(valid(spark, data_dir))
 
 
 def zone_week_over_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly pickups per zone (weeks start Monday) against the week before;
+    reads the tables of ``data_dir``.
+    """
     return zone_week_over_week(valid(spark, data_dir))
 
 
 def fare_per_mile_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare per mile by pickup hour, over trips with finite miles; reads the tables of ``data_dir``."""
     return fare_per_mile_by_hour(valid(spark, data_dir))
 
 
 def hourly_speed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average trip speed by pickup hour, a congestion profile of the day;
+    reads the tables of ``data_dir``.
+    """
     return hourly_speed_profile(valid(spark, data_dir))
 
 
 def borough_hourly_pickups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid pickups per pickup borough and hour of day (NULL borough for unknown zones);
+    reads the tables of ``data_dir``.
+    """
     return borough_hourly_pickups(valid(spark, data_dir), zones(spark, data_dir))
 
 
 def for_hire_daily_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows of high-volume and legacy records side by side; reads the tables of ``data_dir``."""
     return for_hire_daily_volume(trips(spark, data_dir), legacy_trips(spark, data_dir))
 
 
 def base_monthly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips per normalised dispatching base, per record type; reads the tables of ``data_dir``."""
     return base_monthly_activity(trips(spark, data_dir), legacy_trips(spark, data_dir))
 
 
 def hv_legacy_zone_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per zone by high-volume and legacy services and the high-volume share;
+    reads the tables of ``data_dir``.
+    """
     return hv_legacy_zone_share(trips(spark, data_dir), legacy_trips(spark, data_dir))
 
 
 def legacy_shared_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of legacy trips that were part of a shared ride, per base;
+    reads the tables of ``data_dir``.
+    """
     return legacy_shared_share(legacy_trips(spark, data_dir))
 
 

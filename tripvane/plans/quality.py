@@ -80,26 +80,44 @@ def idle_zones(valid_trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
 
 
 def speed_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips whose average speed is above ``max_mph`` or not a number;
+    reads the tables of ``data_dir``.
+    """
     return speed_outliers(valid(spark, data_dir))
 
 
 def duration_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips whose whole-second clock duration differs from trip_time by over ``max_gap``;
+    reads the tables of ``data_dir``.
+    """
     return duration_mismatch(valid(spark, data_dir))
 
 
 def out_of_span_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month: records picked up outside [start, end), earliest and latest pickup;
+    reads the tables of ``data_dir``.
+    """
     return out_of_span_trips(trips(spark, data_dir))
 
 
 def unknown_zone_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per role and location id where the id is NULL or has no zone row;
+    reads the tables of ``data_dir``.
+    """
     return unknown_zone_trips(trips(spark, data_dir), zones(spark, data_dir))
 
 
 def duplicate_zone_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone ids on two or more lookup rows, with their zone names in code-point order;
+    reads the tables of ``data_dir``.
+    """
     return duplicate_zone_ids(zones(spark, data_dir))
 
 
 def idle_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup zone ids that no valid trip starts or ends in, with their smallest zone name;
+    reads the tables of ``data_dir``.
+    """
     return idle_zones(valid(spark, data_dir), zones(spark, data_dir))
 
 

@@ -120,42 +120,68 @@ def top_dropoff_locations(rows: DataFrame, k: int | None = None) -> DataFrame:
 
 
 def fare_by_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean base fare per ``width``-mile bin, ascending by bin; non-finite miles bin NULL;
+    reads the tables of ``data_dir``.
+    """
     return fare_by_distance(merged(spark, data_dir))
 
 
 def distance_bin_axis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bin starts 0, w, 2w, ... below ``floor(max finite miles) + w``; reads the tables of ``data_dir``."""
     return distance_bin_axis(merged(spark, data_dir))
 
 
 def trip_class_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per distance class; a class with no rows gives no row; reads the tables of ``data_dir``."""
     return trip_class_counts(merged(spark, data_dir))
 
 
 def distance_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of miles in one typed row;
+    reads the tables of ``data_dir``.
+    """
     return distance_summary(merged(spark, data_dir))
 
 
 def distance_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact equal-width histogram of miles with lower and upper bucket edges;
+    reads the tables of ``data_dir``.
+    """
     return distance_histogram(merged(spark, data_dir))
 
 
 def shared_ride_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-ride counts and ratios in one row, from a single aggregation;
+    reads the tables of ``data_dir``.
+    """
     return shared_ride_report(merged(spark, data_dir))
 
 
 def location_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and drop-offs per location id; a side with no trips is NULL;
+    reads the tables of ``data_dir``.
+    """
     return location_activity(merged(spark, data_dir))
 
 
 def hourly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and drop-offs per wall-clock hour, missing sides 0, ascending by hour;
+    reads the tables of ``data_dir``.
+    """
     return hourly_activity(merged(spark, data_dir))
 
 
 def top_pickup_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations ranked by pickups (NULL counts last), ties by id (NULL last);
+    reads the tables of ``data_dir``.
+    """
     return top_pickup_locations(merged(spark, data_dir))
 
 
 def top_dropoff_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations ranked by drop-offs (NULL counts last), ties by id (NULL last);
+    reads the tables of ``data_dir``.
+    """
     return top_dropoff_locations(merged(spark, data_dir))
 
 
@@ -297,42 +323,62 @@ def shared_success_ratio(rows: DataFrame) -> DataFrame:
 
 
 def fare_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles and base fare of rows where both are above zero (input of the fare chart);
+    reads the tables of ``data_dir``.
+    """
     return fare_inputs(merged(spark, data_dir))
 
 
 def shared_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that requested a shared ride, with ``matched`` telling whether one was matched;
+    reads the tables of ``data_dir``.
+    """
     return shared_trips(merged(spark, data_dir))
 
 
 def pickups_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per location id of the merged rows, by Spark SQL over a view."""
     return sql_over(merged(spark, data_dir), PICKUPS_BY_LOCATION_QUERY)
 
 
 def dropoffs_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-offs per location id of the merged rows, by Spark SQL over a view."""
     return sql_over(merged(spark, data_dir), DROPOFFS_BY_LOCATION_QUERY)
 
 
 def pickups_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per wall-clock hour of the merged rows, by Spark SQL over a view."""
     return sql_over(merged(spark, data_dir), PICKUPS_BY_HOUR_QUERY)
 
 
 def dropoffs_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-offs per wall-clock hour of the merged rows, by Spark SQL over a view."""
     return sql_over(merged(spark, data_dir), DROPOFFS_BY_HOUR_QUERY)
 
 
 def shared_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, matches and both in one row, by Spark SQL conditional counts (0 on no rows);
+    reads the tables of ``data_dir``.
+    """
     return shared_counts(merged(spark, data_dir))
 
 
 def shared_request_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of rows that requested a shared ride, and its complement;
+    reads the tables of ``data_dir``.
+    """
     return shared_request_share(merged(spark, data_dir))
 
 
 def shared_effectiveness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of shared-ride requests that were matched (0 with no requests);
+    reads the tables of ``data_dir``.
+    """
     return shared_effectiveness(merged(spark, data_dir))
 
 
 def shared_success_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraction of matches that had been requested, and its complement; reads the tables of ``data_dir``."""
     return shared_success_ratio(merged(spark, data_dir))
 
 

@@ -272,32 +272,38 @@ def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
 
 
 def trip_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the trip files of ``data_dir`` into the merged table; return the table."""
     sink, ck = _paths(spark, "trip_stream_ingest", data_dir)
     return ingest_trips(spark, trip_stream(spark, table_path(data_dir, TRIPS)), zones(spark, data_dir), sink, ck)
 
 
 def stream_trip_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the trip files of ``data_dir`` through exact dedup; return the store."""
     sink, ck = _paths(spark, "stream_trip_dedup", data_dir)
     return dedup_trips(spark, trip_stream(spark, table_path(data_dir, TRIPS)), sink, ck)
 
 
 def stream_trip_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the trip files of ``data_dir`` through validation; return the quarantined rows."""
     sink, ck = _paths(spark, "stream_trip_quarantine", data_dir)
     _, quarantined = quarantine_trips(spark, trip_stream(spark, table_path(data_dir, TRIPS)), sink, ck)
     return quarantined
 
 
 def stream_zone_hourly_pickups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the trip files of ``data_dir`` into live zone-hour pickups; return the counts."""
     sink, ck = _paths(spark, "stream_zone_hourly_pickups", data_dir)
     return zone_hourly_pickups(spark, trip_stream(spark, table_path(data_dir, TRIPS)), sink, ck)
 
 
 def stream_company_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the trip files of ``data_dir`` into live company-day revenue; return the table."""
     sink, ck = _paths(spark, "stream_company_daily_revenue", data_dir)
     return company_daily_revenue(spark, trip_stream(spark, table_path(data_dir, TRIPS)), sink, ck)
 
 
 def stream_location_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the trip files of ``data_dir`` into live location activity; return the table."""
     sink, ck = _paths(spark, "stream_location_activity", data_dir)
     return location_activity(spark, trip_stream(spark, table_path(data_dir, TRIPS)), sink, ck)
 
