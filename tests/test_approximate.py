@@ -72,3 +72,17 @@ def test_heavy_routes_thresholds(spark, sf001):
             assert route not in got
     for route, est in got.items():
         assert abs(est - pairs[route]) <= 0.0002 * n
+
+
+def test_route_travel_time_quantiles_within_rank_error(spark, sf0001):
+    trips = valid(spark, sf0001)
+    groups = collections.defaultdict(list)
+    for r in trips.select("PULocationID", "DOLocationID", "pickup_datetime", "trip_time").collect():
+        if r.PULocationID is not None and r.DOLocationID is not None:
+            groups[(r.PULocationID, r.DOLocationID, r.pickup_datetime.hour)].append(r.trip_time)
+    got = approximate.route_hourly_travel_time(trips).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        vals = np.array(groups[(r.PULocationID, r.DOLocationID, r.hour)])
+        assert r.trips == len(vals)
+        assert _rank_ok(vals, r.p50_seconds, 0.5) and _rank_ok(vals, r.p90_seconds, 0.9)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripvane.functions.trips import calendar_date, exact_seconds_between
+from tripvane.functions.trips import calendar_date, exact_seconds_between, hour_of_day
 from tripvane.operators.enrich import with_borough
 from tripvane.operators.lineage import materialize
 from tripvane.plans.common import valid, zones
@@ -55,6 +55,22 @@ def approx_wait_percentiles(valid_trips: DataFrame, accuracy: int = QUANTILE_ACC
     return agg.select("hvfhs_license_num", "trips", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def route_hourly_travel_time(valid_trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Median and 90th-percentile filed trip time per route and pickup hour.
+
+    A route is a (pickup, drop-off) pair with both ids known. Each group keeps
+    a mergeable quantile sketch (rank error ``1 / accuracy`` of its trips),
+    built per task and merged after the shuffle, so a busy route never sits
+    whole in one place.
+    """
+    rows = valid_trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+    agg = rows.groupBy("PULocationID", "DOLocationID", hour_of_day("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("trip_time", [0.5, 0.9], accuracy).alias("q"))
+    return agg.select("PULocationID", "DOLocationID", "hour", "trips",
+                      F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p90_seconds"))
+
+
 def heavy_routes(valid_trips: DataFrame, share: float = HEAVY_ROUTE_SHARE) -> DataFrame:
     """Routes carrying at least ``share`` of all valid trips, with their trip counts.
 
@@ -90,6 +106,11 @@ def approx_wait_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame
     return approx_wait_percentiles(valid(spark, data_dir))
 
 
+def route_hourly_travel_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile trip time per route and pickup hour of the valid trips."""
+    return route_hourly_travel_time(valid(spark, data_dir))
+
+
 def heavy_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes carrying at least ``share`` of all valid trips, with their trip counts;
     reads the tables of ``data_dir``.
