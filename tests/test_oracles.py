@@ -38,6 +38,7 @@ CASES = [
     (operations.fare_per_mile_by_hour_job, operations.FARE_PER_MILE_BY_HOUR_SQL),
     (operations.hourly_speed_profile_job, operations.HOURLY_SPEED_PROFILE_SQL),
     (operations.borough_hourly_pickups_job, operations.BOROUGH_HOURLY_PICKUPS_SQL),
+    (operations.base_dispatch_gap_job, operations.BASE_DISPATCH_GAP_SQL),
     (operations.for_hire_daily_volume_job, operations.FOR_HIRE_DAILY_VOLUME_SQL),
     (operations.base_monthly_activity_job, operations.BASE_MONTHLY_ACTIVITY_SQL),
     (operations.hv_legacy_zone_share_job, operations.HV_LEGACY_ZONE_SHARE_SQL),

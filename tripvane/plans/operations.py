@@ -253,6 +253,22 @@ def borough_hourly_pickups(valid_trips: DataFrame, zone_lookup: DataFrame) -> Da
         F.count(F.lit(1)).alias("trips"))
 
 
+def base_dispatch_gap(raw_trips: DataFrame) -> DataFrame:
+    """Per company and pickup month: how often the base that took the request is not
+    the base that dispatched the trip.
+
+    Base numbers are compared after trimming and upper-casing. Records with
+    no originating base are counted apart and left out of the share.
+    """
+    origin, dispatch = base_number("originating_base_num"), base_number("dispatching_base_num")
+    agg = raw_trips.groupBy("hvfhs_license_num", month_start("pickup_datetime").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        count_where(origin.isNull()).alias("no_origin"),
+        count_where(origin.isNotNull() & (origin != dispatch)).alias("differing"))
+    return agg.withColumn("differing_share",
+                          safe_ratio(F.col("differing"), F.col("trips") - F.col("no_origin")))
+
+
 def _both_sources(hv: DataFrame, legacy: DataFrame, cols: dict[str, str]) -> DataFrame:
     """High-volume and legacy rows as one frame with a ``source`` column.
 
@@ -420,6 +436,11 @@ def borough_hourly_pickups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return borough_hourly_pickups(valid(spark, data_dir), zones(spark, data_dir))
 
 
+def base_dispatch_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the requesting base differs from the dispatching base, per company and month."""
+    return base_dispatch_gap(trips(spark, data_dir))
+
+
 def for_hire_daily_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows of high-volume and legacy records side by side; reads the tables of ``data_dir``."""
     return for_hire_daily_volume(trips(spark, data_dir), legacy_trips(spark, data_dir))
@@ -611,3 +632,12 @@ FROM s WHERE mph <= 80 GROUP BY 1"""
 BOROUGH_HOURLY_PICKUPS_SQL = "WITH " + VALID_TRIPS_SQL + ",\n" + _BOROUGH + """
 SELECT p.borough AS pu_borough, CAST(hour(pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trips
 FROM valid v LEFT JOIN zb p ON v.PULocationID = p.LocationID GROUP BY 1, 2"""
+
+BASE_DISPATCH_GAP_SQL = """
+WITH a AS (SELECT hvfhs_license_num, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month,
+                  CAST(count(*) AS BIGINT) AS trips,
+                  CAST(count(*) FILTER (WHERE originating_base_num IS NULL) AS BIGINT) AS no_origin,
+                  CAST(count(*) FILTER (WHERE upper(trim(originating_base_num)) <> upper(trim(dispatching_base_num)))
+                       AS BIGINT) AS differing
+           FROM fhvhv_trips GROUP BY 1, 2)
+SELECT *, 1.0 * differing / nullif(trips - no_origin, 0) AS differing_share FROM a"""
