@@ -229,14 +229,14 @@ def zone_demand_clusters(valid_trips: DataFrame, k: int | None = None, seed: int
                              *[(F.col(c) / total).alias(f"h{c}") for c in hour_cols])
     vec = materialize(VectorAssembler(inputCols=[f"h{c}" for c in hour_cols], outputCol="features")
                       .transform(shares))
-    if k is None:
-        evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
-        scores = {}
-        for candidate in range(k_range[0], k_range[1] + 1):
-            model = KMeans(k=candidate, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-            scores[candidate] = evaluator.evaluate(model.transform(vec))
-        k = max(scores, key=scores.get)
-    fitted = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+    candidates = [k] if k is not None else list(range(k_range[0], k_range[1] + 1))
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
+    fitted, best = None, None
+    for candidate in candidates:
+        model = KMeans(k=candidate, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+        score = evaluator.evaluate(model.transform(vec)) if len(candidates) > 1 else 0.0
+        if best is None or score > best:
+            fitted, best = model, score
     return fitted.transform(vec).select("PULocationID", F.col("cluster").cast("int"), F.col("trips").cast("long"))
 
 
