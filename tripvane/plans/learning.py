@@ -64,12 +64,14 @@ def _with_features(trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
 
 
 def _pipeline(numeric: list[str], categorical: list[str], model) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in categorical]
+    """Index all categorical columns in one pass, one-hot encode them, assemble, fit ``model``."""
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}__i" for c in categorical],
+                        handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}__i" for c in categorical],
                         outputCols=[f"{c}__v" for c in categorical], handleInvalid="keep")
     vec = VectorAssembler(inputCols=numeric + [f"{c}__v" for c in categorical], outputCol="features",
                           handleInvalid="keep")
-    return Pipeline(stages=[*idx, enc, vec, model])
+    return Pipeline(stages=[idx, enc, vec, model])
 
 
 def _score(trips: DataFrame, zone_lookup: DataFrame, numeric: dict[str, Column], categorical: list[str],
