@@ -134,3 +134,16 @@ def test_flows_use_combined_boxes(spark, holed):
     assert got[(1, 2)].cnt == 2 and got[(1, 2)].src_x == 5.0 and got[(1, 2)].dest_x == 26.5
     assert got[(2, 9)].dest_x is None and got[(None, 1)].src_x is None
     assert math.isclose(got[(None, 1)].dest_y, 5.0)
+
+
+def test_unpaired_records_are_kept_with_nulls(spark, scratch):
+    # Made-up file set whose attribute table has one row more than the shape file.
+    import os
+    os.makedirs(f"{scratch}/u")
+    shp, _ = encode_polygons([{"bbox": (0.0, 0.0, 1.0, 1.0), "parts": [0], "points": _square(0, 0, 1)}])
+    dbf = encode_dbf([("LocationID", "N"), ("zone", "C"), ("borough", "C")], [[1, "A", "B"], [2, "C", "D"]])
+    for ext, data in ((".shp", shp), (".dbf", dbf)):
+        with open(f"{scratch}/u/set{ext}", "wb") as fh:
+            fh.write(data)
+    rows = sorted(read_shapefiles(spark, f"{scratch}/u").collect(), key=lambda r: r.LocationID)
+    assert [(r.LocationID, r.bbox is None) for r in rows] == [(1, False), (2, True)]

@@ -185,7 +185,8 @@ def read_shapefiles(spark: SparkSession, folder: str,
     ``attributes`` names the dBase fields to keep (matched regardless of
     case) with their Spark types; by default the zone id, name and borough.
     Returns one row per shape record: the attributes, ``bbox``, ``parts``
-    (0-based ring offsets) and ``points``.
+    (0-based ring offsets) and ``points``. A record present in only one file
+    of a pair keeps NULLs for the other side.
     """
     attributes = attributes or [("LocationID", T.IntegerType()), ("zone", T.StringType()),
                                 ("borough", T.StringType())]
@@ -196,5 +197,6 @@ def read_shapefiles(spark: SparkSession, folder: str,
     attr_schema = T.StructType([T.StructField("stem", T.StringType()), T.StructField("rec_no", T.IntegerType())]
                                + [T.StructField(n, t) for n, t in attributes])
     attrs = _files(spark, folder, "dbf").mapInArrow(_attribute_decoder(attributes, encoding), attr_schema)
-    joined = attrs.join(shapes, ["stem", "rec_no"], "inner")
+    # A record missing from one file of a pair keeps NULLs for that side instead of vanishing.
+    joined = attrs.join(shapes, ["stem", "rec_no"], "full")
     return joined.select(*[n for n, _ in attributes], "bbox", "parts", "points")
