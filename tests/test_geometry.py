@@ -109,13 +109,21 @@ def test_polygon_and_dbf_codecs_round_trip():
     dbf = encode_dbf([("LocationID", "N"), ("zone", "C")], [[7, "Zoë, East "], [12, "Plain"]])
     fields, rows = decode_dbf(dbf)
     assert [f[0] for f in fields] == ["LocationID", "zone"]
-    assert rows == [[7, "Zoë, East "], [12, "Plain"]]
+    assert rows == [[1, 7, "Zoë, East "], [2, 12, "Plain"]]
+
+
+def test_deleted_dbf_records_keep_later_numbers():
+    raw = bytearray(encode_dbf([("LocationID", "N")], [[5], [6], [7]]))
+    header_len = int.from_bytes(raw[8:10], "little")
+    record_len = int.from_bytes(raw[10:12], "little")
+    raw[header_len + record_len] = ord("*")  # mark the second record deleted
+    assert decode_dbf(bytes(raw))[1] == [[1, 5], [3, 7]]
 
 
 def test_space_padded_dbf_text_is_trimmed():
     raw = bytearray(encode_dbf([("zone", "C")], [["Ab"]]))
     raw[raw.index(b"Ab") + 2] = ord(" ")
-    assert decode_dbf(bytes(raw))[1] == [["Ab"]]
+    assert decode_dbf(bytes(raw))[1] == [[1, "Ab"]]
 
 
 def test_shapefile_sets_read_back_exactly(spark, odd, scratch):

@@ -107,6 +107,10 @@ def _decode_shape_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def decode_dbf(content: bytes, encoding: str = "utf-8") -> tuple[list[tuple[str, str]], list[list]]:
     """Field (name, type) pairs and the non-deleted records of one dBase III file.
 
+    Each record is ``[record number, value, ...]``; the number is the
+    record's 1-based position in the file, deleted records included, so it
+    pairs with the shape record of the same number.
+
     Character fields end at the first NUL byte when the writer padded with
     NULs, which keeps trailing blanks; otherwise trailing space padding is
     removed, as dBase pads with spaces. Numeric fields become int or float.
@@ -128,7 +132,7 @@ def decode_dbf(content: bytes, encoding: str = "utf-8") -> tuple[list[tuple[str,
         if len(rec) < record_len or rec[:1] == b"*":
             continue
         off = 1
-        values = []
+        values = [i + 1]
         for _name, ftype, width, decimals in fields:
             raw = rec[off:off + width]
             off += width
@@ -159,9 +163,9 @@ def _attribute_decoder(columns: list[tuple[str, T.DataType]], encoding: str):
         for batch in batches:
             for stem, content in zip(batch.column("stem").to_pylist(), batch.column("content").to_pylist()):
                 fields, rows = decode_dbf(content, encoding)
-                index = {name.lower(): i for i, (name, _t) in enumerate(fields)}
+                index = {name.lower(): i + 1 for i, (name, _t) in enumerate(fields)}
                 arrays = [pa.array([stem] * len(rows), pa.string()),
-                          pa.array(list(range(1, len(rows) + 1)), pa.int32())]
+                          pa.array([r[0] for r in rows], pa.int32())]
                 for name, dtype in columns:
                     j = index.get(name.lower())
                     vals = [None if j is None else r[j] for r in rows]
