@@ -155,3 +155,12 @@ def test_unpaired_records_are_kept_with_nulls(spark, scratch):
             fh.write(data)
     rows = sorted(read_shapefiles(spark, f"{scratch}/u").collect(), key=lambda r: r.LocationID)
     assert [(r.LocationID, r.bbox is None) for r in rows] == [(1, False), (2, True)]
+
+
+def test_polygon_z_records_read_their_xy():
+    import struct
+    shp, _ = encode_polygons([{"bbox": (0.0, 0.0, 1.0, 1.0), "parts": [0], "points": _square(0, 0, 1)}])
+    raw = bytearray(shp)
+    struct.pack_into("<i", raw, 108, 15)  # the record's shape type becomes PolygonZ
+    rec = decode_polygons(bytes(raw))
+    assert list(zip(rec["xs"][0], rec["ys"][0])) == _square(0, 0, 1)

@@ -27,8 +27,10 @@ from pyspark.sql import types as T
 
 from tripvane.sources.schemas import BBOX, POINT
 
-POLYGON = 5
+# Shape type codes: null shape, and polygons without and with Z or M values.
 NULL_SHAPE = 0
+POLYGON = 5
+POLYGON_TYPES = (5, 15, 25)
 
 SHAPE_RECORD_SCHEMA = T.StructType([
     T.StructField("stem", T.StringType()),
@@ -68,8 +70,9 @@ def decode_polygons(content: bytes) -> dict[str, list]:
             out["xs"].append(None)
             out["ys"].append(None)
             continue
-        if shape_type != POLYGON:
+        if shape_type not in POLYGON_TYPES:
             raise ValueError(f"record {rec_no}: shape type {shape_type} is not a polygon")
+        # Z and M values, when present, follow the x/y points and are not read.
         xmin, ymin, xmax, ymax = struct.unpack_from("<4d", content, body + 4)
         n_parts, n_points = struct.unpack_from("<ii", content, body + 36)
         parts = np.frombuffer(content, dtype="<i4", count=n_parts, offset=body + 44)
