@@ -15,3 +15,9 @@ def test_jobs_are_found_by_name():
 def test_list_prints_jobs(capsys):
     assert main(["--list"]) == 0
     assert "distance_histogram" in capsys.readouterr().out.split()
+
+
+def test_run_writes_a_job_result(spark, sf0001, scratch):
+    assert main(["fare_by_distance", sf0001, "--out", f"{scratch}/out"]) == 0
+    back = spark.read.parquet(f"{scratch}/out")
+    assert back.columns == ["mile_bin", "avg_fare"] and back.count() > 0
