@@ -10,6 +10,8 @@ ever collected in one place.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +86,10 @@ def heavy_routes(valid_trips: DataFrame, share: float = HEAVY_ROUTE_SHARE) -> Da
         F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dest")).agg(
         F.count(F.lit(1)).alias("est_trips")))
     n = counts.agg(F.sum("est_trips")).first()[0] or 0
-    return counts.where(F.col("est_trips") >= F.lit(n * share)).select("src", "dest", "est_trips")
+    # est_trips >= n * share, compared exactly in integers.
+    part = Fraction(share).limit_denominator(10**9)
+    return (counts.where(F.col("est_trips") * F.lit(part.denominator) >= F.lit(n * part.numerator))
+            .select("src", "dest", "est_trips"))
 
 
 def approx_fare_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
