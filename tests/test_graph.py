@@ -52,6 +52,31 @@ def test_components_and_hops(spark):
     assert hops == {1: 0, 2: 1, 3: 2, 4: None, 5: None, 6: None}
 
 
+def test_long_chains_are_followed_to_their_end(spark):
+    chain = spark.range(1, 1500).selectExpr("id AS a", "id + 1 AS b")
+    nodes = spark.range(1, 1502).selectExpr("id")
+    got = {r.id: r.label for r in connected_components(nodes, chain).collect()}
+    assert got == {**{i: 1 for i in range(1, 1501)}, 1501: 1501}
+
+
+def test_random_components_match_union_find(spark):
+    rng = np.random.default_rng(5)
+    pairs = [(int(a), int(b)) for a, b in rng.integers(0, 400, (260, 2))]
+    root = list(range(400))
+
+    def find(x):
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    for a, b in pairs:
+        a, b = sorted((find(a), find(b)))
+        root[b] = a
+    links = spark.createDataFrame(pairs + [(None, 3)], "a long, b long")
+    got = {r.id: r.label for r in connected_components(spark.range(400), links).collect()}
+    assert got == {i: find(i) for i in range(400)}
+
+
 def test_trip_graph_jobs_match_brute_force(spark, sf0001):
     trips = valid(spark, sf0001)
     pairs = [(r.PULocationID, r.DOLocationID) for r in trips.select("PULocationID", "DOLocationID").collect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripvane.session import checkpoint_root
+from tripvane.session import checkpoint_root, fresh_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -18,3 +18,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table of this run in the shared checkpoint folder and read it back.
+
+    Like :func:`materialize`, for results that grow with the input: columnar
+    compression keeps them small, readers prune columns, and Spark knows the
+    table's size when it picks a join.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -38,24 +38,25 @@ def build_session(master: str = "local[*]", app_name: str = "tripvane",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, the same for every application.
 
     Jobs write intermediate tables, stream checkpoints and lineage cuts here,
-    so they must live on storage every executor can reach. When the setting is
-    absent and Spark runs in local mode (tests, a laptop), a fresh local folder
-    is created and registered; on a cluster a missing setting is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    so they must live on storage every executor can reach. Spark itself adds a
+    folder of its own per application below it for reliable checkpoints; the
+    jobs use the configured folder, so that a restarted application finds
+    what an earlier one wrote. When the setting is absent and Spark runs in
+    local mode (tests, a laptop), a fresh local folder is created and
+    registered; on a cluster a missing setting is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder (HDFS, S3, ...)")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripvane-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not context.getCheckpointDir():
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder (HDFS, S3, ...)")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="tripvane-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
