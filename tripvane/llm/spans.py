@@ -36,6 +36,7 @@ def printed(spans: Column) -> Column:
 def summary(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
     """Per document: spans found by rule of each kind, a digest of them, and all spans printed."""
     rule = F.filter(F.col(spans), lambda s: s["by_rule"])
-    counts = [F.size(F.filter(rule, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    names = F.transform(rule, lambda s: s["kind"])
+    counts = [(F.size(names) - F.size(F.array_remove(names, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(printed(rule).cast("binary"), 256).alias("base_sha256"),
                         printed(F.col(spans)).alias("spans"))
