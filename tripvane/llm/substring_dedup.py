@@ -91,10 +91,16 @@ def segment_texts(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
               .agg(F.collect_list(F.struct("anchor", "content", "start", "n", "many")).alias("wanted")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["anchor", "content", "n", "many", "segment"]
         for batch in batches:
+            rows = []
             for text, spots in zip(batch["text"], batch["wanted"]):
-                yield pd.DataFrame([(s["anchor"], s["content"], s["n"], s["many"], text[s["start"]:s["start"] + s["n"] + length - 1])
-                                    for s in spots], columns=["anchor", "content", "n", "many", "segment"])
+                rows += [(s["anchor"], s["content"], s["n"], s["many"], text[s["start"]:s["start"] + s["n"] + length - 1])
+                         for s in spots]
+                if len(rows) > 20_000:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     return (docs.join(wanted, F.col("doc_id") == F.col("owner")).select("text", "wanted")
             .mapInPandas(cut, "anchor long, content long, n int, many boolean, segment binary"))
