@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +86,16 @@ def list_segments(docs: DataFrame, length: int) -> DataFrame:
             .mapInPandas(find, "anchor long, content long, doc_id long, start long, n int"))
 
 
+def compressed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed text ``packed``: whole texts cross the network at less than half their size."""
+
+    @F.pandas_udf("binary")
+    def compress(texts: pd.Series) -> pd.Series:
+        return texts.map(zstandard.ZstdCompressor().compress)
+
+    return docs.select("doc_id", compress("text").alias("packed"))
+
+
 def segment_texts(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
     """The bytes of the ``chosen`` segments, cut from their documents."""
     wanted = (chosen.groupBy(F.col("doc_id").alias("owner"))
@@ -94,7 +105,8 @@ def segment_texts(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
         columns = ["anchor", "content", "n", "many", "segment"]
         for batch in batches:
             rows = []
-            for text, spots in zip(batch["text"], batch["wanted"]):
+            for packed, spots in zip(batch["packed"], batch["wanted"]):
+                text = zstandard.decompress(packed)
                 rows += [(s["anchor"], s["content"], s["n"], s["many"], text[s["start"]:s["start"] + s["n"] + length - 1])
                          for s in spots]
                 if len(rows) > 20_000:
@@ -102,7 +114,7 @@ def segment_texts(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
-    return (docs.join(wanted, F.col("doc_id") == F.col("owner")).select("text", "wanted")
+    return (compressed(docs).join(wanted, F.col("doc_id") == F.col("owner")).select("packed", "wanted")
             .mapInPandas(cut, "anchor long, content long, n int, many boolean, segment binary"))
 
 
@@ -151,7 +163,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id``, ``kept`` (the bytes that stay), ``n_bytes``, and the removed ``spans`` of every document.
+    """``doc_id``, ``n_bytes``, ``kept`` (the bytes that stay) and the removed ``spans`` of every document.
 
     Texts are UTF-8 bytes, NULL being empty. Each byte covered by a string of
     ``length`` bytes that also begins anywhere else in the corpus, the same
@@ -166,11 +178,11 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     runs = (find_repeats(body, length).groupBy(F.col("doc_id").alias("owner"))
             .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("runs")))
 
-    @F.pandas_udf("kept binary, spans array<struct<start: long, end: long>>")
+    @F.pandas_udf("n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
     def remove(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, runs):
-            spans, kept, at = [], [], 0
+        for packed, found in zip(texts, runs):
+            text, spans, kept, at = zstandard.decompress(packed), [], [], 0
             for run in [] if found is None else found:
                 start, end = run["low"], run["high"] + length
                 if spans and start <= spans[-1]["end"]:
@@ -180,12 +192,11 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for span in spans:
                 kept.append(text[at:span["start"]])
                 at = span["end"]
-            rows.append((b"".join([*kept, text[at:]]), spans))
-        return pd.DataFrame(rows, columns=["kept", "spans"])
+            rows.append((len(text), b"".join([*kept, text[at:]]), spans))
+        return pd.DataFrame(rows, columns=["n_bytes", "kept", "spans"])
 
-    return (body.join(runs, F.col("doc_id") == F.col("owner"), "left")
-            .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), remove("text", "runs").alias("edit"))
-            .select("doc_id", "n_bytes", "edit.*"))
+    return (compressed(body).join(runs, F.col("doc_id") == F.col("owner"), "left")
+            .select("doc_id", remove("packed", "runs").alias("edit")).select("doc_id", "edit.*"))
 
 
 def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
