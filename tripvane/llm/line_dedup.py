@@ -115,7 +115,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, b
     runs = LineRuns()
     for number in range(batches):
         runs.add(lines.where(F.col("batch") == number).select("digest", "doc_id"))
-    drops = (lines.join(runs.frequent(min_docs), "digest").where(F.col("doc_id") < F.col("last_doc"))
+    # Written first, so that the join reads plain shuffles, of which Spark splits those of frequent lines.
+    frequent = stored(runs.frequent(min_docs), "frequent-lines")
+    drops = (lines.join(frequent, "digest").where(F.col("doc_id") < F.col("last_doc"))
              .select("doc_id", "digest").distinct()
              .groupBy(F.col("doc_id").alias("edited")).agg(F.collect_list("digest").alias("drops")))
 

@@ -127,8 +127,8 @@ def fit(docs: DataFrame, precision: float = 0.98, max_examples: int = MAX_EXAMPL
             yield pd.DataFrame(rows, columns=["x", "y"])
 
     found = docs.where(F.col("text").isNotNull()).select("text").mapInPandas(examples, "x array<double>, y int").persist()
-    rows = [r for y in (0, 1) for r in
-            found.where(F.col("y") == y).orderBy(F.xxhash64("x"), "x").limit(max_examples).collect()]
+    picked = [found.where(F.col("y") == y).orderBy(F.xxhash64("x"), "x").limit(max_examples) for y in (0, 1)]
+    rows = picked[0].union(picked[1]).collect()
     found.unpersist()
     x, y = np.array([r.x for r in rows]), np.array([r.y for r in rows])
     if len(set(y.tolist())) < 2 or len(y) < 20:

@@ -4,7 +4,8 @@ Words and word pairs are hashed into a fixed number of buckets. Two
 multinomials over the buckets are estimated, one from trusted documents and
 one from the whole corpus; a document's score is the mean log ratio of its
 words and pairs under the two. The threshold is a low quantile of the scores of
-trusted documents, so one and the same cut applies to every document.
+trusted documents that the multinomials have not seen, so one and the same cut
+applies to every document.
 """
 
 from __future__ import annotations
@@ -74,17 +75,20 @@ def trusted_sample(judged: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
             .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(limit))
 
 
-def fit(docs: DataFrame, judged: DataFrame, trusted_share: float = 0.999, smoothing: float = 1.0) -> QualityModel:
-    """Count the buckets of every document and of the trusted ones, and set the threshold.
+def fit(docs: DataFrame, judged: DataFrame, trusted_share: float = 0.999, smoothing: float = 10.0) -> QualityModel:
+    """Count the buckets of every document and of half the trusted ones, and set the threshold by the other half.
 
-    ``trusted_share`` of the trusted documents score at least the threshold.
+    ``trusted_share`` of the trusted documents held out score at least the
+    threshold. ``smoothing`` counts are added to what is found and to what is
+    expected in a bucket, so that rare buckets say little.
     Only per-bucket totals and the trusted documents' scores reach the driver.
     """
     spark = docs.sparkSession
     # Bounded by MAX_TRUSTED ids, so it may be sent to every task.
-    sample = F.broadcast(trusted_sample(judged))
+    sample = trusted_sample(judged)
+    counted_half, held_out = (F.broadcast(sample.where(F.pmod(F.xxhash64("trusted_id"), F.lit(2)) == half)) for half in (0, 1))
     body = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    marked = body.join(sample, F.col("doc_id") == F.col("trusted_id"), "left")
+    marked = body.join(counted_half, F.col("doc_id") == F.col("trusted_id"), "left")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((2, BUCKETS), dtype=np.int64)
@@ -100,21 +104,22 @@ def fit(docs: DataFrame, judged: DataFrame, trusted_share: float = 0.999, smooth
     counted = (marked.select("text", F.col("trusted_id").isNotNull().alias("trusted"))
                .mapInPandas(count, "bucket long, n long, n_trusted long")
                .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted")).toPandas())
-    totals = np.full((2, BUCKETS), smoothing)
-    totals[0, counted["bucket"]] += counted["n"]
-    totals[1, counted["bucket"]] += counted["n_trusted"]
-    if not counted["n_trusted"].sum():
+    totals = np.zeros((2, BUCKETS))
+    totals[:, counted["bucket"]] = counted["n"], counted["n_trusted"]
+    n_all, n_trusted = totals.sum(axis=1)
+    if not n_trusted:
         return QualityModel(None, 0.0)
-    shares = np.log(totals / totals.sum(axis=1, keepdims=True))
-    ratios = shares[1] - shares[0]
+    ratios = np.log((totals[1] + smoothing) / (totals[0] * n_trusted / n_all + smoothing))
     model = spark.sparkContext.broadcast(ratios)
 
     @F.pandas_udf("double")
     def scores(text: pd.Series) -> pd.Series:
         return text.map(lambda x: score(ngrams.word_hashes(np.frombuffer(x, np.uint8)), model.value)).astype(float)
 
-    trusted = body.join(sample, F.col("doc_id") == F.col("trusted_id")).select(scores("text").alias("s")).toPandas()["s"]
-    return QualityModel(ratios, float(np.quantile(trusted, 1 - trusted_share, method="lower")))
+    unseen = body.join(held_out, F.col("doc_id") == F.col("trusted_id")).select(scores("text").alias("score")).toPandas()
+    if unseen.empty:
+        return QualityModel(None, 0.0)
+    return QualityModel(ratios, float(np.quantile(unseen["score"], 1 - trusted_share, method="lower")))
 
 
 def quality_rules(docs: DataFrame, judged: DataFrame) -> DataFrame:

@@ -149,7 +149,9 @@ def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document (``doc_id``) the runs of strings that also occur elsewhere: ``low`` and ``high`` first byte."""
     listed = stored(list_segments(docs, length), "segments")
-    shared = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where(F.col("uses") > 1).select("anchor")
+    # Written first, so that the join reads plain shuffles, of which Spark splits those of frequent anchors.
+    shared = stored(listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where(F.col("uses") > 1)
+                    .select("anchor"), "shared-anchors")
     open_segments = stored(listed.join(shared, "anchor"), "shared-segments")
     chosen = (open_segments.groupBy("anchor", "content")
               .agg(F.min(F.struct("doc_id", "start", "n")).alias("one"), (F.count(F.lit(1)) > 1).alias("many"))
