@@ -107,11 +107,15 @@ class DetailModel(NamedTuple):
 
 
 def calibrated_threshold(p: np.ndarray, y: np.ndarray, precision: float) -> float:
-    """The lowest probability from which at least ``precision`` of the held-out proposals are real."""
+    """The lowest probability from which at least ``precision`` of the held-out proposals are real.
+
+    It lies halfway to the next proposal below.
+    """
     order = np.argsort(-p, kind="stable")
     right = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
-    good = np.flatnonzero((right >= precision) & (np.append(p[order][1:], -1) < p[order]))
-    return float(p[order][good[-1]]) if len(good) else 2.0
+    below = np.append(p[order][1:], 0)
+    good = np.flatnonzero((right >= precision) & (below < p[order]))
+    return float(p[order][good[-1]] + below[good[-1]]) / 2 if len(good) else 2.0
 
 
 def fit(docs: DataFrame, precision: float = 0.98, max_examples: int = MAX_EXAMPLES) -> DetailModel:
