@@ -71,12 +71,11 @@ def test_etl_run_stops_at_a_failing_stage(spark, sf0001, scratch):
     with pytest.raises(Exception):
         etl.run_trip_etl(spark, table_path(sf0001, "fhvhv_trips"), f"{scratch}/no_such_zones.parquet",
                          f"{scratch}/final", f"{scratch}/work")
-    runs = os.listdir(f"{scratch}/work")
-    assert len(runs) == 1 and os.path.exists(f"{scratch}/work/{runs[0]}/converted")
-    assert not os.path.exists(f"{scratch}/work/{runs[0]}/cleaned")
+    assert os.listdir(f"{scratch}/work") == ["converted"]
     assert not os.path.exists(f"{scratch}/final")
     out = etl.run_trip_etl(spark, table_path(sf0001, "fhvhv_trips"), table_path(sf0001, "taxi_zones"),
-                           f"{scratch}/final", f"{scratch}/work2")
+                           f"{scratch}/final", f"{scratch}/work")
+    assert os.listdir(f"{scratch}/work") == []
     expected = merged_rows(read_table(spark, sf0001, "fhvhv_trips"), read_table(spark, sf0001, "taxi_zones"))
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
 
@@ -95,6 +94,28 @@ def test_monthly_load_in_batches_any_order_with_reruns(spark, sf0001, scratch):
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
 
 
+def test_etl_takes_zone_columns_in_any_order_and_from_csv(spark, sf0001, scratch):
+    zones = read_table(spark, sf0001, "taxi_zones")
+    turned = zones.select(*reversed(zones.columns))
+    turned.write.parquet(f"{scratch}/turned.parquet")
+    write_csv(turned, f"{scratch}/turned.csv")
+    expected = merged_rows(read_table(spark, sf0001, "fhvhv_trips"), zones)
+    for kind in ("parquet", "csv"):
+        out = etl.run_trip_etl(spark, table_path(sf0001, "fhvhv_trips"), f"{scratch}/turned.{kind}",
+                               f"{scratch}/final-{kind}", f"{scratch}/work").select(*expected.columns)
+        assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
+
+
+def test_a_month_whose_rows_became_invalid_is_emptied(spark, sf0001, scratch):
+    trips, zones = read_table(spark, sf0001, "fhvhv_trips"), read_table(spark, sf0001, "taxi_zones")
+    table, march = f"{scratch}/months", F.date_format("pickup_datetime", "yyyy-MM") == "2023-03"
+    before = etl.load_months(spark, trips, zones, table)
+    others = before.where("NOT (pickup_year = 2023 AND pickup_month = 3)").count()
+    assert before.count() > others
+    after = etl.load_months(spark, trips.where(march).withColumn("trip_time", F.lit(0).cast("long")), zones, table)
+    assert after.where("pickup_year = 2023 AND pickup_month = 3").count() == 0 and after.count() == others
+
+
 def test_validation_splits_rows_with_reasons(spark, odd, scratch):
     trips = read_table(spark, odd, "fhvhv_trips")
     cleaned, quarantined = etl.validate_and_split(spark, trips, f"{scratch}/v")

@@ -7,6 +7,9 @@ import math
 import pytest
 
 from tests.shapefile_writer import encode_dbf, encode_polygons, write_zone_fileset
+from pyspark.sql import functions as F
+
+from tripvane.functions.geometry import wkt_is_multipolygon
 from tripvane.plans import maps
 from tripvane.sources.files import read_table
 from tripvane.sources.schemas import SHAPE_SCHEMA
@@ -164,3 +167,13 @@ def test_polygon_z_records_read_their_xy():
     struct.pack_into("<i", raw, 108, 15)  # the record's shape type becomes PolygonZ
     rec = decode_polygons(bytes(raw))
     assert list(zip(rec["xs"][0], rec["ys"][0])) == _square(0, 0, 1)
+
+
+def test_wkt_with_many_polygons_is_checked(spark):
+    # Made-up shapes: one square over and over, once complete and once with a broken last ring.
+    square = "((0 0, 1 0, 1 1, 0 0), (0 0, 1 1, 1 0, 0 0))"
+    whole = "MULTIPOLYGON (" + ", ".join([square] * 10_000) + ")"
+    texts = [whole, whole[:-3], "MULTIPOLYGON (#)", "MULTIPOLYGON (((0 0)), ())", "MULTIPOLYGON EMPTY"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in rows.orderBy("i").select(wkt_is_multipolygon(F.col("t"))).collect()]
+    assert got == [True, False, False, False, True]

@@ -4,6 +4,8 @@ the batch results whatever the micro-batch split, restarts included."""
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tripvane.operators.cleaning import distinct_rows
 from tripvane.operators.enrich import merged_rows
 from tripvane.plans import operations, reports
 from tripvane.operators.cleaning import valid_trips
-from tripvane.sources.files import read_table
+from tripvane.sources.files import read_table, stream_source_path
 from tripvane.streaming import jobs
 
 
@@ -136,3 +138,70 @@ def test_compacted_changelog_reads_the_same(spark, odd, scratch):
     job = jobs.zone_hourly_pickups_stream(spark, jobs.trip_stream(spark, landing, max_files_per_trigger=1), sink, ck)
     out = jobs.run_available(job)
     assert_same_rows(out.collect(), operations.zone_hourly_demand(valid_trips(trips)).collect())
+
+
+def test_single_file_tables_stream_from_any_path_form(spark, odd):
+    path = f"{odd}/fhvhv_trips.parquet"
+    for form in (path, f"file://{path}"):
+        assert stream_source_path(spark, form) == (form.rpartition("/")[0], "fhvhv_trips.parquet")
+    assert stream_source_path(spark, f"file://{odd}") == (f"file://{odd}", None)
+
+
+def test_dedup_takes_both_zeros_as_one(spark, odd, scratch):
+    row = read_table(spark, odd, "fhvhv_trips").limit(1)
+    both = row.withColumn("tips", F.lit(0.0)).union(row.withColumn("tips", F.lit(-0.0)))
+    both.coalesce(1).write.parquet(f"{scratch}/landing")
+    out = jobs.dedup_trips(spark, jobs.trip_stream(spark, f"{scratch}/landing"), f"{scratch}/sink", f"{scratch}/ck")
+    assert out.count() == 1
+
+
+def test_interrupted_compaction_changes_nothing(spark, odd, scratch):
+    trips, landing, sink = read_table(spark, odd, "fhvhv_trips"), f"{scratch}/landing", f"{scratch}/sink"
+
+    def job():
+        stream = jobs.trip_stream(spark, landing, max_files_per_trigger=1)
+        return jobs.company_daily_revenue_stream(spark, stream, sink, f"{scratch}/ck")
+
+    _land(spark, trips, landing, 3)
+    jobs.run_available(job())
+    job().compact()
+    _land(spark, trips, landing, 2, start=3)
+    jobs.run_available(job())
+    expected = (valid_trips(trips.union(trips)).groupBy("hvfhs_license_num", F.to_date("pickup_datetime").alias("day"))
+                .agg(F.count(F.lit(1)), F.sum("base_passenger_fare")).collect())
+    assert_same_rows(job().read().collect(), expected)
+    # A newer base without the mark of a finished write, as a crash leaves it.
+    job().compact()
+    newest = max(os.listdir(f"{sink}-base"), key=lambda name: int(name.split("=")[1]))
+    os.remove(f"{sink}-base/{newest}/_SUCCESS")
+    part = next(f for f in os.listdir(f"{sink}-base/{newest}") if f.endswith(".parquet"))
+    os.remove(f"{sink}-base/{newest}/{part}")
+    assert_same_rows(job().read().collect(), expected)
+
+
+SECOND_RUN = """
+import sys
+from tripvane.session import build_session
+from tripvane.streaming import jobs
+spark = build_session("local[2]", checkpoint_dir=sys.argv[1])
+print("ROWS", jobs.trip_stream_ingest_job(spark, sys.argv[2]).count())
+"""
+
+
+def test_a_second_application_resumes_the_stream(spark, odd, scratch):
+    os.makedirs(f"{scratch}/data")
+    trips = read_table(spark, odd, "fhvhv_trips")
+    read_table(spark, odd, "taxi_zones").write.parquet(f"{scratch}/data/taxi_zones.parquet")
+
+    def run() -> int:
+        done = subprocess.run([sys.executable, "-c", SECOND_RUN, f"{scratch}/shared", f"{scratch}/data"],
+                              capture_output=True, text=True, timeout=300, check=True)
+        return int(done.stdout.rpartition("ROWS")[2])
+
+    _land(spark, trips, f"{scratch}/data/fhvhv_trips.parquet", 2)
+    assert run() == merged_rows(trips, read_table(spark, odd, "taxi_zones")).count()
+    # The files read before go away; only a resumed stream still has their rows.
+    for name in os.listdir(f"{scratch}/data/fhvhv_trips.parquet"):
+        os.remove(f"{scratch}/data/fhvhv_trips.parquet/{name}")
+    _land(spark, trips, f"{scratch}/data/fhvhv_trips.parquet", 1, start=2)
+    assert run() == 2 * merged_rows(trips, read_table(spark, odd, "taxi_zones")).count()

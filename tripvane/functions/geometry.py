@@ -13,8 +13,10 @@ SQFT_PER_SQMI = 5280.0 * 5280.0
 
 # A decimal number in well-known text: sign, digits, optional fraction and exponent.
 WKT_NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
-# What a MULTIPOLYGON looks like once numbers and blanks are removed.
-WKT_MULTIPOLYGON_SKELETON = r"^MULTIPOLYGON(?:EMPTY|\(\(\(,*\)(?:,\(,*\))*\)(?:,\(\(,*\)(?:,\(,*\))*\))*\))$"
+# A MULTIPOLYGON without numbers and blanks shrinks to one of the forms below:
+# a ring becomes #, a list of rings one ring, a polygon %, a list of polygons one polygon.
+WKT_SHRINKING = [(r"\(,*\)", "#"), (",#", ""), (r"\(#\)", "%"), (",%", "")]
+WKT_SHRUNK = ["MULTIPOLYGON(%)", "MULTIPOLYGONEMPTY"]
 
 
 def bbox_centre_x(bbox: str = "bbox") -> Column:
@@ -83,10 +85,12 @@ def wkt_ring_points(ring_text: Column) -> Column:
 
 def wkt_is_multipolygon(wkt: Column) -> Column:
     """True when the text is a MULTIPOLYGON whose points are all pairs of numbers."""
-    skeleton = F.regexp_replace(F.regexp_replace(wkt, WKT_NUMBER, ""), r"\s+", "")
+    skeleton = F.regexp_replace(F.regexp_replace(F.translate(wkt, "#%", "??"), WKT_NUMBER, ""), r"\s+", "")
+    for pattern, shorter in WKT_SHRINKING:
+        skeleton = F.regexp_replace(skeleton, pattern, shorter)
     numbers_ok = F.forall(
         F.flatten(F.transform(wkt_ring_texts(wkt), lambda r: F.split(F.trim(r), r"\s*,\s*"))),
         lambda p: F.split(F.trim(p), r"\s+").getItem(0).rlike("^" + WKT_NUMBER + "$")
         & F.split(F.trim(p), r"\s+").getItem(1).rlike("^" + WKT_NUMBER + "$")
         & (F.size(F.split(F.trim(p), r"\s+")) == 2))
-    return F.coalesce(skeleton.rlike(WKT_MULTIPOLYGON_SKELETON) & numbers_ok, F.lit(False))
+    return F.coalesce(skeleton.isin(WKT_SHRUNK) & numbers_ok, F.lit(False))

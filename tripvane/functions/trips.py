@@ -87,11 +87,6 @@ def exact_seconds_between(start: str | Column, end: str | Column) -> Column:
     return micros / F.lit(1_000_000.0)
 
 
-def wait_minutes(request: str = "request_datetime", pickup: str = "pickup_datetime") -> Column:
-    """Minutes from request to pickup, fractions of a second kept; may be negative."""
-    return exact_seconds_between(request, pickup) / F.lit(60.0)
-
-
 def flag_set(col: str | Column) -> Column:
     """A flag counts only when it equals ``'Y'`` exactly; NULL counts as unset."""
     return F.coalesce(_c(col) == F.lit("Y"), F.lit(False))

@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripvane.functions.trips import duration_minutes, failing_reasons, is_valid_trip
-from tripvane.sources.schemas import (
-    REQUIRED_TRIP_COLUMNS, TRIP_SCHEMA, check_columns, column_name,
-)
+from tripvane.functions.trips import duration_minutes, is_valid_trip
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:
@@ -39,21 +35,6 @@ def clean_zones(zones: DataFrame) -> DataFrame:
     return zones.drop(*drop)
 
 
-def validate_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Check the required columns, then split rows into cleaned and quarantined.
-
-    Raises ``SchemaMismatch`` when a required column is missing or mistyped.
-    The quarantined rows carry ``reasons``: the failing validity columns in
-    rule order. Both outputs come from one pass: the reasons column is
-    computed once and each side filters on it.
-    """
-    check_columns(trips, REQUIRED_TRIP_COLUMNS, TRIP_SCHEMA)
-    tagged = trips.withColumn("reasons", failing_reasons())
-    cleaned = tagged.where(F.size("reasons") == 0).drop("reasons").transform(with_duration)
-    quarantined = tagged.where(F.size("reasons") > 0)
-    return cleaned, quarantined
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once; NULL equals NULL and NaN equals NaN.
 

@@ -27,7 +27,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         "__offset",
         F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)))
     offsets = offsets.select("__part", F.coalesce("__offset", F.lit(0)).alias("__offset"))
-    ranked = ordered.join(F.broadcast(offsets), "__part", "inner")
+    ranked = ordered.join(offsets, "__part", "inner")
     return (ranked.withColumn(name, (F.col("__offset") + F.col("__pos") + 1).cast("int"))
             .drop("__part", "__mono", "__pos", "__offset"))
 

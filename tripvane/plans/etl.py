@@ -8,22 +8,21 @@ table. Errors propagate: a failing stage stops the run.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripvane.functions.trips import duration_minutes, failing_reasons
+from tripvane.functions.trips import duration_minutes, failing_reasons, is_valid_trip
 from tripvane.operators.cleaning import clean_trips, clean_zones, valid_trips
 from tripvane.operators.enrich import enrich_legacy_trips, enrich_trips, lookup_zone, merged_rows
 from tripvane.plans.common import MERGED_ROWS_SQL, TRIPS, ZONES, legacy_trips, trips, zones
 from tripvane.session import job_folder
 from tripvane.sources.files import (
-    read_csv, read_parquet, remove_folder, table_path, write_csv, write_parquet,
+    read_csv, read_csv_by_name, read_parquet, remove_folder, table_path, write_csv, write_parquet,
 )
 from tripvane.sources.schemas import (
-    CLEAN_ZONE_SCHEMA, REQUIRED_TRIP_COLUMNS, TRIP_SCHEMA, check_columns, with_duration_schema,
+    REQUIRED_TRIP_COLUMNS, TRIP_SCHEMA, ZONE_SCHEMA, check_columns, with_duration_schema,
 )
 
 # File count of the CSV conversion outputs, as the downstream tools expect.
@@ -64,29 +63,35 @@ def build_merged_table(spark: SparkSession, cleaned_trips: DataFrame, cleaned_zo
     return read_parquet(spark, target)
 
 
+def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """The zone lookup from Parquet, or from the CSV export when the path ends in ``.csv``."""
+    return read_csv_by_name(spark, path, ZONE_SCHEMA) if path.endswith(".csv") else read_parquet(spark, path)
+
+
 def run_trip_etl(spark: SparkSession, trips_path: str, zones_path: str, output: str,
                  work: str) -> DataFrame:
     """Convert, clean zones, clean trips and merge, in order; return the merged table.
 
-    Intermediate CSV folders go into a new run folder that this call creates
-    under ``work`` (shared storage), and that run folder is removed after the
-    merge succeeds; nothing else under ``work`` is touched. A failing stage
-    raises and later stages do not run; the final table is replaced as a
-    whole, so a rerun never leaves doubled or stale rows.
+    Each stage writes its own CSV folder under ``work`` (shared storage, used
+    by one run at a time) and replaces what a stopped run left there; the three
+    folders are removed after the merge succeeds, and nothing else under
+    ``work`` is touched. A failing stage raises and later stages do not run;
+    the final table is replaced as a whole, so a rerun never leaves doubled or
+    stale rows. ``zones_path`` is a Parquet table or the lookup's CSV export.
     """
-    run = f"{work.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-    converted, zones_csv, cleaned = f"{run}/converted", f"{run}/zones", f"{run}/cleaned"
+    converted, zones_csv, cleaned = (f"{work.rstrip('/')}/{stage}" for stage in ("converted", "zones", "cleaned"))
     raw = read_parquet(spark, trips_path)
     trip_schema = raw.schema
     convert_trips_to_csv(spark, raw, converted)
-    clean_zones_to_csv(spark, read_parquet(spark, zones_path), zones_csv)
+    zone_rows = clean_zones_to_csv(spark, read_zone_lookup(spark, zones_path), zones_csv)
     clean_trips_to_csv(spark, read_csv(spark, converted, schema=trip_schema), cleaned)
     build_merged_table(
         spark,
         read_csv(spark, cleaned, schema=with_duration_schema(trip_schema)),
-        read_csv(spark, zones_csv, schema=CLEAN_ZONE_SCHEMA),
+        zone_rows,
         output)
-    remove_folder(spark, run)
+    for stage in (converted, zones_csv, cleaned):
+        remove_folder(spark, stage)
     return read_parquet(spark, output)
 
 
@@ -100,12 +105,17 @@ def load_months(spark: SparkSession, batch: DataFrame, zones_df: DataFrame, tabl
     """Merge a batch of raw trips and replace exactly the months it holds in ``table``.
 
     The table is partitioned by pickup year and month. Dynamic partition
-    overwrite replaces the partitions present in the batch and leaves every
-    other month untouched, so reruns and late months never duplicate rows.
+    overwrite replaces the partitions with valid rows and leaves every other
+    month untouched; months of the batch without a valid row are then
+    overwritten with an empty partition. So reruns and late months never
+    duplicate rows, and rows that became invalid do not stay.
     """
+    keys = ["pickup_year", "pickup_month"]
     rows = with_pickup_month(merged_rows(batch, zones_df))
-    write_parquet(rows, table, partition_by=["pickup_year", "pickup_month"],
-                  only_present_partitions=True)
+    write_parquet(rows, table, partition_by=keys, only_present_partitions=True)
+    months = with_pickup_month(batch).groupBy(*keys).agg(F.max(is_valid_trip()).alias("filled"))
+    for month in months.where(~F.coalesce("filled", F.lit(False)) & F.col("pickup_year").isNotNull()).collect():
+        write_parquet(rows.drop(*keys).limit(0), f"{table}/pickup_year={month.pickup_year}/pickup_month={month.pickup_month}")
     return read_monthly_table(spark, table, rows.schema)
 
 
@@ -161,7 +171,7 @@ def merged_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_etl_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job from raw files to the merged table."""
     return run_trip_etl(spark, table_path(data_dir, TRIPS), table_path(data_dir, ZONES),
-                        job_folder(spark, "trip_etl_run", data_dir), job_folder(spark, "trip_etl_work"))
+                        job_folder(spark, "trip_etl_run", data_dir), job_folder(spark, "trip_etl_work", data_dir))
 
 
 def legacy_trip_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ is on later, unseen trips.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import accumulate
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -36,8 +37,6 @@ MAX_MODEL_MILES = 200.0
 
 FORECAST_START = dt.datetime(2023, 3, 25, 0, 0)
 FORECAST_HOURS = 168
-FORECAST_WEEKS = 5
-FORECAST_STATISTIC = "median"
 
 _CATEGORICAL = ["hvfhs_license_num", "hour", "weekday", "pu_zone", "do_zone", "pu_borough", "do_borough"]
 # Classifiers see boroughs rather than single zones: per-zone indicators
@@ -176,40 +175,39 @@ def tip_model(valid_trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
 
 
 def zone_demand_forecast(valid_trips: DataFrame, start: dt.datetime = FORECAST_START,
-                         hours: int = FORECAST_HOURS, weeks: int = FORECAST_WEEKS,
-                         statistic: str = FORECAST_STATISTIC) -> DataFrame:
-    """Hourly pickups per zone for the ``hours`` from ``start``, from the same hour
-    of the week in each of the last ``weeks`` weeks before ``start``.
-
-    ``statistic`` is ``"median"`` (weeks without trips count as 0), which
-    minimises absolute error and ignores one-off spikes, or ``"mean"``.
-    Several weeks damp the noise a single same-hour-last-week value carries.
-    Every zone with a training trip gets every forecast hour. Each forecast
-    cell gathers at most ``weeks`` values, so no group grows with the data.
+                         hours: int = FORECAST_HOURS) -> DataFrame:
+    """Hourly pickups per zone for the ``hours`` from ``start``: the median of the
+    same hour of the week over all weeks before ``start``.
+
+    The median minimises the absolute error and ignores one-off spikes. Weeks
+    without trips in a zone count as 0. Weeks with under half the trips of a
+    typical week hold only stray records, such as those with clock errors, and
+    are left out. Every zone with a training trip gets every forecast hour.
+    A forecast cell gathers one value per week at most.
     """
     begin = ntz_literal(start)
-    end = ntz_literal(start + dt.timedelta(hours=hours - 1))
-    history_from = ntz_literal(start - dt.timedelta(weeks=weeks))
     train = valid_trips.where(F.col("PULocationID").isNotNull() & (F.col("pickup_datetime") < begin))
-    zones_seen = train.select("PULocationID").distinct()
-    grid = zones_seen.select("PULocationID", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("k")).select(
-        "PULocationID", F.timestamp_add("HOUR", F.col("k"), begin).alias("pickup_hour"))
-    recent = (train.where(F.col("pickup_datetime") >= history_from)
-              .groupBy("PULocationID", hour_start("pickup_datetime").alias("h")).agg(F.count(F.lit(1)).alias("n")))
-    shifted = recent.select("PULocationID", "h", "n", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("k")).select(
-        "PULocationID", "n", F.timestamp_add("HOUR", F.col("k") * 168, F.col("h")).alias("pickup_hour"))
-    cells = (shifted.where((F.col("pickup_hour") >= begin) & (F.col("pickup_hour") <= end))
-             .groupBy("PULocationID", "pickup_hour").agg(F.collect_list("n").alias("vals")))
-    if statistic == "mean":
-        value = F.aggregate("vals", F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(weeks))
-    else:
-        padded = F.sort_array(F.concat(F.col("vals"), F.array_repeat(F.lit(0).cast("long"),
-                                                                    F.lit(weeks) - F.size("vals"))))
-        lo, hi = (weeks - 1) // 2, weeks // 2
-        value = (F.get(padded, lo) + F.get(padded, hi)) / F.lit(2.0)
-    return (grid.join(cells.select("PULocationID", "pickup_hour", value.alias("v")),
-                      ["PULocationID", "pickup_hour"], "left")
-            .select("PULocationID", "pickup_hour", F.coalesce("v", F.lit(0.0)).alias("predicted")))
+    hour = hour_start("pickup_datetime")
+    weeks_back = F.ceil(F.timestamp_diff("HOUR", hour, begin) / F.lit(168.0)).cast("int")
+    hourly = materialize(train.groupBy("PULocationID", hour.alias("h"), weeks_back.alias("k"))
+                         .agg(F.count(F.lit(1)).alias("n")))
+    totals = {r.k: r.n for r in hourly.groupBy("k").agg(F.sum("n").alias("n")).collect()}
+    # The typical week is the one that holds the median trip when weeks are sorted by size.
+    sizes = sorted(totals.values())
+    typical = next((n for n, so_far in zip(sizes, accumulate(sizes)) if 2 * so_far >= sum(sizes)), 0)
+    weeks = [k for k, n in totals.items() if 2 * n >= typical]
+    grid = hourly.select("PULocationID").distinct().select(
+        "PULocationID", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("ahead"))
+    cells = (hourly.where(F.col("k").isin(weeks))
+             .groupBy("PULocationID", (F.col("k") * 168 - F.timestamp_diff("HOUR", F.col("h"), begin)).alias("slot"))
+             .agg(F.sort_array(F.collect_list("n"), asc=False).alias("largest")))
+    # Weeks without trips are the zeros at the end of the descending list.
+    low, high = len(weeks) // 2, (len(weeks) - 1) // 2
+    median = sum(F.coalesce(F.get("largest", F.lit(i)), F.lit(0)) for i in (low, high)) / F.lit(2.0)
+    return (grid.join(cells.select("PULocationID", "slot", median.alias("v")),
+                      (F.col("ahead") % 168 == F.col("slot")) & grid["PULocationID"].eqNullSafe(cells["PULocationID"]), "left")
+            .select(grid["PULocationID"], F.timestamp_add("HOUR", F.col("ahead"), begin).alias("pickup_hour"),
+                    F.coalesce("v", F.lit(0.0)).alias("predicted")))
 
 
 def zone_demand_clusters(valid_trips: DataFrame, k: int | None = None, seed: int = 7,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripvane.functions.trips import (
-    count_where, distance_bin, finite, flag_set, hour_of_day, safe_ratio, trip_class,
+    count_where, distance_bin, edge_label, finite, flag_set, hour_of_day, safe_ratio, trip_class,
 )
 from tripvane.operators.counting import side_by_side_counts
 from tripvane.operators.histogram import equal_width_histogram
@@ -73,6 +73,12 @@ def distance_histogram(rows: DataFrame, buckets: int = HISTOGRAM_BUCKETS) -> Dat
     return equal_width_histogram(F.col("trip_miles"), rows, buckets).orderBy("index")
 
 
+def distance_histogram_labels(rows: DataFrame, buckets: int = HISTOGRAM_BUCKETS) -> DataFrame:
+    """The distance histogram as its chart shows it: lower edges as two-decimal labels."""
+    histogram = distance_histogram(rows, buckets)
+    return histogram.select("index", edge_label("bin").alias("label"), "frequency")
+
+
 def shared_ride_report(rows: DataFrame) -> DataFrame:
     """Shared-ride counts and ratios in one row, from a single aggregation."""
     req, match = flag_set("shared_request_flag"), flag_set("shared_match_flag")
@@ -150,6 +156,11 @@ def distance_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance_histogram(merged(spark, data_dir))
 
 
+def distance_histogram_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance histogram of the merged trips with two-decimal labels, ready to draw."""
+    return distance_histogram_labels(merged(spark, data_dir))
+
+
 def shared_ride_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared-ride counts and ratios in one row, from a single aggregation;
     reads the tables of ``data_dir``.

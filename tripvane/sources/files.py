@@ -8,9 +8,8 @@ timestamps keep their microseconds.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that make a write and a read with a declared schema a round trip.
@@ -90,14 +89,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def stream_source_path(path: str) -> tuple[str, str | None]:
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV scan that finds the columns of ``schema`` by the names in the header, in any order."""
+    rows = read_csv(spark, path)
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def stream_source_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Folder to watch and file-name filter for a streamed table.
 
     A table stored as a single file is watched through its folder with a
     name filter, because a file stream needs a folder.
     """
-    if "://" not in path and os.path.isfile(path):
-        return os.path.dirname(path) or ".", os.path.basename(path)
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return folder or ("/" if path.startswith("/") else "."), name
     return path, None
 
 

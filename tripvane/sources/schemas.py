@@ -38,7 +38,6 @@ TRIP_SCHEMA = T.StructType([
     T.StructField("wav_request_flag", T.StringType()),
     T.StructField("wav_match_flag", T.StringType()),
 ])
-TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
 
 # Columns the cleaning and reporting jobs rely on; others pass through.
 REQUIRED_TRIP_COLUMNS = [
@@ -47,17 +46,6 @@ REQUIRED_TRIP_COLUMNS = [
     "shared_request_flag", "shared_match_flag",
 ]
 
-# Legacy for-hire records, spelled as the source spells them.
-LEGACY_TRIP_SCHEMA = T.StructType([
-    T.StructField("dispatching_base_num", T.StringType()),
-    T.StructField("pickup_datetime", NTZ),
-    T.StructField("dropOff_datetime", NTZ),
-    T.StructField("PUlocationID", T.IntegerType()),
-    T.StructField("DOlocationID", T.IntegerType()),
-    T.StructField("SR_Flag", T.IntegerType()),
-    T.StructField("Affiliated_base_number", T.StringType()),
-])
-
 # Zone lookup as exported to CSV.
 ZONE_SCHEMA = T.StructType([
     T.StructField("OBJECTID", T.IntegerType()),
@@ -69,10 +57,6 @@ ZONE_SCHEMA = T.StructType([
     T.StructField("borough", T.StringType()),
 ])
 
-# Zone lookup after the geometry text and export row number are dropped.
-CLEAN_ZONE_SCHEMA = T.StructType(
-    [f for f in ZONE_SCHEMA.fields if f.name not in ("OBJECTID", "the_geom")])
-
 # Attributes the enrichment copies per role, with their output suffix.
 ZONE_ROLE_COLUMNS = [
     ("Shape_Leng", "ShapeLength"),
@@ -103,9 +87,6 @@ def with_duration_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("duration", T.DoubleType())])
 
 
-CLEAN_TRIP_SCHEMA = with_duration_schema(TRIP_SCHEMA)
-
-
 def column_name(df: DataFrame, name: str) -> str:
     """The actual name of column ``name`` in ``df``, matched regardless of case."""
     lowered = name.lower()

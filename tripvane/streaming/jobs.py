@@ -34,12 +34,14 @@ from tripvane.sources.schemas import TRIP_SCHEMA
 
 # Files per micro-batch, so a backlog of landed files is taken in bounded steps.
 MAX_FILES_PER_TRIGGER = 1000
+STATE_ON_DISK = ("spark.sql.streaming.stateStore.providerClass",
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def trip_stream(spark: SparkSession, source: str, schema: T.StructType = TRIP_SCHEMA,
                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Trip records streamed from the Parquet files of ``source`` with a declared schema."""
-    folder, name_filter = stream_source_path(source)
+    folder, name_filter = stream_source_path(spark, source)
     reader = spark.readStream.schema(schema).format("parquet")
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
@@ -50,12 +52,26 @@ def trip_stream(spark: SparkSession, source: str, schema: T.StructType = TRIP_SC
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A configured streaming write, a way to read the table its sink holds, and,
-    for changelog sinks, a way to fold the changelog into its base table."""
+    """A configured streaming write, a way to read the table its sink holds, for
+    changelog sinks a way to fold the changelog into its base table, and the
+    session settings under which the stream starts."""
 
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
     compact: Callable[[], None] | None = None
+    settings: tuple[tuple[str, str], ...] = ()
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start the stream; the session gets its own settings back at once, as a running query keeps those it began with."""
+        conf = SparkSession.active().conf
+        before = {key: conf.get(key, None) for key, _ in self.settings}
+        for key, value in self.settings:
+            conf.set(key, value)
+        try:
+            return self.writer.trigger(**trigger).start()
+        finally:
+            for key, value in before.items():
+                conf.unset(key) if value is None else conf.set(key, value)
 
 
 def run_available(job: StreamJob) -> DataFrame:
@@ -64,13 +80,13 @@ def run_available(job: StreamJob) -> DataFrame:
     Returns the sink's table. Rerunning resumes from the checkpoint and only
     takes files that arrived since.
     """
-    job.writer.trigger(availableNow=True).start().awaitTermination()
+    job.start(availableNow=True).awaitTermination()
     return job.read()
 
 
 def run_every(job: StreamJob, interval: str) -> StreamingQuery:
     """Keep the stream running, starting a micro-batch every ``interval`` (e.g. "1 minute")."""
-    return job.writer.trigger(processingTime=interval).start()
+    return job.start(processingTime=interval)
 
 
 def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
@@ -99,11 +115,15 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, sink: str, checkpoint:
     """Drop exact repeated records however late they come; the first copy is appended.
 
     The de-duplication state holds one entry per distinct record, spread over
-    the shuffle partitions; a state store on disk (RocksDB) keeps it out of
+    the shuffle partitions. It is kept in RocksDB, on disk rather than in
     executor memory.
     """
-    return StreamJob(_file_sink(stream.dropDuplicates(), sink, checkpoint),
-                     lambda: read_sink(spark, sink, stream.schema))
+    # Adding 0.0 makes -0.0 and 0.0 one key; the record itself stays as it came.
+    keys = {f"key_{i}": F.col(f.name) + 0.0 if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+            for i, f in enumerate(stream.schema.fields)}
+    distinct = stream.withColumns(keys).dropDuplicates(list(keys)).select(*stream.columns)
+    return StreamJob(_file_sink(distinct, sink, checkpoint),
+                     lambda: read_sink(spark, sink, stream.schema), settings=(STATE_ON_DISK,))
 
 
 def _batch_partition_writer(sink: str, partition_by: list[str]):
@@ -158,10 +178,19 @@ def changelog_stream(spark: SparkSession, aggregated: DataFrame, sink: str, chec
                      lambda: compact_changelog(spark, sink, aggregated.schema, keys, values))
 
 
-def _base_path(sink: str) -> str:
+def _bases(sink: str) -> str:
+    """Folder of the compacted tables of a changelog, one version per ``upto`` batch."""
     return f"{sink.rstrip('/')}-base"
 
 
+def _newest_base(spark: SparkSession, sink: str) -> tuple[int, str] | None:
+    """The last batch and the path of the newest complete base; Spark marks a finished write with ``_SUCCESS``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_bases(sink)}/upto=*/_SUCCESS")
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath) or []
+    paths = [status.getPath().getParent().toString() for status in found]
+    return max(((int(path.rpartition("=")[2]), path) for path in paths), default=None)
+
+
 def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in [*values, "batch_id"]])
@@ -170,14 +199,11 @@ def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
 def _changes_since_base(spark: SparkSession, sink: str, full: T.StructType) -> DataFrame:
     """The compacted base (if any) and the changelog batches written after it."""
     log = read_sink(spark, sink, full)
-    base_path = _base_path(sink)
-    if not folder_exists(spark, base_path):
-        return log
-    base = spark.read.schema(full).parquet(base_path)
-    covered = base.agg(F.max("batch_id")).first()[0]
-    if covered is None:
+    newest = _newest_base(spark, sink)
+    if newest is None:
         return log
-    return base.unionByName(log.where(F.col("batch_id") > F.lit(covered)))
+    covered, path = newest
+    return spark.read.schema(full).parquet(path).unionByName(log.where(F.col("batch_id") > F.lit(covered)))
 
 
 def latest_per_key(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str],
@@ -193,16 +219,18 @@ def latest_per_key(spark: SparkSession, sink: str, schema: T.StructType, keys: l
 
 def compact_changelog(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str],
                       values: list[str]) -> None:
-    """Fold the changelog into its base table: the latest row of every key so far.
+    """Fold the changelog into a new base table: the latest row of every key so far.
 
-    The base lives beside the sink and only this function writes it; each
-    row keeps the batch id it came from, so readers take changelog batches
-    after the newest one. Safe while the stream runs: the stream only adds
+    Bases live beside the sink, one folder per last batch covered, and readers
+    take the newest complete one and the batches after it. A write that is
+    interrupted leaves the base before it in force. Safe while the stream runs: the stream only adds
     batch partitions to the changelog, which this leaves in place.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     current = materialize(_latest(_changes_since_base(spark, sink, full), keys, values))
-    current.select(*[f.name for f in full.fields]).write.mode("overwrite").parquet(_base_path(sink))
+    covered = current.agg(F.max("batch_id")).first()[0]
+    if covered is not None:
+        current.select(*[f.name for f in full.fields]).write.mode("overwrite").parquet(f"{_bases(sink)}/upto={covered}")
 
 
 def _valid(stream: DataFrame) -> DataFrame:
