@@ -190,5 +190,5 @@ def test_equal_heat_bounds_scale_to_zero(spark, edge_zones):
 
 def test_histogram_labels_have_two_decimals(spark):
     rows = spark.createDataFrame([(0.5,), (1.25,), (40.5,)], "trip_miles double")
-    got = [(r.index, r.label, r.frequency) for r in reports.distance_histogram_labels(rows, buckets=4).orderBy("index").collect()]
+    got = [(r["index"], r.label, r.frequency) for r in reports.distance_histogram_labels(rows, buckets=4).orderBy("index").collect()]
     assert got == [(0, "0.50", 2), (1, "10.50", 0), (2, "20.50", 0), (3, "30.50", 1)]

@@ -1,10 +1,11 @@
-"""Trip and zone cleaning, validation with reasons, and exact de-duplication."""
+"""Trip and zone cleaning, and exact de-duplication."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from tripvane.functions.trips import duration_minutes, is_valid_trip
+from tripvane.sources.schemas import column_name
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:
