@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows
-from tripvane.plans import etl, maps, operations, quality, reports
+from tripvane.plans import etl, fleet, maps, operations, quality, reports
 from tripvane.streaming import jobs as streams
 
 CASES = [
@@ -89,6 +89,10 @@ CASES = [
     (reports.shared_request_share_job, reports.SHARED_REQUEST_SHARE_SQL),
     (reports.shared_effectiveness_job, reports.SHARED_EFFECTIVENESS_SQL),
     (reports.shared_success_ratio_job, reports.SHARED_SUCCESS_RATIO_SQL),
+    (etl.for_hire_trip_history_job, etl.FOR_HIRE_TRIP_HISTORY_SQL),
+    (fleet.trips_in_progress_job, fleet.TRIPS_IN_PROGRESS_SQL),
+    (fleet.pooling_potential_job, fleet.POOLING_POTENTIAL_SQL),
+    (fleet.demand_anomalies_job, fleet.DEMAND_ANOMALIES_SQL),
 ]
 
 

@@ -73,8 +73,8 @@ def duration_minutes(start: str | Column = "pickup_datetime",
     return F.round(clock_seconds_between(s, e) / F.lit(60.0), 2)
 
 
-def exact_seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Seconds from ``start`` to ``end`` with the fraction kept, on the wall clock.
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock.
 
     Subtracting two ``timestamp_ntz`` values gives a day-time interval with
     no time zone involved; its fields are summed in whole microseconds.
@@ -83,8 +83,17 @@ def exact_seconds_between(start: str | Column, end: str | Column) -> Column:
     whole = (F.extract(F.lit("DAY"), iv).cast("long") * 86400
              + F.extract(F.lit("HOUR"), iv).cast("long") * 3600
              + F.extract(F.lit("MINUTE"), iv).cast("long") * 60)
-    micros = whole * 1_000_000 + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("long")
-    return micros / F.lit(1_000_000.0)
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("long")
+
+
+def exact_seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from ``start`` to ``end`` with the fraction kept, on the wall clock."""
+    return micros_between(start, end) / F.lit(1_000_000.0)
+
+
+def clock_micros(ts: str | Column) -> Column:
+    """Microseconds since the start of 1970 on the timestamp's own wall clock."""
+    return micros_between(ntz_literal(dt.datetime(1970, 1, 1)), ts)
 
 
 def flag_set(col: str | Column) -> Column:

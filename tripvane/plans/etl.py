@@ -8,12 +8,11 @@ table. Errors propagate: a failing stage stops the run.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripvane.functions.trips import duration_minutes, failing_reasons, is_valid_trip
+from tripvane.functions.trips import base_number, duration_minutes, failing_reasons, flag_set, is_valid_trip
 from tripvane.operators.cleaning import clean_trips, clean_zones, valid_trips
 from tripvane.operators.enrich import enrich_legacy_trips, enrich_trips, lookup_zone, merged_rows
 from tripvane.plans.common import MERGED_ROWS_SQL, TRIPS, ZONES, legacy_trips, trips, zones
@@ -22,7 +21,7 @@ from tripvane.sources.files import (
     read_csv, read_csv_by_name, read_parquet, remove_folder, table_path, write_csv, write_parquet,
 )
 from tripvane.sources.schemas import (
-    REQUIRED_TRIP_COLUMNS, TRIP_SCHEMA, ZONE_SCHEMA, check_columns, with_duration_schema,
+    REQUIRED_TRIP_COLUMNS, TRIP_SCHEMA, ZONE_SCHEMA, check_columns, column_name, with_duration_schema,
 )
 
 # File count of the CSV conversion outputs, as the downstream tools expect.
@@ -145,6 +144,26 @@ def validate_and_split(spark: SparkSession, trips_df: DataFrame, target: str) ->
     return good, bad
 
 
+def for_hire_history(hv: DataFrame, legacy: DataFrame) -> DataFrame:
+    """High-volume and legacy records in one table with common columns, every row of both.
+
+    ``duration`` is NULL without a drop-off time, and fields that legacy
+    records lack are NULL there.
+    """
+    legacy = legacy.select(*[F.col(column_name(legacy, name)).alias(name) for name in (
+        "dispatching_base_num", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID", "SR_Flag")])
+
+    def common(rows: DataFrame, service: str, shared: Column) -> DataFrame:
+        own = [F.col(name) if name in rows.columns else F.lit(None).cast(TRIP_SCHEMA[name].dataType).alias(name)
+               for name in ("hvfhs_license_num", "trip_miles", "trip_time", "base_passenger_fare")]
+        return rows.select(F.lit(service).alias("service"), own[0], base_number().alias("base_num"), "pickup_datetime",
+                           "dropoff_datetime", "PULocationID", "DOLocationID", duration_minutes().alias("duration"),
+                           shared.alias("shared"), *own[1:])
+
+    return (common(hv, "high_volume", flag_set("shared_match_flag"))
+            .union(common(legacy, "legacy", F.coalesce(F.col("SR_Flag") == 1, F.lit(False)))))
+
+
 def trip_file_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips to a 16-file CSV folder, read back with the trip schema."""
     return convert_trips_to_csv(spark, trips(spark, data_dir),
@@ -181,6 +200,13 @@ def legacy_trip_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, target)
 
 
+def for_hire_trip_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All for-hire records in one Parquet table, replaced on each run, read back."""
+    target = job_folder(spark, "for_hire_trip_history", data_dir)
+    write_parquet(for_hire_history(trips(spark, data_dir), legacy_trips(spark, data_dir)), target)
+    return read_parquet(spark, target)
+
+
 def monthly_trip_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw trips loaded as one batch into the month-partitioned merged table."""
     return load_months(spark, trips(spark, data_dir), zones(spark, data_dir),
@@ -264,3 +290,16 @@ WHERE t.trip_time > 0 AND t.base_passenger_fare > 0 AND t.trip_miles > 0"""
 
 DROPOFF_ZONE_JOIN_SQL = PICKUP_ZONE_JOIN_SQL.replace("PU_", "DO_").replace(
     "t.PULocationID = z.LocationID", "t.DOLocationID = z.LocationID")
+
+FOR_HIRE_TRIP_HISTORY_SQL = """
+SELECT 'high_volume' AS service, hvfhs_license_num, upper(trim(dispatching_base_num)) AS base_num, pickup_datetime,
+       dropoff_datetime, PULocationID, DOLocationID,
+       round(date_diff('second', date_trunc('second', pickup_datetime), date_trunc('second', dropoff_datetime)) / 60.0, 2)
+         AS duration,
+       coalesce(shared_match_flag = 'Y', false) AS shared, trip_miles, trip_time, base_passenger_fare
+FROM fhvhv_trips
+UNION ALL
+SELECT 'legacy', NULL, upper(trim(dispatching_base_num)), pickup_datetime, dropOff_datetime, PUlocationID, DOlocationID,
+       round(date_diff('second', date_trunc('second', pickup_datetime), date_trunc('second', dropOff_datetime)) / 60.0, 2),
+       coalesce(SR_Flag = 1, false), NULL, NULL, NULL
+FROM fhv_trips"""

@@ -12,10 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripvane.functions.trips import clock_seconds_between, month_start, ntz_literal
 from tripvane.operators.cleaning import distinct_rows
-from tripvane.plans.common import VALID_TRIPS_SQL, trips, valid, zones
+from tripvane.plans.common import LEGACY_TRIPS, TRIPS, VALID_TRIPS_SQL, legacy_trips, trips, valid, zones
 from tripvane.sources.schemas import column_name
 
 MAX_PLAUSIBLE_MPH = 80.0
@@ -121,6 +122,42 @@ def idle_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return idle_zones(valid(spark, data_dir), zones(spark, data_dir))
 
 
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, NULLs, different values, rows with the most frequent value, and the range of numbers.
+
+    All NaNs are one value, and so are both zeros; NaN is left out of the
+    range. The table is scanned once: its values are counted per column before
+    the shuffle, so only different values travel, and a frequent value makes no
+    large group.
+    """
+    numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    fractions = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    # Adding zero turns -0.0 into 0.0.
+    value = {c: F.col(f"`{c}`") + F.lit(0.0) if c in fractions else F.col(f"`{c}`") for c in df.columns}
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("place"), value[c].cast("string").alias("value")) for i, c in enumerate(df.columns)])))
+    counts = cells.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
+    number = F.when(F.col("place").isin([df.columns.index(c) for c in numbers]) & (F.col("value") != "NaN"),
+                    F.col("value").try_cast("double"))
+    found = F.col("value").isNotNull()
+    profile = counts.groupBy("place").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(found, 0).otherwise(F.col("n"))).alias("nulls"),
+        F.count("value").alias("distinct_values"), F.max(F.when(found, F.col("n"))).alias("top_count"),
+        F.min(number).alias("min_value"), F.max(number).alias("max_value"))
+    # Columns of an empty table have a row too.
+    names = df.sparkSession.range(1).select(F.posexplode(F.array(*map(F.lit, df.columns))).alias("place", "column_name"))
+    return names.join(profile, "place", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "nulls", "distinct_values", "top_count")],
+        "min_value", "max_value")
+
+
+def trip_file_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, constant columns and value ranges of the high-volume and legacy trip files."""
+    return (column_profile(trips(spark, data_dir), TRIPS)
+            .union(column_profile(legacy_trips(spark, data_dir), LEGACY_TRIPS)))
+
+
 def trip_deduplication_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw trip record once."""
     return distinct_rows(trips(spark, data_dir))

@@ -8,10 +8,14 @@ timestamps keep their microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripvane.sources.schemas import SchemaMismatch
+
 # CSV options that make a write and a read with a declared schema a round trip.
 CSV_ROUND_TRIP = {
     "header": "true",
@@ -96,10 +100,42 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def _parsed(raw: Column, field: T.StructField) -> Column:
+    """``raw`` text as the field's type; a value that does not parse stops the job."""
+    if field.dataType == T.StringType():
+        return raw
+    value = raw.try_cast(field.dataType)
+    problem = F.raise_error(F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), raw))
+    return F.when(raw.isNotNull() & value.isNull(), problem.cast(field.dataType)).otherwise(value)
+
+
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV scan that finds the columns of ``schema`` by the names in the header, in any order."""
-    rows = read_csv(spark, path)
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    """CSV scan of a file, folder or glob that finds the columns of ``schema`` by each file's own header.
+
+    Files may order their columns differently; names match regardless of
+    case. Text comes back exactly, line breaks included, with quotes inside a
+    value doubled. A file without one of the columns raises ``SchemaMismatch``;
+    a row of the wrong length or a value that does not parse stops the job. An
+    empty unquoted cell is NULL.
+
+    The first lines of all files are found in one distributed pass, and files
+    with equal headers are scanned together.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), "value")
+    headers = (lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "place").alias("header"))
+               .groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect())
+    options = {**CSV_ROUND_TRIP, "multiLine": "true", "escape": '"', "mode": "FAILFAST"}
+    parts = []
+    for found in headers:
+        rows = spark.read.options(**options).csv(found.files)
+        names = {name.strip().lower(): name for name in rows.columns}
+        missing = [f.name for f in schema.fields if f.name.lower() not in names]
+        if missing:
+            raise SchemaMismatch(f"no column {', '.join(missing)} in {found.files[0]}")
+        parts.append(rows.select(*[_parsed(F.col(f"`{names[f.name.lower()]}`"), f).alias(f.name) for f in schema.fields]))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
 def stream_source_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
