@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,12 @@ def canonical(text: Column) -> Column:
     return reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, words)
 
 
+def common_licences(spark: SparkSession) -> DataFrame:
+    """The texts that come with the library, as a table ``licence``, ``text``."""
+    rows = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in LICENCE_TEXTS]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
 def known_digests(licences: DataFrame) -> DataFrame:
     """Digest and name of each known licence; a digest with several names gets the first."""
     digest = F.sha2(canonical(without_copyright_lines(F.col("text"))), 256)
@@ -61,6 +66,4 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
 
 def licence_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known licences and notices in every document."""
-    names, bodies = zip(*LICENCE_TEXTS)
-    known = spark.createDataFrame(pa.table({"licence": names, "text": bodies}))
-    return scan_licences(documents(spark, data_dir), known)
+    return scan_licences(documents(spark, data_dir), common_licences(spark))
