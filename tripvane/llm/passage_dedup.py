@@ -62,8 +62,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, unit_words: int = 5)
                    .select(F.col("doc_id").cast("long"), "text")
                    .mapInPandas(units, "digest binary, doc_id long, start int, end int, n_words int, number int"),
                    "text-units")
-    firsts = (found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-              .where(F.col("n") > 1).select("digest", "first"))
+    # Written first, so that the join reads plain shuffles, of which Spark splits those of frequent units.
+    firsts = stored(found.groupBy("digest")
+                    .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+                    .where(F.col("n") > 1).select("digest", "first"), "repeated-units")
     repeats = found.join(firsts, "digest").where(F.struct("doc_id", "start") > F.col("first"))
 
     @F.pandas_udf("array<struct<start: long, end: long, n_words: long, first_doc_id: long, first_start: long>>")
