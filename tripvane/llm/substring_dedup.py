@@ -6,7 +6,9 @@ under the 16 bytes within it that have the smallest hash, and equal strings are
 filed alike. Successive strings filed under the same bytes form a segment.
 Segments whose bytes occur once in the corpus cannot hold a repeat. Of the
 others, one of each kind goes to the task of its bytes, which sorts the
-suffixes and compares neighbours.
+suffixes and compares neighbours. Bytes with more segments than a task should
+sort are split into blocks; each block is sorted alone, and digests of its
+different strings tell which of them other blocks hold too.
 """
 
 from __future__ import annotations
@@ -99,23 +101,23 @@ def compressed(docs: DataFrame) -> DataFrame:
 def segment_texts(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
     """The bytes of the ``chosen`` segments, cut from their documents."""
     wanted = (chosen.groupBy(F.col("doc_id").alias("owner"))
-              .agg(F.collect_list(F.struct("anchor", "content", "start", "n", "many")).alias("wanted")))
+              .agg(F.collect_list(F.struct("anchor", "content", "start", "n", "many", "blocks")).alias("wanted")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["anchor", "content", "n", "many", "segment"]
+        columns = ["anchor", "content", "n", "many", "blocks", "segment"]
         for batch in batches:
             rows = []
             for packed, spots in zip(batch["packed"], batch["wanted"]):
                 text = zstandard.decompress(packed)
-                rows += [(s["anchor"], s["content"], s["n"], s["many"], text[s["start"]:s["start"] + s["n"] + length - 1])
-                         for s in spots]
+                rows += [(s["anchor"], s["content"], s["n"], s["many"], s["blocks"],
+                          text[s["start"]:s["start"] + s["n"] + length - 1]) for s in spots]
                 if len(rows) > 20_000:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
     return (compressed(docs).join(wanted, F.col("doc_id") == F.col("owner")).select("packed", "wanted")
-            .mapInPandas(cut, "anchor long, content long, n int, many boolean, segment binary"))
+            .mapInPandas(cut, "anchor long, content long, n int, many boolean, blocks int, segment binary"))
 
 
 def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -123,12 +125,15 @@ def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 
     Returns ``anchor``, ``content``, and the first and last string of each run
     (``low``, ``high``), counted from the segment's start. A segment that
-    stands for ``many`` equal ones repeats as a whole.
+    stands for ``many`` equal ones repeats as a whole. Segments of anchors split
+    into ``blocks`` add a row with a ``digest`` for each different string;
+    ``high`` is -1 there when the string is already known to repeat.
     """
     sizes = rows["segment"].str.len().to_numpy() + 1
     begins = np.cumsum(sizes) - sizes
     # The byte 0xFF, which no text holds, keeps strings from crossing segments.
-    data = np.frombuffer(b"\xff".join(rows["segment"]) + b"\xff", np.uint8)
+    joined = b"\xff".join(rows["segment"]) + b"\xff"
+    data = np.frombuffer(joined, np.uint8)
     counts = rows["n"].to_numpy()
     owner = np.repeat(np.arange(len(rows)), counts)
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -142,29 +147,48 @@ def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     follows = np.append(False, hit[:-1] & (owner[1:] == owner[:-1]))
     leads = np.append(hit[1:] & (owner[1:] == owner[:-1]), False)
     first, last = np.flatnonzero(hit & ~follows), np.flatnonzero(hit & ~leads)
-    return pd.DataFrame({"anchor": rows["anchor"].to_numpy()[owner[first]], "content": rows["content"].to_numpy()[owner[first]],
-                         "low": place[first], "high": place[last]})
+    split = np.flatnonzero((rows["blocks"].to_numpy() > 1)[owner])
+    digests = [xxhash.xxh3_128_digest(joined[a:a + length]) for a in wanted[split].tolist()]
 
+    def frame(strings: np.ndarray, high: np.ndarray, digest: list[bytes] | None) -> pd.DataFrame:
+        return pd.DataFrame({"anchor": rows["anchor"].to_numpy()[owner[strings]],
+                             "content": rows["content"].to_numpy()[owner[strings]],
+                             "low": place[strings], "high": high, "digest": digest})
 
-def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    runs = frame(first, place[last], None)
+    if not len(split):
+        return runs
+    return pd.concat([runs, frame(split, np.where(hit[split], -1, place[split]), digests).drop_duplicates("digest")])
+
+
+def find_repeats(docs: DataFrame, length: int = LENGTH, segments_per_group: int = SEGMENTS_PER_GROUP) -> DataFrame:
     """Per document (``doc_id``) the runs of strings that also occur elsewhere: ``low`` and ``high`` first byte."""
     listed = stored(list_segments(docs, length), "segments")
     # Written first, so that the join reads plain shuffles, of which Spark splits those of frequent anchors.
     shared = stored(listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where(F.col("uses") > 1)
-                    .select("anchor"), "shared-anchors")
+                    .select("anchor", F.ceil(F.col("uses") / segments_per_group).cast("int").alias("blocks")), "shared-anchors")
     open_segments = stored(listed.join(shared, "anchor"), "shared-segments")
     chosen = (open_segments.groupBy("anchor", "content")
-              .agg(F.min(F.struct("doc_id", "start", "n")).alias("one"), (F.count(F.lit(1)) > 1).alias("many"))
-              .select("anchor", "content", "one.*", "many"))
-    n_groups = max(1, open_segments.count() // SEGMENTS_PER_GROUP)
-    repeats = (segment_texts(docs, chosen, length)
-               .groupBy(F.pmod("anchor", F.lit(n_groups)).alias("group"))
-               .applyInPandas(lambda rows: repeated_strings(rows, length), "anchor long, content long, low long, high long"))
+              .agg(F.min(F.struct("doc_id", "start", "n")).alias("one"), (F.count(F.lit(1)) > 1).alias("many"),
+                   F.max("blocks").alias("blocks"))
+              .select("anchor", "content", "one.*", "many", "blocks"))
+    n_groups = max(1, open_segments.count() // segments_per_group)
+    dealt = F.when(F.col("blocks") > 1, F.xxhash64("anchor", F.pmod("content", "blocks"))).otherwise(F.col("anchor"))
+    found = stored(segment_texts(docs, chosen, length)
+                   .groupBy(F.pmod(dealt, F.lit(n_groups)).alias("group"))
+                   .applyInPandas(lambda rows: repeated_strings(rows, length),
+                                  "anchor long, content long, low long, high long, digest binary"), "repeated-strings")
+    run = ["anchor", "content", "low", "high"]
+    # A string that no block knows to repeat occurs once in each, so these lists are as short as the blocks are few.
+    across = (found.where(F.col("digest").isNotNull()).groupBy("digest")
+              .agg(F.count(F.lit(1)).alias("n"), F.collect_list(F.when(F.col("high") >= 0, F.struct(*run))).alias("open"))
+              .where(F.col("n") > 1).select(F.inline("open")))
+    repeats = found.where(F.col("digest").isNull()).select(*run).union(across)
     return (open_segments.join(repeats, ["anchor", "content"])
             .select("doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")))
 
 
-def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, segments_per_group: int = SEGMENTS_PER_GROUP) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` (the bytes that stay) and the removed ``spans`` of every document.
 
     Texts are UTF-8 bytes, NULL being empty. Each byte covered by a string of
@@ -174,10 +198,11 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``doc_id`` must identify a text: rows that repeat as a whole are copies of
     each other. Rows without ``doc_id`` stay whole and repeat nothing. Other
-    input columns are not read.
+    input columns are not read. ``segments_per_group`` is about how many
+    stretches of text one task sorts at a time.
     """
     body = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    runs = (find_repeats(body, length).groupBy(F.col("doc_id").alias("owner"))
+    runs = (find_repeats(body, length, segments_per_group).groupBy(F.col("doc_id").alias("owner"))
             .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("runs")))
 
     @F.pandas_udf("n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
