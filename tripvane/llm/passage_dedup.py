@@ -2,15 +2,17 @@
 
 Texts are cut into units at line breaks and sentence ends. The digests of the
 normalised units are grouped over all documents, and the occurrence with the
-lowest rank is the original. A run of successive repeated units that is long
-enough is a repeated passage; the original stays and the others go, with the
+lowest rank is the original. Every other occurrence is a repeat, and repeats
+that touch are one passage. The original stays and the others go, with the
 offsets they had in their texts.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -23,44 +25,68 @@ from tripvane.operators.lineage import stored
 UNIT = re.compile(r"[^\s.!?][^\n.!?]*[.!?]*")
 
 
-def text_units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
-    """Start, end, number of words and digest of every unit; case and white space make no difference."""
-    for found in UNIT.finditer(text):
-        words = found[0].lower().split()
-        yield found.start(), found.end(), len(words), xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
+class Stretch(NamedTuple):
+    """Successive units of a text: offsets, the words before its start and its end, and digest."""
+
+    start: int
+    end: int
+    first_word: int
+    last_word: int
+    digest: bytes
+
 
+def text_stretches(text: str, min_words: int) -> Iterator[Stretch]:
+    """Every unit of ``min_words`` words or more, and shorter ones with as many neighbours as that takes.
 
-def repeated_passages(docs: DataFrame, min_words: int = 25, unit_words: int = 5) -> DataFrame:
+    A short unit is joined to the units after it, and also to those before
+    it, so that it is found at either end of a repeated passage. Case and
+    white space make no difference to the digests.
+    """
+    units, before = [], [0]
+    for found in UNIT.finditer(text):
+        words = found[0].lower().split()
+        units.append((found.start(), found.end(), " ".join(words)))
+        before.append(before[-1] + len(words))
+    ranges = set()
+    for i in range(len(units)):
+        after = bisect_left(before, before[i] + min_words)
+        if after <= len(units):
+            ranges.add((i, after))
+        if before[i + 1] >= min_words:
+            ranges.add((bisect_right(before, before[i + 1] - min_words) - 1, i + 1))
+    for i, j in ranges:
+        joined = " ".join(unit[2] for unit in units[i:j])
+        yield Stretch(units[i][0], units[j - 1][1], before[i], before[j],
+                      xxhash.xxh3_128_digest(joined.encode("utf-8", "surrogatepass")))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """Passages that occur earlier: ``doc_id``, ``start``, ``end``, ``n_words``, ``first_doc_id``, ``first_start``.
 
-    Occurrences are ranked by ``doc_id``, then by place in the text. A passage
-    is a run of successive units that all have an earlier occurrence and hold
-    ``min_words`` words together. Units under ``unit_words`` words are too
-    common to tell a repeat; they belong to a passage when they lie within it.
-    Offsets are code points, ``end`` exclusive, and ``first_doc_id`` and
-    ``first_start`` point to the original of the passage's first unit.
+    Occurrences are ranked by ``doc_id``, then by place in the text. Every
+    unit with an earlier occurrence is reported, successive ones as one
+    passage. Units under ``min_words`` words, such as "Mr." or "Yes.", occur
+    everywhere; they count as repeated when they are so together with their
+    neighbours. Offsets are code points, ``end`` exclusive, and
+    ``first_doc_id`` and ``first_start`` point to the original of the
+    passage's beginning.
 
     NULL and empty texts have no units. Rows without ``doc_id`` have no rank
     and are left out. Rows that repeat are occurrences at one and the same
     rank, and none of them is earlier. Other input columns are not read.
     """
 
-    def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                rows = []
-                for doc_id, text in zip(part["doc_id"], part["text"]):
-                    number = 0
-                    for start, end, n_words, digest in text_units(text):
-                        if n_words >= unit_words:
-                            rows.append((digest, doc_id, start, end, n_words, number))
-                            number += 1
-                yield pd.DataFrame(rows, columns=["digest", "doc_id", "start", "end", "n_words", "number"])
+                rows = [(doc_id, *found) for doc_id, text in zip(part["doc_id"], part["text"])
+                        for found in text_stretches(text, min_words)]
+                yield pd.DataFrame(rows, columns=["doc_id", *Stretch._fields])
 
     found = stored(docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
                    .select(F.col("doc_id").cast("long"), "text")
-                   .mapInPandas(units, "digest binary, doc_id long, start int, end int, n_words int, number int"),
+                   .mapInPandas(stretches, "doc_id long, start int, end int, first_word int, last_word int, digest binary"),
                    "text-units")
     # Written first, so that the join reads plain shuffles, of which Spark splits those of frequent units.
     firsts = stored(found.groupBy("digest")
@@ -69,26 +95,26 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, unit_words: int = 5)
     repeats = found.join(firsts, "digest").where(F.struct("doc_id", "start") > F.col("first"))
 
     @F.pandas_udf("array<struct<start: long, end: long, n_words: long, first_doc_id: long, first_start: long>>")
-    def runs(units: pd.Series) -> pd.Series:
-        return units.map(lambda rows: _runs(rows, min_words))
+    def merged(repeats: pd.Series) -> pd.Series:
+        return repeats.map(_merged)
 
     per_document = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(
-        F.struct("number", "start", "end", "n_words", "first"))).alias("units"))
-    return per_document.select("doc_id", F.inline(runs("units")))
-
-
-def _runs(units: list[dict], min_words: int) -> list[dict]:
-    """Successive units merged into passages, without those under ``min_words`` words."""
-    passages, last = [], None
-    for unit in units:
-        if last is not None and unit["number"] <= last + 1:
-            passages[-1]["end"] = unit["end"]
-            passages[-1]["n_words"] += unit["n_words"] * (unit["number"] > last)
-        else:
-            passages.append({"start": unit["start"], "end": unit["end"], "n_words": unit["n_words"],
-                             "first_doc_id": unit["first"]["doc_id"], "first_start": unit["first"]["start"]})
-        last = unit["number"]
-    return [p for p in passages if p["n_words"] >= min_words]
+        F.struct("first_word", "last_word", "start", "end", "first"))).alias("repeats"))
+    return per_document.select("doc_id", F.inline(merged("repeats")))
+
+
+def _merged(repeats: list[dict]) -> list[dict]:
+    """Repeats in order of their first word, those that touch or overlap as one passage."""
+    passages, first_word, last_word = [], 0, -1
+    for repeat in repeats:
+        if repeat["first_word"] > last_word:
+            passages.append({"start": repeat["start"], "end": repeat["end"],
+                             "first_doc_id": repeat["first"]["doc_id"], "first_start": repeat["first"]["start"]})
+            first_word = repeat["first_word"]
+        last_word = max(last_word, repeat["last_word"])
+        passages[-1]["end"] = max(passages[-1]["end"], repeat["end"])
+        passages[-1]["n_words"] = last_word - first_word
+    return passages
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
