@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripvane.llm.tables import documents, packed
+from tripvane.llm.tables import documents
 from tripvane.operators.lineage import stored
 
 UNIT = re.compile(r"[^\s.!?][^\n.!?]*[.!?]*")
@@ -118,19 +118,22 @@ def _merged(repeats: list[dict]) -> list[dict]:
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` with the ``passages`` cut out of ``text``, and ``kept``: the original offsets of what stays.
+    """``docs`` with the ``passages`` cut out of ``text``, ``removed``: those passages, and ``kept``: what stays.
 
-    NULL texts stay NULL. ``kept`` replaces an input column of that name.
+    Both are in the original offsets and in order. NULL texts stay NULL, and
+    documents without passages stay as they are. The new columns replace input
+    columns of the same name.
     """
+    details = [c for c in passages.columns if c not in ("doc_id", "start", "end")]
     cuts = (passages.groupBy(F.col("doc_id").alias("cut_id"))
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")))
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end", *details))).alias("cuts")))
 
     @F.pandas_udf("text string, kept array<struct<start: long, end: long>>")
     def cut(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
         rows = []
         for text, gone in zip(texts, cuts):
             at, kept = 0, []
-            for span in [] if gone is None else gone:
+            for span in gone:
                 if span["start"] > at:
                     kept.append({"start": at, "end": span["start"]})
                 at = max(at, span["end"])
@@ -139,11 +142,16 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             rows.append((None if text is None else "".join(text[k["start"]:k["end"]] for k in kept), kept))
         return pd.DataFrame(rows, columns=["text", "kept"])
 
-    edited = packed(docs).join(cuts, F.col("doc_id") == F.col("cut_id"), "left").select("row", cut("text", "cuts").alias("edit"))
+    # The text travels once, inside the row.
+    edited = (docs.select(F.struct("*").alias("row")).join(cuts, F.col("row.doc_id") == F.col("cut_id"), "left")
+              .select("row", F.coalesce("cuts", F.array()).alias("removed"))
+              .withColumn("edit", cut("row.text", F.transform("removed", lambda c: F.struct(c["start"], c["end"])))))
     return edited.select(*[F.col("edit.text") if c == "text" else F.col("row").getField(c).alias(c)
-                           for c in docs.columns if c != "kept"], "edit.kept")
+                           for c in docs.columns if c not in ("removed", "kept")], "removed", "edit.kept")
 
 
 def passage_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages of the documents that occur earlier in the corpus, each with its original."""
-    return repeated_passages(documents(spark, data_dir))
+    """What is removed from every document because it occurs earlier, what stays, and the digest of the text left."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return (without_passages(docs, repeated_passages(docs))
+            .select("doc_id", "removed", "kept", F.sha2("text", 256).alias("kept_sha256")))
