@@ -3,14 +3,15 @@
 Words and word pairs are hashed into a fixed number of buckets. Two
 multinomials over the buckets are estimated, one from trusted documents and
 one from the whole corpus; a document's score is the mean log ratio of its
-words and pairs under the two. The threshold is a low quantile of the scores of
-trusted documents that the multinomials have not seen, so one and the same cut
-applies to every document.
+words and pairs under the two. The threshold lies below the scores of trusted
+documents that the multinomials have not seen, by a multiple of their spread, so
+one and the same cut applies to every document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -75,11 +76,21 @@ def trusted_sample(judged: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
             .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(limit))
 
 
+def threshold(scores: np.ndarray, trusted_share: float) -> float:
+    """The score that ``trusted_share`` of normally distributed ``scores`` reach.
+
+    The spread is taken between the median and the lowest tenth, so a few
+    documents wrongly labelled as good do not move the threshold.
+    """
+    low, middle = np.quantile(scores, [0.1, 0.5])
+    return float(middle - (middle - low) * NormalDist().inv_cdf(trusted_share) / NormalDist().inv_cdf(0.9))
+
+
 def fit(docs: DataFrame, judged: DataFrame, trusted_share: float = 0.999, smoothing: float = 10.0) -> QualityModel:
     """Count the buckets of every document and of half the trusted ones, and set the threshold by the other half.
 
-    ``trusted_share`` of the trusted documents held out score at least the
-    threshold. ``smoothing`` counts are added to what is found and to what is
+    About ``trusted_share`` of the trusted documents reach the threshold, see
+    :func:`threshold`. ``smoothing`` counts are added to what is found and to what is
     expected in a bucket, so that rare buckets say little.
     Only per-bucket totals and the trusted documents' scores reach the driver.
     """
@@ -119,7 +130,7 @@ def fit(docs: DataFrame, judged: DataFrame, trusted_share: float = 0.999, smooth
     unseen = body.join(held_out, F.col("doc_id") == F.col("trusted_id")).select(scores("text").alias("score")).toPandas()
     if unseen.empty:
         return QualityModel(None, 0.0)
-    return QualityModel(ratios, float(np.quantile(unseen["score"], 1 - trusted_share, method="lower")))
+    return QualityModel(ratios, threshold(unseen["score"].to_numpy(), trusted_share))
 
 
 def quality_rules(docs: DataFrame, judged: DataFrame) -> DataFrame:
