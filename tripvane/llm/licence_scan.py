@@ -19,12 +19,14 @@ from tripvane.llm.tables import documents
 
 # Spellings taken as equal, the second one standing for both.
 SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
-             ("copyright owner", "copyright holder"), ("authorisation", "authorization"), ("organisation", "organization")]
+             ("copyright owner", "copyright holder"), ("authorisation", "authorization"), ("organisation", "organization"),
+             ("https", "http")]
 
 
 def without_copyright_lines(text: Column) -> Column:
-    """``text`` without lines that begin by claiming copyright."""
-    return F.regexp_replace(text, r"(?im)^[ \t]*(?:copyright|\(c\)|©)(?=[ \t]*(?:\(c\)|©|[0-9])).*$", "")
+    """``text`` without lines that begin by claiming copyright or only reserve all rights."""
+    return F.regexp_replace(text, r"(?im)^[ \t]*(?:(?:copyright|\(c\)|©)(?=[ \t]*(?:\(c\)|©|[0-9])).*"
+                                  r"|all rights reserved[.!]?[ \t]*)$", "")
 
 
 def canonical(text: Column) -> Column:

@@ -1,4 +1,9 @@
-"""Texts of common licences and licence notices, to look documents up by."""
+"""Texts of common licences and licence notices, to look documents up by.
+
+Short licences stand here; the long ones are files in ``licences``, named after the licence.
+"""
+
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -46,6 +51,22 @@ LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON A
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+# After these words some licences tell how to apply them, which copies often leave out.
+_LAST_WORDS = "END OF TERMS AND CONDITIONS"
+
+
+def _long_licences() -> list[tuple[str, str]]:
+    """The licences kept as files, and their terms alone where instructions follow, with and without the last words."""
+    found = []
+    for file in sorted(files("tripvane.llm").joinpath("licences").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        found.append((name, text))
+        terms, last_words, _ = text.partition(_LAST_WORDS)
+        if last_words:
+            found += [(name, terms + last_words), (name, terms)]
+    return found
+
+
 # (licence, text): whole licences and the one-sentence notices that stand for them.
 LICENCE_TEXTS = [
     ("MIT", MIT),
@@ -65,4 +86,5 @@ LICENCE_TEXTS = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_long_licences(),
 ]
