@@ -33,6 +33,7 @@ class Item(NamedTuple):
     item_id: int
     text: str
     errors: int
+    whole_words: bool = False
 
 
 def normal(text: str) -> str:
@@ -94,6 +95,10 @@ class LeakFinder:
         for last, (length, places) in self.pieces.iter(text):
             for number, offset in places:
                 item, start = self.items[number], last + 1 - length - offset
+                if item.whole_words:
+                    if not (text[max(start - 1, 0):start].isalnum() or text[last + 1:last + 2].isalnum()):
+                        best[number] = 0
+                    continue
                 # Hits that place the item within its errors of each other share one comparison.
                 slot = start // (item.errors + 1)
                 if best.get(number) == 0 or (number, slot) in tried:
@@ -113,29 +118,31 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
 
     Both sides are compared in lower case with white space as single blanks.
     An item is found when some passage is within ``error_share`` of the item's
-    length in edits. Items under ``min_chars`` characters (NULL and empty ones
-    too) are not searched for, since everyday phrases would match them. NULL
-    texts contain nothing, and other input columns are not read. Repeated
+    length in edits. Items under ``min_chars`` characters are found as exact
+    whole words only, since everyday phrases come close to them; NULL and empty
+    ones are not searched for. NULL texts contain nothing, and other input columns are not read. Repeated
     documents are reported once per row, repeated items once.
 
     Items go to the tasks in blocks of about ``block_chars`` characters, so a
     benchmark of any size is searched for, in as many passes as it has blocks.
     """
     text = F.trim(F.regexp_replace(F.lower(F.col("text")), r"\s+", " "))
-    usable = items.where(F.length(text) >= min_chars).select("item_id", "text").distinct()
+    usable = items.where(F.length(text) > 0).select("item_id", "text").distinct()
     total = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(total / block_chars))
     return reduce(DataFrame.union, [
-        _find_block(docs, usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number), error_share)
+        _find_block(docs, usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number), error_share, min_chars)
         for number in range(n_blocks)])
 
 
-def _find_block(docs: DataFrame, items: DataFrame, error_share: float) -> DataFrame:
+def _find_block(docs: DataFrame, items: DataFrame, error_share: float, min_chars: int) -> DataFrame:
     """The leaks of one block of items; its size is bounded, so every task gets it whole."""
     wanted = []
     for row in items.collect():
         text = normal(row.text)
-        wanted.append(Item(row.item_id, text, int(len(text) * error_share)))
+        short = len(text) < min_chars
+        if text:
+            wanted.append(Item(row.item_id, text, 0 if short else int(len(text) * error_share), short))
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
