@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows
-from tripvane.plans import etl, fleet, maps, operations, quality, reports
+from tripvane.plans import etl, fleet, maps, operations, quality, reports, services, summaries
 from tripvane.streaming import jobs as streams
 
 CASES = [
@@ -93,6 +93,12 @@ CASES = [
     (fleet.trips_in_progress_job, fleet.TRIPS_IN_PROGRESS_SQL),
     (fleet.pooling_potential_job, fleet.POOLING_POTENTIAL_SQL),
     (fleet.demand_anomalies_job, fleet.DEMAND_ANOMALIES_SQL),
+    (fleet.zone_car_balance_job, fleet.ZONE_CAR_BALANCE_SQL),
+    (services.last_high_volume_pickup_job, services.LAST_HIGH_VOLUME_PICKUP_SQL),
+    (services.base_sessions_job, services.BASE_SESSIONS_SQL),
+    (services.company_price_index_job, services.COMPANY_PRICE_INDEX_SQL),
+    (summaries.fare_subtotals_job, summaries.FARE_SUBTOTALS_SQL),
+    (summaries.public_trip_release_job, summaries.PUBLIC_TRIP_RELEASE_SQL),
 ]
 
 

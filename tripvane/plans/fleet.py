@@ -1,5 +1,5 @@
 """Fleet planning: trips under way at once, trips that could have shared a car,
-and hours with unusual demand.
+cars needed in each zone, and hours with unusual demand.
 
 The trips are first reduced to counts per moment, ten-minute slot or hour, so
 the windows that follow order those counts and not the trips. A company or
@@ -21,6 +21,7 @@ from tripvane.sources.schemas import column_name
 
 HOUR_MICROS = 3_600_000_000
 MINUTE_MICROS = 60_000_000
+DAY_MICROS = 24 * HOUR_MICROS
 
 
 def trips_in_progress(valid_trips: DataFrame) -> DataFrame:
@@ -108,6 +109,30 @@ def demand_anomalies(valid_trips: DataFrame, start: dt.date = PERIOD_START, end:
             .where(F.abs("score") > threshold))
 
 
+def zone_car_balance(valid_trips: DataFrame) -> DataFrame:
+    """Cars that each company needs standing in each zone at midnight if none drives there empty.
+
+    A trip takes a car from its pickup zone and leaves it at its drop-off zone ``trip_time`` seconds later,
+    where it can serve a pickup at once. Trips need both zone ids; records equal in every column count once.
+    """
+    start = clock_micros("pickup_datetime")
+    known = distinct_rows(valid_trips).where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+    moves = known.select("hvfhs_license_num", F.inline(F.array(
+        F.struct(F.col("PULocationID").alias("LocationID"), start.alias("at"), F.lit(1).alias("pickup")),
+        F.struct(F.col("DOLocationID").alias("LocationID"), (start + F.col("trip_time") * 1_000_000).alias("at"), F.lit(0).alias("pickup")))))
+    moments = (moves.groupBy("hvfhs_license_num", "LocationID", "at")
+               .agg(F.sum("pickup").alias("pickups"), F.sum(1 - F.col("pickup")).alias("arrivals"))
+               .withColumn("day", F.floor(F.col("at") / DAY_MICROS).cast("int")))
+    zone_day = ["hvfhs_license_num", "LocationID", "day"]
+    so_far = Window.partitionBy(*zone_day).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return (moments.withColumn("missing", F.sum(F.col("pickups") - F.col("arrivals")).over(so_far))
+            .groupBy(*zone_day)
+            .agg(F.sum("pickups").alias("pickups"), F.sum("arrivals").alias("arrivals"),
+                 F.greatest(F.max("missing"), F.lit(0)).alias("cars_at_start"))
+            .withColumn("day", F.date_from_unix_date("day"))
+            .withColumn("cars_at_end", F.col("cars_at_start") + F.col("arrivals") - F.col("pickups")))
+
+
 def trips_in_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips each company had under way at one moment, per hour, to size fleets."""
     return trips_in_progress(valid(spark, data_dir))
@@ -118,6 +143,11 @@ def pooling_potential_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooling_potential(valid(spark, data_dir), zones(spark, data_dir))
 
 
+def zone_car_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars needed at midnight and left at the end of the day, per company, zone and day."""
+    return zone_car_balance(valid(spark, data_dir))
+
+
 def demand_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a zone had unusually many or few pickups."""
     return demand_anomalies(valid(spark, data_dir))
@@ -157,3 +187,12 @@ u AS (SELECT id, h, n, median(n) OVER (PARTITION BY id, dayofweek(h), hour(h)) A
 SELECT id AS PULocationID, h AS pickup_hour, CAST(n AS BIGINT) AS trips, CAST(usual AS DOUBLE) AS usual,
        (n - usual) / sqrt(greatest(usual, 1)) AS score
 FROM u WHERE abs((n - usual) / sqrt(greatest(usual, 1))) > 3"""
+
+ZONE_CAR_BALANCE_SQL = "WITH " + VALID_TRIPS_SQL + """,
+t AS (SELECT * FROM (SELECT DISTINCT * FROM valid) WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL),
+m AS (SELECT hvfhs_license_num AS c, PULocationID AS z, pickup_datetime AS ts, 1 AS p, 0 AS a FROM t
+      UNION ALL SELECT hvfhs_license_num, DOLocationID, pickup_datetime + to_seconds(trip_time), 0, 1 FROM t),
+r AS (SELECT *, CAST(ts AS DATE) AS day, sum(p - a) OVER (PARTITION BY c, z, CAST(ts AS DATE) ORDER BY ts) AS missing FROM m)
+SELECT c AS hvfhs_license_num, z AS LocationID, day, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(a) AS BIGINT) AS arrivals,
+       CAST(greatest(max(missing), 0) AS BIGINT) AS cars_at_start,
+       CAST(greatest(max(missing), 0) + sum(a) - sum(p) AS BIGINT) AS cars_at_end FROM r GROUP BY 1, 2, 3"""
