@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 
+from tripvane.functions.trips import edge_label
 from tripvane.plans import fleet, quality, reporting_run
 from tripvane.plans.common import shapes, trips, zones
 from tripvane.sources.files import read_csv_by_name, read_parquet
@@ -67,7 +68,7 @@ def test_reporting_run_stores_and_lists_figures(spark, odd, scratch):
     total = got.where("report = 'shared_ride_report' AND measure = 'total_trips' AND item IS NULL").first().value
     assert total == read_parquet(spark, f"{scratch}/merged_trips").count()
     assert got.where("report = 'distance_histogram'").count() == 20
-    rounded = spark.createDataFrame([(0.015,), (2.5,), (None,)], "x double").select(reporting_run.two_decimals("x")).collect()
+    rounded = spark.createDataFrame([(0.015,), (2.5,), (None,)], "x double").select(edge_label("x")).collect()
     assert [r[0] for r in rounded] == ["0.01", "2.50", None]
 
 

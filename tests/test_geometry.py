@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
-from tests.shapefile_writer import encode_dbf, encode_polygons, write_zone_fileset
 from pyspark.sql import functions as F
 
 from tripvane.functions.geometry import wkt_is_multipolygon
@@ -14,6 +14,7 @@ from tripvane.plans import maps
 from tripvane.sources.files import read_table
 from tripvane.sources.schemas import SHAPE_SCHEMA
 from tripvane.sources.shapefile import decode_dbf, decode_polygons, read_shapefiles
+from tripvane.sources.shapefile_writer import encode_dbf, encode_polygons, write_shapefiles
 
 
 def _square(x0, y0, side, clockwise=True):
@@ -131,9 +132,9 @@ def test_space_padded_dbf_text_is_trimmed():
 
 def test_shapefile_sets_read_back_exactly(spark, odd, scratch):
     shapes = read_table(spark, odd, "zone_shapes")
-    rows = [r.asDict(recursive=True) for r in shapes.collect()]
-    for i in range(3):
-        write_zone_fileset(f"{scratch}/sets/sub{i % 2}", f"part{i}", rows[i::3])
+    sets = write_shapefiles(shapes.repartition(3), f"file:{scratch}/sets/sub", 50)
+    assert sets == sum(name.endswith(".shp") for name in os.listdir(f"{scratch}/sets/sub")) >= 6
+    write_shapefiles(shapes.repartition(3), f"{scratch}/sets/sub", 50)
     back = read_shapefiles(spark, f"{scratch}/sets")
     assert back.schema == SHAPE_SCHEMA
     assert back.exceptAll(shapes).count() == 0 and shapes.exceptAll(back).count() == 0

@@ -6,6 +6,7 @@ this test."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,8 +165,11 @@ def test_repeated_zone_ids_can_be_refused(cleaned, edge_zones):
 
 def test_edge_labels_have_two_decimals(spark):
     from tripvane.functions.trips import edge_label
-    df = spark.createDataFrame([(2.5,), (10.0,), (438.75347,)], "x double")
-    assert [r[0] for r in df.select(edge_label("x")).collect()] == ["2.50", "10.00", "438.75"]
+    rng = random.Random(1)
+    edges = [2.5, 10.0, 438.75347, 0.125, 0.375, 2.675, 1.005, 0.0, 99.995, 99.999, -0.5, 1e9 + 0.125]
+    edges += [i / 8 for i in range(200)] + [round(rng.uniform(0, 900), 3) for _ in range(2000)] + [rng.uniform(0, 1e6) for _ in range(500)]
+    df = spark.createDataFrame([(x,) for x in edges], "x double")
+    assert [r[0] for r in df.select(edge_label("x")).collect()] == [f"{x:.2f}" for x in edges]
 
 
 def test_nan_miles_fall_through_to_long(spark):

@@ -166,8 +166,19 @@ def base_number(col: str | Column = "dispatching_base_num") -> Column:
 
 
 def edge_label(value: str | Column) -> Column:
-    """A bucket edge written with two decimals, for chart axes."""
-    return F.format_string("%.2f", _c(value))
+    """A bucket edge written with two decimals, for chart axes.
+
+    The number's exact binary value is rounded and true halves go to the even digit, so 0.125 becomes
+    0.12 and 2.675, which is stored slightly below, 2.67. Spark's own formatting rounds both up.
+    """
+    size = F.abs(_c(value))
+    cents = F.floor(size * 100)
+    # Half of the digits at a time, the number can be multiplied by 200 without an error.
+    high = size.cast("float").cast("double")
+    over_half = (high * 200 - (cents * 2 + 1)) + (size - high) * 200
+    rounded = cents + F.when((over_half > 0) | ((over_half == 0) & (cents % 2 == 1)), 1).otherwise(0)
+    sign = F.when(_c(value) < 0, "-").otherwise("")
+    return F.concat(sign, F.floor(rounded / 100).cast("string"), F.lit("."), F.lpad((rounded % 100).cast("string"), 2, "0"))
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

@@ -6,8 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tripvane.functions.trips import edge_label
 from tripvane.operators.cleaning import clean_trips, clean_zones
 from tripvane.plans import maps, reports
 from tripvane.plans.common import shapes, trips, zones
@@ -21,19 +21,13 @@ LABEL_COLUMNS = {"fare_by_distance": "mile_bin", "trip_class_counts": "trip_type
                  "dropoff_heat": "LocationID"}
 
 
-@F.udf(returnType=T.StringType())
-def two_decimals(value: float | None) -> str | None:
-    """The number rounded from its exact binary value; Spark's own formatting rounds its shortest decimal form."""
-    return None if value is None else f"{value:.2f}"
-
-
 def figures(report: str, rows: DataFrame) -> DataFrame:
     """A row per figure of ``report``: its label ``item``, the column ``measure`` and the ``value`` as a double."""
     label = LABEL_COLUMNS.get(report)
     measures = [c for c in rows.columns if c != label]
     item = F.col(label).cast("string") if label else F.lit(None).cast("string")
     if report == "distance_histogram":
-        measures, item = ["frequency"], two_decimals("bin")
+        measures, item = ["frequency"], edge_label("bin")
     values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
     return rows.select(F.lit(report).alias("report"), item.alias("item"), F.inline(values))
 

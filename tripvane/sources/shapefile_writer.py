@@ -1,4 +1,4 @@
-"""Writes small polygon shapefiles and dBase tables for reader tests.
+"""Writes zone rows as polygon shapefiles with their dBase attribute tables.
 
 Character fields are padded with NUL bytes and sized one byte longer than
 the longest value, so values with trailing blanks are stored exactly.
@@ -6,8 +6,19 @@ the longest value, so values with trailing blanks are stored exactly.
 
 from __future__ import annotations
 
-import os
 import struct
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame
+
+from tripvane.sources.schemas import SHAPE_SCHEMA
+
+# Shape records in one file set, at most; the format limits a file to 2 GB.
+RECORDS_PER_SET = 10_000
 
 
 def _bbox(points):
@@ -39,14 +50,12 @@ def encode_polygons(shapes: list[dict | None]) -> tuple[bytes, bytes]:
         return (struct.pack(">7i", 9994, 0, 0, 0, 0, 0, total_bytes // 2)
                 + struct.pack("<2i", 1000, 5) + struct.pack("<8d", *box, 0.0, 0.0, 0.0, 0.0))
 
-    records, index, offset = b"", b"", 100
+    records, index, offset = [], [], 100
     for i, body in enumerate(bodies, start=1):
-        records += struct.pack(">2i", i, len(body) // 2) + body
-        index += struct.pack(">2i", offset // 2, len(body) // 2)
+        records.append(struct.pack(">2i", i, len(body) // 2) + body)
+        index.append(struct.pack(">2i", offset // 2, len(body) // 2))
         offset += 8 + len(body)
-    shp = header(100 + len(records)) + records
-    shx = header(100 + len(index)) + index
-    return shp, shx
+    return header(offset) + b"".join(records), header(100 + 8 * len(index)) + b"".join(index)
 
 
 def encode_dbf(fields: list[tuple[str, str]], rows: list[list], encoding: str = "utf-8") -> bytes:
@@ -78,17 +87,53 @@ def encode_dbf(fields: list[tuple[str, str]], rows: list[list], encoding: str =
     return out + b"\x1a"
 
 
-def write_zone_fileset(folder: str, stem: str, rows: list[dict]) -> None:
+def write_zone_fileset(files: fs.FileSystem, stem: str, rows: list[dict]) -> None:
     """Write ``stem``.shp/.shx/.dbf/.cpg holding zone rows (LocationID, zone, borough, geometry)."""
-    os.makedirs(folder, exist_ok=True)
     shapes = [None if r.get("points") is None else
-              {"bbox": (r["bbox"]["xmin"], r["bbox"]["ymin"], r["bbox"]["xmax"], r["bbox"]["ymax"]),
+              {"bbox": tuple(r["bbox"][edge] for edge in ("xmin", "ymin", "xmax", "ymax")),
                "parts": list(r["parts"]), "points": [(p["x"], p["y"]) for p in r["points"]]}
               for r in rows]
     shp, shx = encode_polygons(shapes)
     dbf = encode_dbf([("LocationID", "N"), ("zone", "C"), ("borough", "C")],
                      [[r["LocationID"], r["zone"], r["borough"]] for r in rows])
-    base = os.path.join(folder, stem)
     for ext, data in ((".shp", shp), (".shx", shx), (".dbf", dbf), (".cpg", b"UTF-8")):
-        with open(base + ext, "wb") as fh:
-            fh.write(data)
+        with files.open_output_stream(stem + ext) as out:
+            out.write(data)
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or address, and the path within it."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem(), "/" + (rest or path).lstrip("/") if colon else path
+    return fs.FileSystem.from_uri(path)
+
+
+def write_shapefiles(shape_rows: DataFrame, folder: str, records_per_set: int = RECORDS_PER_SET) -> int:
+    """Write zone shape rows as shapefile sets below ``folder``; returns the number of sets.
+
+    Each task writes its own rows, at most ``records_per_set`` to a set. A task that
+    runs again writes the same files again.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, root = file_system(folder)
+        files.create_dir(root)
+        waiting, number, part = [], 0, TaskContext.get().partitionId()
+
+        def save(rows: list[dict]) -> None:
+            write_zone_fileset(files, f"{root}/zones-{part:05d}-{number:03d}", rows)
+
+        for batch in batches:
+            waiting += batch.to_dict("records")
+            while len(waiting) >= records_per_set:
+                save(waiting[:records_per_set])
+                waiting, number = waiting[records_per_set:], number + 1
+        if waiting:
+            save(waiting)
+            number += 1
+        yield pd.DataFrame({"sets": [number]})
+
+    rows = shape_rows.select(*SHAPE_SCHEMA.names)
+    return sum(row.sets for row in rows.mapInPandas(write, "sets long").collect())
