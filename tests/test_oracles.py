@@ -76,6 +76,7 @@ CASES = [
     (streams.stream_zone_hourly_pickups_job, operations.ZONE_HOURLY_DEMAND_SQL),
     (streams.stream_company_daily_revenue_job, operations.COMPANY_DAILY_REVENUE_SQL),
     (streams.stream_location_activity_job, operations.VALID_LOCATION_ACTIVITY_SQL),
+    (streams.stream_contested_pickups_job, streams.CONTESTED_PICKUPS_SQL),
     (etl.valid_trips_job, etl.VALID_TRIPS_SQL),
     (etl.pickup_zone_join_job, etl.PICKUP_ZONE_JOIN_SQL),
     (etl.dropoff_zone_join_job, etl.DROPOFF_ZONE_JOIN_SQL),

@@ -9,12 +9,13 @@ import sys
 
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck_rows
 from tripvane.operators.cleaning import distinct_rows
 from tripvane.operators.enrich import merged_rows
 from tripvane.plans import operations, reports
 from tripvane.operators.cleaning import valid_trips
 from tripvane.sources.files import read_table, stream_source_path
+from tripvane.sources.schemas import LEGACY_TRIP_SCHEMA, TRIP_SCHEMA
 from tripvane.streaming import jobs
 
 
@@ -182,6 +183,7 @@ def test_interrupted_compaction_changes_nothing(spark, odd, scratch):
 SECOND_RUN = """
 import sys
 from tripvane.session import build_session
+from tripvane.sources.schemas import LEGACY_TRIP_SCHEMA, TRIP_SCHEMA
 from tripvane.streaming import jobs
 spark = build_session("local[2]", checkpoint_dir=sys.argv[1])
 print("ROWS", jobs.trip_stream_ingest_job(spark, sys.argv[2]).count())
@@ -205,3 +207,33 @@ def test_a_second_application_resumes_the_stream(spark, odd, scratch):
         os.remove(f"{scratch}/data/fhvhv_trips.parquet/{name}")
     _land(spark, trips, f"{scratch}/data/fhvhv_trips.parquet", 1, start=2)
     assert run() == 2 * merged_rows(trips, read_table(spark, odd, "taxi_zones")).count()
+
+
+def test_contested_pickups_in_any_order(spark, odd, scratch):
+    trips, legacy = read_table(spark, odd, "fhvhv_trips"), read_table(spark, odd, "fhv_trips")
+    expected = duck_rows(odd, jobs.CONTESTED_PICKUPS_SQL)
+    # Whole tables in one batch each are covered elsewhere: here either table runs ahead, a file at a time, with a restart.
+    for first, second in (("high", "old"), ("old", "high")):
+        root = f"{scratch}/{first}"
+        _land(spark, trips if first == "high" else legacy, f"{root}/{first}", 3)
+        _land(spark, (legacy if first == "high" else trips).limit(1), f"{root}/{second}", 1)
+
+        def run():
+            streams = [jobs.trip_stream(spark, f"{root}/{name}", schema, 1)
+                       for name, schema in (("high", TRIP_SCHEMA), ("old", LEGACY_TRIP_SCHEMA))]
+            return jobs.run_available(jobs.contested_pickups_stream(spark, *streams, f"{root}/sink", f"{root}/ck"))
+
+        run()
+        one = spark.read.parquet(f"{root}/{second}")
+        rest = legacy if first == "high" else trips
+        _land(spark, rest.exceptAll(one), f"{root}/{second}", 2, start=1)
+        assert_same_rows(run().collect(), expected)
+
+
+def test_contest_limit_is_exact(spark):
+    minute = 60_000_000
+    rows = [(1, 100 * minute, False), (1, 105 * minute, True), (1, 95 * minute, True), (1, 105 * minute + 1, True), (1, 95 * minute - 1, True),
+            (2, 100 * minute, True), (1, 100 * minute, True), (1, 100 * minute, True)]
+    facts = jobs.pickup_facts(spark.createDataFrame(rows, "zone int, at long, legacy boolean"))
+    got = {r.LocationID: (r.legacy_pickups, r.contested_pickups) for r in jobs.contested_pickups(facts).collect()}
+    assert got == {1: (6, 4), 2: (1, 0)}

@@ -47,6 +47,16 @@ REQUIRED_TRIP_COLUMNS = [
 ]
 
 # Zone lookup as exported to CSV.
+LEGACY_TRIP_SCHEMA = T.StructType([
+    T.StructField("dispatching_base_num", T.StringType()),
+    T.StructField("pickup_datetime", T.TimestampNTZType()),
+    T.StructField("dropOff_datetime", T.TimestampNTZType()),
+    T.StructField("PUlocationID", T.IntegerType()),
+    T.StructField("DOlocationID", T.IntegerType()),
+    T.StructField("SR_Flag", T.IntegerType()),
+    T.StructField("Affiliated_base_number", T.StringType()),
+])
+
 ZONE_SCHEMA = T.StructType([
     T.StructField("OBJECTID", T.IntegerType()),
     T.StructField("Shape_Leng", T.DoubleType()),

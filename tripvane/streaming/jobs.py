@@ -11,10 +11,14 @@ counted; their state is bounded by the number of keys (zone-hours,
 company-days, locations), not by the number of trips. Each micro-batch writes
 the keys it changed to a changelog, and the current table is the latest row
 of every key.
+
+Contested pickups need both trip streams and no live state: each micro-batch is
+reduced to the few facts that decide, and those are joined when the count is read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,13 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripvane.functions.trips import failing_reasons, is_valid_trip
+from tripvane.functions.trips import clock_micros, failing_reasons, is_valid_trip, ntz_literal
 from tripvane.operators.enrich import merged_rows
 from tripvane.operators.lineage import materialize
-from tripvane.plans.common import TRIPS, zones
+from tripvane.plans.common import LEGACY_TRIPS, TRIPS, VALID_TRIPS_SQL, zones
 from tripvane.session import job_folder
 from tripvane.sources.files import folder_exists, stream_source_path, table_path
-from tripvane.sources.schemas import TRIP_SCHEMA
+from tripvane.sources.schemas import LEGACY_TRIP_SCHEMA, TRIP_SCHEMA
 
 
 # Files per micro-batch, so a backlog of landed files is taken in bounded steps.
@@ -37,6 +41,12 @@ MAX_FILES_PER_TRIGGER = 1000
 STATE_ON_DISK = ("spark.sql.streaming.stateStore.providerClass",
                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
+# Pickups this far apart in one zone compete for the same riders.
+CONTEST_MINUTES = 5
+HOUR_MICROS = 3_600_000_000
+FACT_SCHEMA = T.StructType([T.StructField("zone", T.IntegerType())] + [
+    T.StructField(name, T.LongType()) for name in ("slot", "first", "last", "pickups", "batch_id")])
+
 
 def trip_stream(spark: SparkSession, source: str, schema: T.StructType = TRIP_SCHEMA,
                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
@@ -268,6 +278,59 @@ def location_activity_stream(spark: SparkSession, stream: DataFrame, sink: str,
     return StreamJob(job.writer, lambda: job.read().drop("null_side"), job.compact)
 
 
+def contested_pickups(facts: DataFrame, minutes: int = CONTEST_MINUTES) -> DataFrame:
+    """Legacy pickups per zone and hour, and how many had a high-volume pickup at most ``minutes`` away.
+
+    ``facts`` are those of :func:`pickup_facts` from any number of batches. A pickup in the same slot is
+    always close enough; of the slots beside it only the last and the first pickup matter.
+    """
+    span = minutes * 60_000_000
+    near = (facts.where("pickups IS NULL").groupBy("zone", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .select("*", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("side"))
+            .select("zone", (F.col("slot") + F.col("side")).alias("slot"), (F.col("side") == 0).alias("here"),
+                    F.when(F.col("side") == 1, F.col("last")).alias("before"), F.when(F.col("side") == -1, F.col("first")).alias("after"))
+            .groupBy("zone", "slot").agg(F.max("here").alias("here"), F.max("before").alias("before"), F.min("after").alias("after")))
+    close = F.col("here") | (F.col("first") - F.col("before") <= span) | (F.col("after") - F.col("first") <= span)
+    return (facts.where("pickups IS NOT NULL").join(near, ["zone", "slot"], "left")
+            .withColumn("contested", F.when(close, F.col("pickups")).otherwise(0))
+            .groupBy(F.col("zone").alias("LocationID"), F.floor(F.col("first") / HOUR_MICROS).alias("hour"))
+            .agg(F.sum("pickups").alias("legacy_pickups"), F.sum("contested").alias("contested_pickups"))
+            .select("LocationID", F.timestamp_add("HOUR", F.col("hour").cast("int"), ntz_literal(dt.datetime(1970, 1, 1))).alias("pickup_hour"),
+                    "legacy_pickups", "contested_pickups"))
+
+
+def pickup_facts(pickups: DataFrame, minutes: int = CONTEST_MINUTES) -> DataFrame:
+    """What a batch of ``pickups(zone, at, legacy)`` adds: ``at`` in microseconds, slots of ``minutes``.
+
+    High-volume pickups leave their first and last time per zone and slot, with ``pickups`` NULL; legacy
+    ones their number per zone and time. More batches only add rows, in any order.
+    """
+    return (pickups.groupBy("zone", F.floor(F.col("at") / (minutes * 60_000_000)).alias("slot"), "legacy",
+                            F.when(F.col("legacy"), F.col("at")).alias("own"))
+            .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"))
+            .select("zone", "slot", "first", "last", F.when(F.col("legacy"), F.col("n")).alias("pickups")))
+
+
+def contested_pickups_stream(spark: SparkSession, trips: DataFrame, legacy: DataFrame, sink: str, checkpoint: str,
+                             minutes: int = CONTEST_MINUTES) -> StreamJob:
+    """Live count of legacy pickups that had a high-volume pickup close by in zone and time.
+
+    Either stream may run ahead and rows may come however late: nothing waits in the
+    stream's memory, and the counts read back take in all facts written so far.
+    """
+
+    def located(rows: DataFrame, zone: str, is_legacy: bool) -> DataFrame:
+        return rows.where(F.col(zone).isNotNull()).select(
+            F.col(zone).alias("zone"), clock_micros("pickup_datetime").alias("at"), F.lit(is_legacy).alias("legacy"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _batch_partition_writer(sink, [])(pickup_facts(batch, minutes), batch_id)
+
+    both = located(_valid(trips), "PULocationID", False).union(located(legacy, "PUlocationID", True))
+    writer = both.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return StreamJob(writer, lambda: contested_pickups(read_sink(spark, sink, FACT_SCHEMA), minutes))
+
+
 def ingest_trips(spark: SparkSession, stream: DataFrame, zone_lookup: DataFrame,
                  sink: str, checkpoint: str) -> DataFrame:
     """Ingest the landed files into the merged table; return the table."""
@@ -336,3 +399,16 @@ def stream_location_activity_job(spark: SparkSession, data_dir: str) -> DataFram
     return location_activity(spark, trip_stream(spark, table_path(data_dir, TRIPS)), sink, ck)
 
 
+def stream_contested_pickups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both trip tables of ``data_dir`` into live counts of contested legacy pickups; return the counts."""
+    sink, ck = _paths(spark, "stream_contested_pickups", data_dir)
+    trips, legacy = (trip_stream(spark, table_path(data_dir, name), schema)
+                     for name, schema in ((TRIPS, TRIP_SCHEMA), (LEGACY_TRIPS, LEGACY_TRIP_SCHEMA)))
+    return run_available(contested_pickups_stream(spark, trips, legacy, sink, ck))
+
+
+CONTESTED_PICKUPS_SQL = "WITH " + VALID_TRIPS_SQL + """,
+f AS (SELECT PUlocationID AS z, pickup_datetime AS ts, row_number() OVER () AS k FROM fhv_trips WHERE PUlocationID IS NOT NULL),
+c AS (SELECT DISTINCT k FROM f JOIN valid ON PULocationID = z AND pickup_datetime BETWEEN ts - INTERVAL 5 MINUTE AND ts + INTERVAL 5 MINUTE)
+SELECT z AS LocationID, date_trunc('hour', ts) AS pickup_hour, CAST(count(*) AS BIGINT) AS legacy_pickups,
+       CAST(count(c.k) AS BIGINT) AS contested_pickups FROM f LEFT JOIN c ON f.k = c.k GROUP BY 1, 2"""
