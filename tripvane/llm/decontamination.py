@@ -48,9 +48,11 @@ def error_pieces(item: Item) -> list[tuple[str, int]]:
     return [(item.text[a:b], a) for a, b in zip(cuts, cuts[1:])]
 
 
-def best_match(pattern: str, text: str) -> tuple[int, int]:
+def best_match(pattern: str, text: str, whole: bool = False) -> tuple[int, int]:
     """Least edit distance between ``pattern`` and any part of ``text``, and where that part ends.
 
+    With ``whole`` it is the distance from all of ``text``.
+
     Myers' algorithm: the differences between neighbours in a column of the
     distance table are the bits of two integers, so a column takes a few
     operations however long the pattern is.
@@ -67,11 +69,23 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
         across_up = down | (full & ~(diagonal | up))
         across_down = up & diagonal
         distance += bool(across_up & top) - bool(across_down & top)
-        across_up = (across_up << 1) & full
+        across_up = (across_up << 1 | whole) & full
         up = ((across_down << 1) & full) | (full & ~(diagonal | across_up))
         down = across_up & diagonal
         best = min(best, (distance, end))
-    return best
+    return (distance, len(text)) if whole else best
+
+
+def best_words(item: Item, text: str, start: int) -> int:
+    """Least edit distance between a short item and whole words of ``text`` that begin near ``start``."""
+
+    def edges(middle: int) -> list[int]:
+        """Places around ``middle`` that do not cut a word."""
+        return [i for i in range(max(middle - item.errors, 0), min(middle + item.errors, len(text)) + 1)
+                if not (text[max(i - 1, 0):i].isalnum() and text[i:i + 1].isalnum())]
+
+    spans = [(a, b) for a in edges(start) for b in edges(a + len(item.text)) if b > a]
+    return min((best_match(item.text, text[a:b], whole=True)[0] for a, b in spans), default=len(item.text))
 
 
 class LeakFinder:
@@ -95,18 +109,17 @@ class LeakFinder:
         for last, (length, places) in self.pieces.iter(text):
             for number, offset in places:
                 item, start = self.items[number], last + 1 - length - offset
-                if item.whole_words:
-                    if not (text[max(start - 1, 0):start].isalnum() or text[last + 1:last + 2].isalnum()):
-                        best[number] = 0
-                    continue
                 # Hits that place the item within its errors of each other share one comparison.
                 slot = start // (item.errors + 1)
                 if best.get(number) == 0 or (number, slot) in tried:
                     continue
-                tried.add((number, slot))
-                low = slot * (item.errors + 1) - item.errors
-                part = text[max(low, 0):low + len(item.text) + 3 * item.errors + 1]
-                distance = 0 if item.text in part else best_match(item.text, part)[0]
+                if item.whole_words:
+                    distance = best_words(item, text, start)
+                else:
+                    tried.add((number, slot))
+                    low = slot * (item.errors + 1) - item.errors
+                    part = text[max(low, 0):low + len(item.text) + 3 * item.errors + 1]
+                    distance = 0 if item.text in part else best_match(item.text, part)[0]
                 if distance <= item.errors:
                     best[number] = min(distance, best.get(number, distance))
         return {self.items[number].item_id: distance for number, distance in best.items()}
@@ -118,9 +131,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
 
     Both sides are compared in lower case with white space as single blanks.
     An item is found when some passage is within ``error_share`` of the item's
-    length in edits. Items under ``min_chars`` characters are found as exact
-    whole words only, since everyday phrases come close to them; NULL and empty
-    ones are not searched for. NULL texts contain nothing, and other input columns are not read. Repeated
+    length in edits. For items under ``min_chars`` characters that passage must
+    begin and end with whole words, since parts of everyday words come close to
+    them; NULL and empty ones are not searched for. NULL texts contain nothing, and other input columns are not read. Repeated
     documents are reported once per row, repeated items once.
 
     Items go to the tasks in blocks of about ``block_chars`` characters, so a
@@ -140,9 +153,8 @@ def _find_block(docs: DataFrame, items: DataFrame, error_share: float, min_chars
     wanted = []
     for row in items.collect():
         text = normal(row.text)
-        short = len(text) < min_chars
         if text:
-            wanted.append(Item(row.item_id, text, 0 if short else int(len(text) * error_share), short))
+            wanted.append(Item(row.item_id, text, int(len(text) * error_share), len(text) < min_chars))
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from tripvane.llm.tables import documents
 from tripvane.operators.lineage import stored
 
+# Words in whole sentences from which on a repeated passage is removed. A passage of 50 words that begins
+# and ends in mid-sentence mostly holds as many; stock phrases, which clean documents share, do not.
+PASSAGE_WORDS = 15
 UNIT = re.compile(r"[^\s.!?][^\n.!?]*[.!?]*")
 
 
@@ -60,12 +63,12 @@ def text_stretches(text: str, min_words: int) -> Iterator[Stretch]:
                       xxhash.xxh3_128_digest(joined.encode("utf-8", "surrogatepass")))
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 5) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 5, min_passage: int = 0) -> DataFrame:
     """Passages that occur earlier: ``doc_id``, ``start``, ``end``, ``n_words``, ``first_doc_id``, ``first_start``.
 
     Occurrences are ranked by ``doc_id``, then by place in the text. Every
     unit with an earlier occurrence is reported, successive ones as one
-    passage. Units under ``min_words`` words, such as "Mr." or "Yes.", occur
+    passage, if that has at least ``min_passage`` words. Units under ``min_words`` words, such as "Mr." or "Yes.", occur
     everywhere; they count as repeated when they are so together with their
     neighbours. Offsets are code points, ``end`` exclusive, and
     ``first_doc_id`` and ``first_start`` point to the original of the
@@ -100,7 +103,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
     per_document = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(
         F.struct("first_word", "last_word", "start", "end", "first"))).alias("repeats"))
-    return per_document.select("doc_id", F.inline(merged("repeats")))
+    return per_document.select("doc_id", F.inline(merged("repeats"))).where(F.col("n_words") >= min_passage)
 
 
 def _merged(repeats: list[dict]) -> list[dict]:
@@ -153,5 +156,5 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 def passage_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is removed from every document because it occurs earlier, what stays, and the digest of the text left."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    return (without_passages(docs, repeated_passages(docs))
+    return (without_passages(docs, repeated_passages(docs, min_passage=PASSAGE_WORDS))
             .select("doc_id", "removed", "kept", F.sha2("text", 256).alias("kept_sha256")))
