@@ -23,10 +23,22 @@ SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non infrin
              ("https", "http")]
 
 
+# What programs put before and after each line of a comment.
+MARKS = r"[ \t\r#*/;%<!>-]*+"
+
+
 def without_copyright_lines(text: Column) -> Column:
-    """``text`` without lines that begin by claiming copyright or only reserve all rights."""
-    return F.regexp_replace(text, r"(?im)^[ \t]*(?:(?:copyright|\(c\)|©)(?=[ \t]*(?:\(c\)|©|[0-9])).*"
-                                  r"|all rights reserved[.!]?[ \t]*)$", "")
+    """``text`` without lines that claim copyright or only reserve all rights, also inside comments.
+
+    A line claims copyright when it begins with that word at the start of a paragraph, or anywhere with a year
+    or sign after it. Within a paragraph the bare word may begin a line of the terms.
+    """
+    claim = rf"{MARKS}copyright\b"
+    # Successive claims become one line, which spares the pattern a loop: loops overflow on very long texts.
+    joined = F.regexp_replace(text, rf"(?im)^({claim}[^\n]*)\n(?={claim})", "$1\x01")
+    opening = F.translate(F.regexp_replace(joined, rf"(?i)(\A{MARKS}\n?|\n{MARKS}\n){claim}[^\n]*", "$1"), "\x01", "\n")
+    return F.regexp_replace(opening, rf"(?im)^{MARKS}(?:(?:copyright|\(c\)|©)(?=[ \t]*(?:\(c\)|©|[0-9])).*"
+                                     rf"|all rights reserved[.!]?{MARKS})$", "")
 
 
 def canonical(text: Column) -> Column:

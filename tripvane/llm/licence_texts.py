@@ -1,6 +1,6 @@
 """Texts of common licences and licence notices, to look documents up by.
 
-Short licences stand here; the long ones are files in ``licences``, named after the licence.
+The shortest licences stand here; the others are files in ``licences``, named after the licence.
 """
 
 from importlib.resources import files
@@ -55,6 +55,11 @@ SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 _LAST_WORDS = "END OF TERMS AND CONDITIONS"
 
 
+def _file(name: str) -> str:
+    """The text of a licence kept as a file."""
+    return files("tripvane.llm").joinpath("licences", f"{name}.txt").read_text(encoding="utf-8")
+
+
 def _long_licences() -> list[tuple[str, str]]:
     """The licences kept as files, and their terms alone where instructions follow, with and without the last words."""
     found = []
@@ -80,6 +85,9 @@ LICENCE_TEXTS = [
     ("BSD-2-Clause", "BSD 2-Clause License\n\n" + _BSD_START + _BSD_END),
     ("BSD-3-Clause", _BSD_START + _BSD_NAMES + _BSD_END),
     ("BSD-3-Clause", "BSD 3-Clause License\n\n" + _BSD_START + _BSD_NAMES + _BSD_END),
+    ("Zlib", "zlib License\n\n" + _file("Zlib")),
+    ("BSL-1.0", _file("BSL-1.0").partition("\n\n")[2]),
+    ("Unlicense", _file("Unlicense").rpartition("\n\n")[0]),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
