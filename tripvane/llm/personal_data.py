@@ -4,8 +4,8 @@ Fixed rules find e-mail and IP addresses, payment cards and phone numbers.
 Besides them, generators propose every stretch that might be such a detail,
 overlapping ones too, and boosted trees judge the proposals by their format and
 the text around them. The trees learn from proposals that the rules confirm or
-not, without seeing the marks the rules go by, so they also find details in
-other spellings. A threshold set on held-out proposals decides.
+not, without seeing the marks the rules go by, and from made-up details in
+forms that the rules miss. A threshold set on held-out proposals decides.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripvane.llm.boosted_trees import BoostedTrees, fit_trees
+from tripvane.llm.examples import contexts, detail, made_up, no_detail
 from tripvane.llm.spans import SPANS, Span, ordered, overlaps, summary
 from tripvane.llm.tables import documents, packed
 
@@ -38,7 +39,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
 _NUMBER = re.compile(r"(?<![0-9A-Za-z])[+(]{0,2}[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+(?![A-Za-z])")
-_ADDRESS = re.compile(r"(?<!\S)[^\s@]{1,64}(?:@|\x20?[\[(](?:at|AT)[\])]\x20?)[^\s@]{3,80}")
+_ADDRESS = re.compile(r"(?<!\S)[^\s@]+(?:@|\x20?[\[(](?:at|AT)[\])]\x20?)[^\s@]{3,}")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -65,7 +66,7 @@ def rule_spans(text: str) -> list[Span]:
     found = list(_emails(text)) if "@" in text else []
     if _DIGIT.search(text):
         found += [Span("ip", *m.span()) for m in _IP.finditer(text)
-                  if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split("."))]
+                  if all(len(part) < 4 and int(part or 0) < 256 for part in (p.lstrip("0") for p in m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and passes_luhn(digits):
@@ -86,7 +87,7 @@ def proposals(text: str) -> list[tuple[int, int]]:
 
 def features(text: str, start: int, end: int) -> list[float]:
     """Format of a proposal and of the 30 characters on either side; neither check sums nor a leading plus."""
-    own = text[start:min(end, start + 200)].lstrip("+")
+    own = text[start:end].lstrip("+")
     before, after = text[max(0, start - 30):start], text[end:end + 30]
     groups = re.findall(r"[0-9]+", own)
     around = (before + after).lower()
@@ -119,7 +120,7 @@ def calibrated_threshold(p: np.ndarray, y: np.ndarray, precision: float) -> floa
 
 
 def fit(docs: DataFrame, precision: float = 0.98, max_examples: int = MAX_EXAMPLES) -> DetailModel:
-    """Learn from at most ``max_examples`` confirmed and as many unconfirmed proposals, picked by hash."""
+    """Learn from made-up details, and from at most ``max_examples`` different confirmed and as many unconfirmed proposals."""
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -130,11 +131,13 @@ def fit(docs: DataFrame, precision: float = 0.98, max_examples: int = MAX_EXAMPL
                 rows += [(features(text, a, b), int(overlaps(a, b, known))) for a, b in spots]
             yield pd.DataFrame(rows, columns=["x", "y"])
 
-    found = docs.where(F.col("text").isNotNull()).select("text").mapInPandas(examples, "x array<double>, y int").persist()
+    found = docs.where(F.col("text").isNotNull()).select("text").mapInPandas(examples, "x array<double>, y int").distinct().persist()
     picked = [found.where(F.col("y") == y).orderBy(F.xxhash64("x"), "x").limit(max_examples) for y in (0, 1)]
     rows = picked[0].union(picked[1]).collect()
     found.unpersist()
-    x, y = np.array([r.x for r in rows]), np.array([r.y for r in rows])
+    invented = [(features(text, *spot), int(real)) for text, start, end, real in made_up(contexts(docs), detail, no_detail)
+                for spot in proposals(text) if overlaps(*spot, [Span(ADDED, start, end)])]
+    x, y = np.array([*[r.x for r in rows], *[x for x, _ in invented]]), np.array([*[r.y for r in rows], *[y for _, y in invented]])
     if len(set(y.tolist())) < 2 or len(y) < 20:
         return DetailModel(None, 2.0)
     held = np.arange(len(y)) % 4 == 0
