@@ -131,8 +131,8 @@ def fit(docs: DataFrame, precision: float = 0.98, max_examples: int = MAX_EXAMPL
                 rows += [(features(text, a, b), int(overlaps(a, b, known))) for a, b in spots]
             yield pd.DataFrame(rows, columns=["x", "y"])
 
-    found = docs.where(F.col("text").isNotNull()).select("text").mapInPandas(examples, "x array<double>, y int").distinct().persist()
-    picked = [found.where(F.col("y") == y).orderBy(F.xxhash64("x"), "x").limit(max_examples) for y in (0, 1)]
+    found = docs.where(F.col("text").isNotNull()).select("text").mapInPandas(examples, "x array<double>, y int").persist()
+    picked = [found.where(F.col("y") == y).distinct().orderBy(F.xxhash64("x"), "x").limit(max_examples) for y in (0, 1)]
     rows = picked[0].union(picked[1]).collect()
     found.unpersist()
     invented = [(features(text, *spot), int(real)) for text, start, end, real in made_up(contexts(docs), detail, no_detail)
