@@ -20,7 +20,8 @@ from pyspark.sql import SparkSession
 JOB_MODULES = [
     "tripvane.plans.etl", "tripvane.plans.reports", "tripvane.plans.operations",
     "tripvane.plans.quality", "tripvane.plans.fleet", "tripvane.plans.reporting_run",
-    "tripvane.plans.approximate", "tripvane.plans.maps",
+    "tripvane.plans.approximate", "tripvane.plans.maps", "tripvane.plans.geography",
+    "tripvane.plans.services", "tripvane.plans.summaries",
     "tripvane.plans.network", "tripvane.plans.learning", "tripvane.streaming.jobs",
 ]
 
