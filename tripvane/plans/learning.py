@@ -11,7 +11,6 @@ is on later, unseen trips.
 from __future__ import annotations
 
 import datetime as dt
-from itertools import accumulate
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -180,10 +179,10 @@ def zone_demand_forecast(valid_trips: DataFrame, start: dt.datetime = FORECAST_S
     same hour of the week over all weeks before ``start``.
 
     The median minimises the absolute error and ignores one-off spikes. Weeks
-    without trips in a zone count as 0. Weeks with under half the trips of a
-    typical week hold only stray records, such as those with clock errors, and
-    are left out. Every zone with a training trip gets every forecast hour.
-    A forecast cell gathers one value per week at most.
+    without trips in a zone count as 0. Every week counts by its number of trips, so
+    weeks that hold only stray records, such as those with clock errors, hardly
+    matter. Every zone with a training trip gets every forecast hour. A forecast
+    cell gathers one value per week at most.
     """
     begin = ntz_literal(start)
     train = valid_trips.where(F.col("PULocationID").isNotNull() & (F.col("pickup_datetime") < begin))
@@ -191,19 +190,19 @@ def zone_demand_forecast(valid_trips: DataFrame, start: dt.datetime = FORECAST_S
     weeks_back = F.ceil(F.timestamp_diff("HOUR", hour, begin) / F.lit(168.0)).cast("int")
     hourly = materialize(train.groupBy("PULocationID", hour.alias("h"), weeks_back.alias("k"))
                          .agg(F.count(F.lit(1)).alias("n")))
-    totals = {r.k: r.n for r in hourly.groupBy("k").agg(F.sum("n").alias("n")).collect()}
-    # The typical week is the one that holds the median trip when weeks are sorted by size.
-    sizes = sorted(totals.values())
-    typical = next((n for n, so_far in zip(sizes, accumulate(sizes)) if 2 * so_far >= sum(sizes)), 0)
-    weeks = [k for k, n in totals.items() if 2 * n >= typical]
     grid = hourly.select("PULocationID").distinct().select(
         "PULocationID", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("ahead"))
-    cells = (hourly.where(F.col("k").isin(weeks))
+    weeks = hourly.groupBy("k").agg(F.sum("n").alias("weight"))
+    half = (weeks.agg(F.sum("weight")).first()[0] or 0) / 2
+    cells = (hourly.join(weeks, "k")
              .groupBy("PULocationID", (F.col("k") * 168 - F.timestamp_diff("HOUR", F.col("h"), begin)).alias("slot"))
-             .agg(F.sort_array(F.collect_list("n"), asc=False).alias("largest")))
-    # Weeks without trips are the zeros at the end of the descending list.
-    low, high = len(weeks) // 2, (len(weeks) - 1) // 2
-    median = sum(F.coalesce(F.get("largest", F.lit(i)), F.lit(0)) for i in (low, high)) / F.lit(2.0)
+             .agg(F.sort_array(F.collect_list(F.struct("n", "weight")), asc=False).alias("largest")))
+    # From the largest value down, the median is where half of the weight is reached. Weeks without trips are the
+    # zeros that would follow.
+    start_at = F.struct(F.lit(0).cast("long").alias("weight"), F.lit(None).cast("long").alias("n"))
+    median = F.aggregate("largest", start_at, lambda so_far, week: F.struct(
+        (so_far["weight"] + week["weight"]).alias("weight"),
+        F.coalesce(so_far["n"], F.when(so_far["weight"] + week["weight"] > half, week["n"])).alias("n")))["n"].cast("double")
     return (grid.join(cells.select("PULocationID", "slot", median.alias("v")),
                       (F.col("ahead") % 168 == F.col("slot")) & grid["PULocationID"].eqNullSafe(cells["PULocationID"]), "left")
             .select(grid["PULocationID"], F.timestamp_add("HOUR", F.col("ahead"), begin).alias("pickup_hour"),
