@@ -17,6 +17,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from tripvane.operators.lineage import delete_stored
+
 JOB_MODULES = [
     "tripvane.plans.etl", "tripvane.plans.reports", "tripvane.plans.operations",
     "tripvane.plans.quality", "tripvane.plans.fleet", "tripvane.plans.reporting_run",
@@ -58,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
+    delete_stored(spark)
     return 0
 
 

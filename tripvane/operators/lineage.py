@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripvane.session import checkpoint_root, fresh_folder
+from tripvane.sources.files import remove_folder
+
+# Tables that this process has written with ``stored`` and not deleted since.
+_written: list[str] = []
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -28,5 +32,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     table's size when it picks a join.
     """
     path = fresh_folder(df.sparkSession, name)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def delete_stored(spark: SparkSession) -> int:
+    """Delete the tables that :func:`stored` wrote in this process; returns their number.
+
+    Results that have not been written elsewhere still read those tables, so
+    call this after the last result is saved, and not while other jobs of the process run.
+    """
+    count = len(_written)
+    while _written:
+        remove_folder(spark, _written[-1])
+        _written.pop()
+    return count

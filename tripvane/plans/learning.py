@@ -26,7 +26,7 @@ from tripvane.functions.trips import (
     calendar_date, finite, flag_set, hour_of_day, hour_start, iso_weekday, ntz_literal,
 )
 from tripvane.operators.enrich import with_borough
-from tripvane.operators.lineage import materialize
+from tripvane.operators.lineage import materialize, stored
 from tripvane.plans.common import valid, zones
 
 TRAIN_BEFORE = dt.date(2023, 3, 1)
@@ -80,7 +80,9 @@ def _score(trips: DataFrame, zone_lookup: DataFrame, numeric: dict[str, Column],
         feats = feats.withColumn(name, expr)
     feats = feats.withColumn("label", label)
     train, test = _split(feats)
-    fitted = _pipeline(list(numeric), categorical, model).fit(train)
+    # Indexing and fitting both read the training rows; this way neither reads the trips again.
+    narrow = stored(train.select(*numeric, *categorical, "label"), "training-rows")
+    fitted = _pipeline(list(numeric), categorical, model).fit(narrow)
     return fitted.transform(test).select(*base_cols, prediction.alias(output))
 
 

@@ -163,3 +163,11 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def versions(spark: SparkSession, folder: str, key: str, complete: bool = True) -> dict[int, str]:
+    """The tables ``<key>=<number>`` in ``folder`` by number; ``complete`` ones have the mark of a finished write."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{key}=*" + ("/_SUCCESS" if complete else ""))
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath) or []
+    paths = [(status.getPath().getParent() if complete else status.getPath()).toString() for status in found]
+    return {int(path.rpartition("=")[2]): path for path in paths}

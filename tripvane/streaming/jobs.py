@@ -32,7 +32,7 @@ from tripvane.operators.enrich import merged_rows
 from tripvane.operators.lineage import materialize
 from tripvane.plans.common import LEGACY_TRIPS, TRIPS, VALID_TRIPS_SQL, zones
 from tripvane.session import job_folder
-from tripvane.sources.files import folder_exists, stream_source_path, table_path
+from tripvane.sources.files import folder_exists, stream_source_path, table_path, versions
 from tripvane.sources.schemas import LEGACY_TRIP_SCHEMA, TRIP_SCHEMA
 
 
@@ -195,10 +195,7 @@ def _bases(sink: str) -> str:
 
 def _newest_base(spark: SparkSession, sink: str) -> tuple[int, str] | None:
     """The last batch and the path of the newest complete base; Spark marks a finished write with ``_SUCCESS``."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_bases(sink)}/upto=*/_SUCCESS")
-    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath) or []
-    paths = [status.getPath().getParent().toString() for status in found]
-    return max(((int(path.rpartition("=")[2]), path) for path in paths), default=None)
+    return max(versions(spark, _bases(sink), "upto").items(), default=None)
 
 
 def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
