@@ -7,6 +7,10 @@ filed alike. Successive strings filed under the same bytes form a segment.
 Segments whose bytes occur once in the corpus cannot hold a repeat. Of the
 others, one of each kind goes to the task of its bytes, which sorts the
 suffixes and compares neighbours.
+
+A passage that a large part of the corpus quotes, each time in other
+surroundings, would file too many different segments under the same bytes. The
+strings of such crowded segments are counted one by one instead, by their hash.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripvane.llm.ngrams import mix
@@ -29,7 +33,7 @@ LENGTH = 200
 ANCHOR = 16
 # Strings examined at once; their places fit in the low bits of the hashes.
 STEP = 1 << 18
-# Segments whose suffixes one task sorts at a time.
+# Segments whose suffixes one task sorts at a time; more under the same 16 bytes are a crowd.
 SEGMENTS_PER_GROUP = 8000
 
 
@@ -146,25 +150,55 @@ def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
                          "low": place[first], "high": place[last]})
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeats_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
+    """Like :func:`repeated_strings`, for any number of segments filed under the same bytes.
+
+    Every string is a row with its hash, so Spark counts copies before the shuffle and no group has to fit a task.
+    """
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                rows = batch.iloc[at:at + 500]
+                hashes = [xxhash.xxh64_intdigest(text[i:i + length]) for text, n in zip(rows["segment"], rows["n"]) for i in range(n)]
+                strings = rows[["anchor", "content", "many"]].loc[rows.index.repeat(rows["n"])]
+                yield strings.assign(string=np.array(hashes, np.uint64).view(np.int64),
+                                     place=np.concatenate([np.arange(n) for n in rows["n"]]))
+
+    strings = stored(pieces.mapInPandas(hashed, "anchor long, content long, many boolean, string long, place long"), "strings")
+    # Written first for the same reason as the shared anchors.
+    repeated = stored(strings.groupBy("anchor", "string").agg((F.max("many") | (F.count(F.lit(1)) > 1)).alias("repeated"))
+                      .where("repeated").select("anchor", "string"), "repeated-strings")
+    in_order = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("place"))
+    return (strings.join(repeated, ["anchor", "string"]).withColumn("run", F.col("place") - in_order)
+            .groupBy("anchor", "content", "run").agg(F.min("place").alias("low"), F.max("place").alias("high")).drop("run"))
+
+
+def find_repeats(docs: DataFrame, length: int = LENGTH, group_size: int = SEGMENTS_PER_GROUP) -> DataFrame:
     """Per document (``doc_id``) the runs of strings that also occur elsewhere: ``low`` and ``high`` first byte."""
     listed = stored(list_segments(docs, length), "segments")
     # Written first, so that the join reads plain shuffles, of which Spark splits those of frequent anchors.
     shared = stored(listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where(F.col("uses") > 1)
-                    .select("anchor"), "shared-anchors")
+                    .select("anchor", (F.col("uses") > group_size).alias("frequent")), "shared-anchors")
     open_segments = stored(listed.join(shared, "anchor"), "shared-segments")
+    # Copies make an anchor frequent, but only different segments make a crowd.
+    crowds = stored(open_segments.where("frequent").select("anchor", "content").distinct()
+                    .groupBy("anchor").count().where(F.col("count") > group_size).select("anchor"), "crowds")
     chosen = (open_segments.groupBy("anchor", "content")
               .agg(F.min(F.struct("doc_id", "start", "n")).alias("one"), (F.count(F.lit(1)) > 1).alias("many"))
               .select("anchor", "content", "one.*", "many"))
-    n_groups = max(1, open_segments.count() // SEGMENTS_PER_GROUP)
-    repeats = (segment_texts(docs, chosen, length)
+    crowded = not crowds.isEmpty()
+    n_groups = max(1, open_segments.count() // group_size)
+    repeats = (segment_texts(docs, chosen.join(crowds, "anchor", "left_anti") if crowded else chosen, length)
                .groupBy(F.pmod("anchor", F.lit(n_groups)).alias("group"))
                .applyInPandas(lambda rows: repeated_strings(rows, length), "anchor long, content long, low long, high long"))
+    if crowded:
+        repeats = repeats.union(repeats_in_crowds(segment_texts(docs, chosen.join(crowds, "anchor", "left_semi"), length), length))
     return (open_segments.join(repeats, ["anchor", "content"])
             .select("doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")))
 
 
-def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, group_size: int = SEGMENTS_PER_GROUP) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` (the bytes that stay) and the removed ``spans`` of every document.
 
     Texts are UTF-8 bytes, NULL being empty. Each byte covered by a string of
@@ -174,10 +208,11 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``doc_id`` must identify a text: rows that repeat as a whole are copies of
     each other. Rows without ``doc_id`` stay whole and repeat nothing. Other
-    input columns are not read.
+    input columns are not read. ``group_size`` is the number of segments that
+    one task sorts at a time; the result does not depend on it.
     """
     body = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    runs = (find_repeats(body, length).groupBy(F.col("doc_id").alias("owner"))
+    runs = (find_repeats(body, length, group_size).groupBy(F.col("doc_id").alias("owner"))
             .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("runs")))
 
     @F.pandas_udf("n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
