@@ -44,7 +44,8 @@ def clean_zones_to_csv(spark: SparkSession, zones_df: DataFrame, target: str,
     """Drop the geometry text and export row number, write CSV, return it read back."""
     cleaned = clean_zones(zones_df)
     write_csv(cleaned, target, num_files)
-    return read_csv(spark, target, schema=cleaned.schema)
+    # Zone names may hold line breaks, and the lookup is small enough for a task a file.
+    return read_csv(spark, target, schema=cleaned.schema, multi_line=True)
 
 
 def clean_trips_to_csv(spark: SparkSession, trips_df: DataFrame, target: str,

@@ -78,7 +78,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """CSV scan of a file, folder or glob with a header line.
 
     Pass ``schema`` to bind columns to declared types without an inference
-    pass; ``infer_schema`` is only for exploring unknown files. Text values
+    pass; a row that does not fit it stops the job. ``infer_schema`` is only
+    for exploring unknown files. Text values
     that contain line breaks are written quoted and need ``multi_line`` to be
     read back whole; it makes each file one task, so it is off by default and
     files stay splittable.
@@ -87,7 +88,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if multi_line:
         reader = reader.option("multiLine", "true")
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("mode", "FAILFAST")
     elif infer_schema:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
