@@ -7,12 +7,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter
 
 from tests.conftest import assert_same_rows
 from tripvane.operators.cleaning import clean_trips, clean_zones
 from tripvane.operators.enrich import enrich_trips, merged_rows
 from tripvane.plans import etl
-from tripvane.sources.files import read_csv, read_table, table_path, write_csv
+from tripvane.sources.files import read_csv, read_table, table_path, write_csv, write_parquet
 from tripvane.sources.schemas import SchemaMismatch
 
 
@@ -166,3 +167,14 @@ def test_line_breaks_in_text_need_multi_line(spark, scratch):
     write_csv(df, f"{scratch}/ml", num_files=1)
     back = read_csv(spark, f"{scratch}/ml", schema=df.schema, multi_line=True)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_partitioned_writes_need_no_sort(spark, scratch, monkeypatch):
+    df = spark.range(1000).selectExpr("id", "id % 7 AS part").coalesce(1)
+    conf, used = "spark.sql.maxConcurrentOutputFileWriters", []
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (used.append(int(spark.conf.get(conf))), parquet(self, path)))
+    before = spark.conf.get(conf)
+    write_parquet(df, f"{scratch}/parts", partition_by=["part"])
+    assert used[0] >= 7 and spark.conf.get(conf) == before
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/parts").collect())) == [(i, i % 7) for i in range(1000)]
