@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tripvane.operators.cleaning import clean_trips, clean_zones
@@ -178,3 +179,11 @@ def test_partitioned_writes_need_no_sort(spark, scratch, monkeypatch):
     write_parquet(df, f"{scratch}/parts", partition_by=["part"])
     assert used[0] >= 7 and spark.conf.get(conf) == before
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/parts").collect())) == [(i, i % 7) for i in range(1000)]
+
+
+def test_batch_job_passes_compressed_csv_on(spark, sf0001, scratch, monkeypatch):
+    passed = []
+    monkeypatch.setattr(etl, "remove_folder", lambda _, path: passed.extend(Path(path).glob("part-*")))
+    etl.run_trip_etl(spark, table_path(sf0001, "fhvhv_trips"), table_path(sf0001, "taxi_zones"), f"{scratch}/out", f"{scratch}/work")
+    trips = [p for p in passed if p.parent.name in ("converted", "cleaned")]
+    assert trips and all(p.name.endswith(".csv.gz") for p in trips)

@@ -26,16 +26,20 @@ from tripvane.sources.schemas import (
 
 # File count of the CSV conversion outputs, as the downstream tools expect.
 CSV_FILES = 16
+# The batch job's own CSV folders, which it removes at the end, are compressed; rows of one file at most in the
+# second, so that more tasks than the first has files can merge.
+PASSING_CSV = "gzip"
+PASSING_ROWS = 1_000_000
 
 
 def convert_trips_to_csv(spark: SparkSession, trips_df: DataFrame, target: str,
-                         num_files: int | None = CSV_FILES) -> DataFrame:
+                         num_files: int | None = CSV_FILES, compression: str = "none") -> DataFrame:
     """Write every trip row to a CSV folder with a header; return it read back typed.
 
     The folder is read back with the source's schema declared, so values,
     types, blanks, NULLs and microseconds survive the text hop.
     """
-    write_csv(trips_df, target, num_files)
+    write_csv(trips_df, target, num_files, compression)
     return read_csv(spark, target, schema=trips_df.schema)
 
 
@@ -49,10 +53,10 @@ def clean_zones_to_csv(spark: SparkSession, zones_df: DataFrame, target: str,
 
 
 def clean_trips_to_csv(spark: SparkSession, trips_df: DataFrame, target: str,
-                       num_files: int | None = None) -> DataFrame:
+                       num_files: int | None = None, compression: str = "none", max_rows: int = 0) -> DataFrame:
     """Keep valid trips, add duration, write CSV, return it read back typed."""
     cleaned = clean_trips(trips_df)
-    write_csv(cleaned, target, num_files)
+    write_csv(cleaned, target, num_files, compression, max_rows)
     return read_csv(spark, target, schema=cleaned.schema)
 
 
@@ -82,9 +86,10 @@ def run_trip_etl(spark: SparkSession, trips_path: str, zones_path: str, output:
     converted, zones_csv, cleaned = (f"{work.rstrip('/')}/{stage}" for stage in ("converted", "zones", "cleaned"))
     raw = read_parquet(spark, trips_path)
     trip_schema = raw.schema
-    convert_trips_to_csv(spark, raw, converted)
+    convert_trips_to_csv(spark, raw, converted, compression=PASSING_CSV)
     zone_rows = clean_zones_to_csv(spark, read_zone_lookup(spark, zones_path), zones_csv)
-    clean_trips_to_csv(spark, read_csv(spark, converted, schema=trip_schema), cleaned)
+    clean_trips_to_csv(spark, read_csv(spark, converted, schema=trip_schema), cleaned,
+                       compression=PASSING_CSV, max_rows=PASSING_ROWS)
     build_merged_table(
         spark,
         read_csv(spark, cleaned, schema=with_duration_schema(trip_schema)),
