@@ -1,16 +1,20 @@
 """Removing every string of a given length that occurs more than once in the corpus.
 
 Suffix arrays find the repeats. So that no task needs the whole corpus, the
-suffixes are dealt out by content: each string of ``length`` bytes is filed
-under the 16 bytes within it that have the smallest hash, and equal strings are
-filed alike. Successive strings filed under the same bytes form a segment.
-Segments whose bytes occur once in the corpus cannot hold a repeat. Of the
-others, one of each kind goes to the task of its bytes, which sorts the
-suffixes and compares neighbours.
+suffixes are dealt out by content. Each string of ``length`` bytes has an
+anchor, the 16 bytes within it that have the smallest hash. It is filed under a
+stretch of more than half its bytes: the anchor and what precedes it, or what
+follows it if the anchor lies in the first half. Equal strings are filed alike,
+while a common phrase is too short to bring different texts together.
+Successive strings filed under the same stretch form a segment. Segments whose
+stretch occurs once in the corpus cannot hold a repeat, and where all segments
+of a stretch are equal, they repeat as a whole. Of the others, one of each kind
+goes to the task of its stretch, which sorts the suffixes and compares
+neighbours.
 
 A passage that a large part of the corpus quotes, each time in other
-surroundings, would file too many different segments under the same bytes. The
-strings of such crowded segments are counted one by one instead, by their hash.
+surroundings, still files too many different segments under the same stretch.
+The strings of such crowded segments are counted one by one instead, by their hash.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripvane.llm.ngrams import mix
@@ -53,15 +57,21 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchor hash, first string and number of strings of each segment of a text."""
+    """Hash of the shared stretch, first string and number of strings of each segment of a text."""
+    reach = (length - ANCHOR) // 2
     for at in range(0, len(data) - length + 1, STEP):
         part = data[at:at + STEP + length - 1]
         hashes = anchor_hashes(part)
         # The place in the low bits makes the first of equal hashes the smallest.
         ranked = (hashes << np.uint64(20)) | np.arange(len(hashes), dtype=np.uint64)
         anchors = (sliding_min(ranked, length - ANCHOR + 1) & np.uint64((1 << 20) - 1)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(anchors, prepend=-1))
-        yield hashes[anchors[starts]], starts + at, np.diff(starts, append=len(anchors))
+        late = anchors - np.arange(len(anchors)) >= reach
+        starts = np.flatnonzero(np.diff(2 * anchors + late, prepend=-1))
+        first = anchors[starts] - reach * late[starts]
+        stretches = np.zeros(len(starts), np.uint64)
+        for step in [*range(0, reach, ANCHOR), reach]:
+            stretches = mix(stretches + hashes[first + step])
+        yield stretches, starts + at, np.diff(starts, append=len(anchors))
 
 
 def list_segments(docs: DataFrame, length: int) -> DataFrame:
@@ -90,27 +100,32 @@ def list_segments(docs: DataFrame, length: int) -> DataFrame:
             .mapInPandas(find, "anchor long, content long, doc_id long, start long, n int"))
 
 
+def document_key() -> Column:
+    """``doc_id`` as text, empty for NULL: joins by it need no filter for NULL, so they can share one shuffle."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+
+
 def compressed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the compressed text ``packed``: whole texts cross the network at less than half their size."""
+    """The document's ``key`` and its compressed text ``packed``: whole texts cross the network at less than half their size."""
 
     @F.pandas_udf("binary")
     def compress(texts: pd.Series) -> pd.Series:
         return texts.map(zstandard.ZstdCompressor().compress)
 
-    return docs.select("doc_id", compress("text").alias("packed"))
+    return docs.select(document_key().alias("key"), compress("text").alias("packed"))
 
 
-def segment_texts(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
-    """The bytes of the ``chosen`` segments, cut from their documents."""
-    wanted = (chosen.groupBy(F.col("doc_id").alias("owner"))
+def segment_texts(packed: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
+    """The bytes of the ``chosen`` segments, cut from their :func:`compressed` documents."""
+    wanted = (chosen.groupBy(document_key().alias("owner"))
               .agg(F.collect_list(F.struct("anchor", "content", "start", "n", "many")).alias("wanted")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["anchor", "content", "n", "many", "segment"]
         for batch in batches:
             rows = []
-            for packed, spots in zip(batch["packed"], batch["wanted"]):
-                text = zstandard.decompress(packed)
+            for data, spots in zip(batch["packed"], batch["wanted"]):
+                text = zstandard.decompress(data)
                 rows += [(s["anchor"], s["content"], s["n"], s["many"], text[s["start"]:s["start"] + s["n"] + length - 1])
                          for s in spots]
                 if len(rows) > 20_000:
@@ -118,7 +133,7 @@ def segment_texts(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
-    return (compressed(docs).join(wanted, F.col("doc_id") == F.col("owner")).select("packed", "wanted")
+    return (packed.join(wanted, F.col("key") == F.col("owner")).select("packed", "wanted")
             .mapInPandas(cut, "anchor long, content long, n int, many boolean, segment binary"))
 
 
@@ -150,10 +165,13 @@ def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
                          "low": place[first], "high": place[last]})
 
 
-def repeats_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
+def repeats_in_crowds(pieces: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
     """Like :func:`repeated_strings`, for any number of segments filed under the same bytes.
 
-    Every string is a row with its hash, so Spark counts copies before the shuffle and no group has to fit a task.
+    ``pieces`` are the texts of the ``chosen`` segments. Every string is a row
+    with its hash, so Spark counts copies before the shuffle and no group has to
+    fit a task. Strings that occur once are few and known by their place; the
+    runs are what lies between them.
     """
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,35 +183,42 @@ def repeats_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
                 yield strings.assign(string=np.array(hashes, np.uint64).view(np.int64),
                                      place=np.concatenate([np.arange(n) for n in rows["n"]]))
 
-    strings = stored(pieces.mapInPandas(hashed, "anchor long, content long, many boolean, string long, place long"), "strings")
-    # Written first for the same reason as the shared anchors.
-    repeated = stored(strings.groupBy("anchor", "string").agg((F.max("many") | (F.count(F.lit(1)) > 1)).alias("repeated"))
-                      .where("repeated").select("anchor", "string"), "repeated-strings")
-    in_order = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("place"))
-    return (strings.join(repeated, ["anchor", "string"]).withColumn("run", F.col("place") - in_order)
-            .groupBy("anchor", "content", "run").agg(F.min("place").alias("low"), F.max("place").alias("high")).drop("run"))
+    single = (pieces.mapInPandas(hashed, "anchor long, content long, many boolean, string long, place long")
+              .groupBy("anchor", "string")
+              .agg(F.count(F.lit(1)).alias("uses"), F.max("many").alias("many"),
+                   F.min("content").alias("content"), F.min("place").alias("place"))
+              .where("uses = 1 AND NOT many").select("anchor", "content", "place"))
+    ends = chosen.select("anchor", "content", F.explode(F.array(F.lit(-1).cast("long"), F.col("n").cast("long"))).alias("place"))
+    following = F.lead("place").over(Window.partitionBy("anchor", "content").orderBy("place"))
+    return (single.union(ends).select("anchor", "content", (F.col("place") + 1).alias("low"), (following - 1).alias("high"))
+            .where("low <= high"))
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH, group_size: int = SEGMENTS_PER_GROUP) -> DataFrame:
-    """Per document (``doc_id``) the runs of strings that also occur elsewhere: ``low`` and ``high`` first byte."""
+def find_repeats(docs: DataFrame, packed: DataFrame, length: int = LENGTH, group_size: int = SEGMENTS_PER_GROUP) -> DataFrame:
+    """Per document (``doc_id``) the runs of strings that also occur elsewhere: ``low`` and ``high`` first byte.
+
+    ``packed`` holds the same documents :func:`compressed`.
+    """
     listed = stored(list_segments(docs, length), "segments")
     # Written first, so that the join reads plain shuffles, of which Spark splits those of frequent anchors.
-    shared = stored(listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where(F.col("uses") > 1)
-                    .select("anchor", (F.col("uses") > group_size).alias("frequent")), "shared-anchors")
+    shared = stored(listed.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"), "shared-anchors")
     open_segments = stored(listed.join(shared, "anchor"), "shared-segments")
-    # Copies make an anchor frequent, but only different segments make a crowd.
-    crowds = stored(open_segments.where("frequent").select("anchor", "content").distinct()
-                    .groupBy("anchor").count().where(F.col("count") > group_size).select("anchor"), "crowds")
-    chosen = (open_segments.groupBy("anchor", "content")
-              .agg(F.min(F.struct("doc_id", "start", "n")).alias("one"), (F.count(F.lit(1)) > 1).alias("many"))
-              .select("anchor", "content", "one.*", "many"))
-    crowded = not crowds.isEmpty()
+    kinds = stored(open_segments.groupBy("anchor", "content")
+                   .agg(F.min(F.struct("doc_id", "start", "n")).alias("one"), (F.count(F.lit(1)) > 1).alias("many"))
+                   .select("anchor", "content", "one.*", "many"), "kinds")
+    # Copies make an anchor frequent, but only different segments need their texts compared and can make a crowd.
+    mixed = stored(kinds.groupBy("anchor").count().where(F.col("count") > 1)
+                   .select("anchor", (F.col("count") > group_size).alias("crowded")), "mixed-anchors")
+    copies = kinds.join(mixed, "anchor", "left_anti").select("anchor", "content", F.lit(0).cast("long").alias("low"),
+                                                             (F.col("n") - 1).cast("long").alias("high"))
     n_groups = max(1, open_segments.count() // group_size)
-    repeats = (segment_texts(docs, chosen.join(crowds, "anchor", "left_anti") if crowded else chosen, length)
-               .groupBy(F.pmod("anchor", F.lit(n_groups)).alias("group"))
-               .applyInPandas(lambda rows: repeated_strings(rows, length), "anchor long, content long, low long, high long"))
-    if crowded:
-        repeats = repeats.union(repeats_in_crowds(segment_texts(docs, chosen.join(crowds, "anchor", "left_semi"), length), length))
+    repeats = copies.union(
+        segment_texts(packed, kinds.join(mixed.where("NOT crowded"), "anchor"), length)
+        .groupBy(F.pmod("anchor", F.lit(n_groups)).alias("group"))
+        .applyInPandas(lambda rows: repeated_strings(rows, length), "anchor long, content long, low long, high long"))
+    if not mixed.where("crowded").isEmpty():
+        crowds = kinds.join(mixed.where("crowded"), "anchor")
+        repeats = repeats.union(repeats_in_crowds(segment_texts(packed, crowds, length), crowds, length))
     return (open_segments.join(repeats, ["anchor", "content"])
             .select("doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")))
 
@@ -212,14 +237,16 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, group_size: int
     one task sorts at a time; the result does not depend on it.
     """
     body = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    runs = (find_repeats(body, length, group_size).groupBy(F.col("doc_id").alias("owner"))
+    # All joins take the texts from this one table by the same key, so that Spark shuffles them once.
+    packed = compressed(body)
+    runs = (find_repeats(body, packed, length, group_size).groupBy(document_key().alias("owner"))
             .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("runs")))
 
     @F.pandas_udf("n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
     def remove(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = []
-        for packed, found in zip(texts, runs):
-            text, spans, kept, at = zstandard.decompress(packed), [], [], 0
+        for data, found in zip(texts, runs):
+            text, spans, kept, at = zstandard.decompress(data), [], [], 0
             for run in [] if found is None else found:
                 start, end = run["low"], run["high"] + length
                 if spans and start <= spans[-1]["end"]:
@@ -232,8 +259,9 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, group_size: int
             rows.append((len(text), b"".join([*kept, text[at:]]), spans))
         return pd.DataFrame(rows, columns=["n_bytes", "kept", "spans"])
 
-    return (compressed(body).join(runs, F.col("doc_id") == F.col("owner"), "left")
-            .select("doc_id", remove("packed", "runs").alias("edit")).select("doc_id", "edit.*"))
+    return (packed.join(runs, F.col("key") == F.col("owner"), "left")
+            .select(F.nullif("key", F.lit("")).cast("long").alias("doc_id"), remove("packed", "runs").alias("edit"))
+            .select("doc_id", "edit.*"))
 
 
 def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
